@@ -1,5 +1,7 @@
 """Reading numbers from text, and decimal arithmetic that rounds only once."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 
 def parse_number(cell: Column) -> Column:
     """The cell as a finite double; null for anything else, such as '$5', '1,200' or '1e999'."""
-    number = F.when(cell.rlike(NUMBER), cell.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder keeps finite numbers and makes the others NaN. A comparison would name the
+    # number twice, and Spark would then parse the cell twice.
+    return F.nanvl(_as_double(cell) % math.inf, F.lit(None))
 
 
 def above(number: Column, floor: float = 0) -> Column:
@@ -20,7 +23,7 @@ def above(number: Column, floor: float = 0) -> Column:
 
 def whole_number(cell: Column, floor: int = 0) -> Column:
     """A number above `floor` with its fraction cut off; null if it is none or overflows an int."""
-    return above(parse_number(cell), floor).try_cast("int")
+    return F.when(_as_double(cell) > floor, cell.cast("double").try_cast("int"))
 
 
 def money(cell: Column, decimal_type: str, floor: int = 0) -> Column:
@@ -57,3 +60,7 @@ def rounded_mean(amount: Column, weight: Column | None = None) -> Column:
 def money_total(amount: Column | str) -> Column:
     """The sum of a group's amounts, in the one type that all reports use for totals."""
     return F.sum(amount).cast("decimal(22,2)")
+
+
+def _as_double(cell: Column) -> Column:
+    return F.when(cell.rlike(NUMBER), cell).cast("double")

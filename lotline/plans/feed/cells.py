@@ -34,7 +34,7 @@ def stored(column: FeedColumn) -> Column:
 
 @cache
 def oversize(column: FeedColumn) -> Column:
-    """Whether the cell exceeds its stored length, range or precision; never null.
+    """True if the cell exceeds its stored length, range or precision; else false or null.
 
     A look at the raw length first spares nearly all cells from being cleaned for this test.
     """
@@ -47,7 +47,7 @@ def oversize(column: FeedColumn) -> Column:
         suspect, too_big = F.octet_length(cell) > limit, F.length(cleaned(column)) > limit
     else:
         return F.lit(False)
-    return F.coalesce(suspect & too_big, F.lit(False))
+    return F.when(suspect, too_big)
 
 
 def _whole_digits(column: FeedColumn) -> int:

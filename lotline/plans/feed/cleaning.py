@@ -5,8 +5,6 @@ A feed is a DataFrame of text columns, named like the headers in lower case, wit
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +31,11 @@ def reject_reason(feed: DataFrame, columns: Sequence[FeedColumn] = USED_COLUMNS)
     Only feeds that were read from CSV have the flag `malformed`.
     """
     malformed = F.col(MALFORMED) if MALFORMED in feed.columns else F.lit(False)
-    return (
-        F.when(malformed, MALFORMED)
-        .when(cleaned(TITLE).isNull(), UNTITLED)
-        .when(reduce(or_, map(oversize, columns)), OVERSIZE)
-    )
+    # A chain of ORs would be fused into one generated method that is too long for the JVM to
+    # compile. With a higher-order function, Spark generates a short method per expression.
+    any_oversize = F.exists(F.array(*map(oversize, columns)), lambda too_big: too_big)
+    untitled = cleaned(TITLE).isNull()
+    return F.when(malformed, MALFORMED).when(untitled, UNTITLED).when(any_oversize, OVERSIZE)
 
 
 def loadable(feed: DataFrame) -> DataFrame:

@@ -101,9 +101,10 @@ def fill_report(release: Release, targets: Sequence[Target]) -> DataFrame:
     """Per configured column, its origin, its table's `records` and how many have a value."""
 
     def describe(target: Target) -> DataFrame:
+        columns = (TITLE, *target.columns)
         counts = release.table(target.name).agg(
             F.count("*").alias("records"),
-            F.array(*(F.count(column.stored.name) for column in target.columns)).alias("filled"),
+            F.array(*(F.count(column.stored.name) for column in columns)).alias("filled"),
         )
         lines = as_rows(
             {
@@ -113,7 +114,7 @@ def fill_report(release: Release, targets: Sequence[Target]) -> DataFrame:
                 "records": F.col("records"),
                 "filled_cells": F.col("filled")[index],
             }
-            for index, column in enumerate(target.columns)
+            for index, column in enumerate(columns)
         )
         return counts.select(lines)
 

@@ -30,8 +30,7 @@ def stream_property_changes(
 ) -> DataFrame:
     """The stored properties after the stream of changes, each with the change that shaped it."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, target)
-    properties.seed_current_properties(data.properties, warehouse)
-    release = replay(data.changes, properties.property_changes(), warehouse)
+    release = replay(data.changes, properties.property_changes(data.properties), warehouse)
     current = release.table(properties.CURRENT_PROPERTIES)
     return current.select(KEY, *ATTRIBUTES, "change_id", "changed_at")
 

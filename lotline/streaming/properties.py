@@ -23,7 +23,7 @@ from lotline.plans.loading.normalize import RECORDS_OF, Normalizer, as_stored
 from lotline.plans.loading.refresh import QUARANTINE
 from lotline.plans.maintenance.merge import CHANGE_ORDER
 from lotline.session import cached
-from lotline.sources.warehouse import Draft, Layout, Warehouse
+from lotline.sources.warehouse import Draft, Layout
 from lotline.streaming.runner import StreamJob
 
 CURRENT_PROPERTIES = "current_properties"
@@ -42,8 +42,8 @@ def feed_load(run_time: datetime | None = None) -> StreamJob:
     return StreamJob("feed_load", FEED_SCHEMA, outputs, partial(_load_batch, run_time=run_time))
 
 
-def property_changes() -> StreamJob:
-    """Keep `current_properties` at each property's last change.
+def property_changes(properties: DataFrame) -> StreamJob:
+    """Keep `current_properties` at each property's last change, starting from stored rows.
 
     A delete stays in the table unseen, so that an older edit that comes later cannot undo it.
     """
@@ -58,13 +58,9 @@ def property_changes() -> StreamJob:
         changes = batch.where(F.col("change_type").isin(*CHANGE_TYPES))
         draft.append(CURRENT_PROPERTIES, last_per_key(changes, [KEY], CHANGE_ORDER))
 
-    return StreamJob("property_changes", layout.schema, {CURRENT_PROPERTIES: layout}, merge)
-
-
-def seed_current_properties(properties: DataFrame, warehouse: Warehouse) -> None:
-    """Start `current_properties` from stored rows, which any change beats, unless it exists."""
-    if CURRENT_PROPERTIES not in warehouse.current().layouts:
-        warehouse.replace({CURRENT_PROPERTIES: properties.select(KEY, *ATTRIBUTES)})
+    initial = {CURRENT_PROPERTIES: properties.select(KEY, *ATTRIBUTES)}
+    outputs = {CURRENT_PROPERTIES: layout}
+    return StreamJob("property_changes", layout.schema, outputs, merge, initial=initial)
 
 
 def _load_batch(batch: DataFrame, draft: Draft, run_time: datetime | None) -> None:

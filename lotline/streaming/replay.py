@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.errors import LotlineError
 from lotline.sources import files
 from lotline.sources.scratch import scratch_folder
 from lotline.sources.warehouse import Release, Warehouse
@@ -14,6 +15,8 @@ def replay(rows: DataFrame, job: StreamJob, warehouse: Warehouse, batches: int =
 
     Rows are dealt to the batches by a hash, so many arrive after later ones.
     """
+    if job.name in warehouse.current().counters:
+        raise LotlineError(f"{warehouse.root} has taken this stream already; replay to a new one")
     spark = warehouse.spark
     waiting, inbox = f"{scratch_folder(spark, 'replay')}/waiting", scratch_folder(spark, "inbox")
     dealt = rows.withColumn("batch", F.pmod(F.hash(*rows.columns), F.lit(batches)))

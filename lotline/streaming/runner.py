@@ -1,11 +1,12 @@
 """Running a job over a folder of arriving Parquet files, with every batch applied exactly once."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lotline.errors import LotlineError
 from lotline.sources.warehouse import Draft, Layout, Warehouse
 
 
@@ -14,6 +15,7 @@ class StreamJob:
     """A stream of rows with `schema` that keeps the tables in `outputs` current.
 
     `prepare` transforms the stream, and may keep state. `apply` writes one batch to a draft.
+    An output starts with its `initial` rows, or else empty.
     """
 
     name: str
@@ -21,6 +23,7 @@ class StreamJob:
     outputs: Mapping[str, Layout]
     apply: Callable[[DataFrame, Draft], None]
     prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream
+    initial: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def start(
         self,
@@ -54,11 +57,16 @@ class StreamJob:
     def declare_outputs(self, warehouse: Warehouse) -> None:
         """Make the outputs readable before the first row arrives."""
         draft = warehouse.draft()
-        if self.name not in draft.counters:
-            for name, layout in self.outputs.items():
-                draft.declare(name, layout)
-            draft.counters[self.name] = -1
-            draft.publish()
+        if self.name in draft.counters:
+            return
+        if taken := sorted(set(self.outputs) & set(draft.layouts)):
+            raise LotlineError(f"{', '.join(taken)} in {warehouse.root} came from another job")
+        for name, rows in self.initial.items():
+            draft.replace(name, rows)
+        for name, layout in self.outputs.items():
+            draft.declare(name, layout)
+        draft.counters[self.name] = -1
+        draft.publish()
 
     def commit(self, batch: DataFrame, number: int, warehouse: Warehouse) -> None:
         """Publish a batch's changes together with its number, unless that has happened already.

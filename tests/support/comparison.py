@@ -1,6 +1,7 @@
 """Running SQL in DuckDB over a dataset, and comparing its rows with Spark's."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,11 @@ def query(data_dir: str | Path, sql: str) -> pa.Table:
         return run(connection, sql)
 
 
+def states_an_order(sql: str) -> bool:
+    """Whether the statement ends in an ORDER BY of its own."""
+    return bool(re.search(r"\sORDER BY[^()]*(?:\(\*\)[^()]*)?\n\)?\Z", sql))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, ordered: bool = False) -> None:
     """Columns match by name. Doubles may differ in their last digits; all else is exact."""
     names = actual.column_names
