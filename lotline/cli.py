@@ -82,6 +82,9 @@ def build_parser() -> Parser:
     show = add(commands.show, _warehouse, _output)
     show.add_argument("table", help="for example quarantine, or the name of a report")
 
+    obsolete = add(commands.obsolete, _warehouse)
+    obsolete.add_argument("--keep", type=_positive, default=2, help="how many releases to keep")
+
     export = add(commands.export, _tables)
     export.add_argument("folder", help="a folder that does not exist yet")
 
@@ -90,7 +93,7 @@ def build_parser() -> Parser:
     stream.add_argument("--inbox", required=True, help="the folder where Parquet files arrive")
     stream.add_argument("--properties", help="the warehouse with the properties, if another")
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and stop")
-    stream.add_argument("--files-per-batch", type=int, default=1_000)
+    stream.add_argument("--files-per-batch", type=_positive, default=1_000)
 
     run = add(commands.run, _output)
     run.add_argument("job", choices=dataset_jobs(), metavar="JOB", help="see `lotline jobs`")
@@ -101,7 +104,7 @@ def build_parser() -> Parser:
 
 
 def _feed(parser: Parser) -> None:
-    parser.add_argument("paths", nargs="+", help="CSV files or folders; the first that exists counts")
+    parser.add_argument("paths", nargs="+", help="CSV files or folders; the first found is read")
     parser.add_argument(
         "--single-line",
         dest="multiline",
@@ -136,13 +139,19 @@ def _catalog(parser: Parser) -> None:
 def _database(parser: Parser) -> None:
     parser.add_argument("--url", required=True, help="a JDBC URL of MySQL, PostgreSQL or Derby")
     parser.add_argument("--user", help=f"the password comes from ${commands.PASSWORD_VARIABLE}")
-    parser.add_argument("--connections", type=int, default=8, help="at most so many per table")
+    parser.add_argument("--connections", type=_positive, default=8, help="the most per table")
 
 
 def _output(parser: Parser) -> None:
     parser.add_argument("--output", help="write all rows to this new Parquet folder")
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """NAME=VALUE, where a value that reads as JSON, such as 3 or "007", has that type."""
     name, equals, value = text.partition("=")

@@ -136,6 +136,12 @@ def show(spark: SparkSession, given: Namespace) -> None:
     _deliver(Warehouse(spark, given.warehouse).current().table(given.table), given)
 
 
+def obsolete(spark: SparkSession, given: Namespace) -> None:
+    """List the folders of a warehouse that only older releases or failed jobs used."""
+    for folder in Warehouse(spark, given.warehouse).obsolete_folders(given.keep):
+        print(folder)
+
+
 def export(spark: SparkSession, given: Namespace) -> None:
     """Write the tables as a wide CSV feed with one current row per property."""
     export_feed(_source(spark, given).tables, given.folder)

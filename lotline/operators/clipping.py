@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.reshape import pin
+from lotline.operators.skew import join_pinned
 from lotline.sources.scratch import materialize
 
 # A value exactly at the limit stays, even if floating point puts it a hair beyond.
@@ -24,7 +25,7 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: flo
     if deviations < 1:
         raise ValueError("fewer than one deviation could drop all of a group's values")
     values = materialize(
-        rows.dropna(subset=value).select(F.struct(*keys).alias("group"), F.col(value).alias("value"))
+        rows.dropna(subset=value).select(F.struct(*keys), value).toDF("group", "value")
     )
     figures = [
         F.count("*").alias("kept_count"),
@@ -40,10 +41,10 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: flo
 
     start = values.groupBy("group").agg(*figures)
     groups = pin(start.withColumns({"initial_count": F.col("kept_count"), "passes": F.lit(0)}))
-    while not (active := groups.where(has_outlier)).isEmpty():
+    while not groups.where(has_outlier).isEmpty():
         narrowed = (
-            values.join(active, "group")
-            .where(is_kept)
+            join_pinned(values, groups, ["group"])
+            .where(has_outlier & is_kept)
             .groupBy("group", "initial_count", (F.col("passes") + 1).alias("passes"))
             .agg(*figures)
         )

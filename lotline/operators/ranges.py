@@ -1,46 +1,44 @@
 """Cutting an ordered column into ranges that hold about equally many rows."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.literals import array_of
-from lotline.session import task_slots
+from lotline.session import work_shares
 
-RANGES_PER_SLOT = 4
+SAMPLED_PER_RANGE = 30
 
 
 @dataclass(frozen=True)
 class Ranges:
     """Ascending cut points of a numeric or time column, as text.
 
-    Their number follows the size of the cluster, not of the data. They are estimates, which
-    affects how evenly work is shared and never a result.
+    Their number follows the size of the cluster, not of the data. Like those of Spark's own
+    sort they come from a sample, which affects how evenly work is shared and never a result.
     """
 
     column: str
     type: str
     cuts: tuple[str, ...]
 
-    @staticmethod
-    def sketch(rows: DataFrame, column: str) -> Column:
-        """The aggregate that `from_sketch` needs, for callers that scan the rows anyway."""
-        count = RANGES_PER_SLOT * task_slots(rows.sparkSession)
-        shares = array_of((step / count for step in range(1, count)), "double")
-        return F.percentile_approx(column, shares, 4 * count).cast("array<string>")
-
-    @classmethod
-    def from_sketch(cls, rows: DataFrame, column: str, cuts: Sequence[str] | None) -> "Ranges":
-        column_type = rows.schema[column].dataType.simpleString()
-        return cls(column, column_type, tuple(dict.fromkeys(cuts or ())))
-
     @classmethod
-    def measure(cls, rows: DataFrame, *columns: str) -> list["Ranges"]:
-        """The ranges of each of the columns, from one pass over them."""
-        sketches = rows.agg(*(cls.sketch(rows, name).alias(name) for name in columns)).first()
-        return [cls.from_sketch(rows, name, sketches[name]) for name in columns]
+    def measure(
+        cls, rows: DataFrame, *columns: str, row_count: int | None = None
+    ) -> list["Ranges"]:
+        """The ranges of each of the columns. A rough `row_count` saves counting the rows."""
+        ranges = work_shares(rows.sparkSession)
+        row_count = rows.count() if row_count is None else row_count
+        fraction = min(1.0, ranges * SAMPLED_PER_RANGE / max(row_count, 1))
+        shares = array_of((step / ranges for step in range(1, ranges)), "double")
+        quantiles = (F.percentile_approx(name, shares, 4 * ranges) for name in columns)
+        sample = rows.select(*columns).sample(fraction, seed=0)
+        found = sample.agg(*(cuts.cast("array<string>") for cuts in quantiles)).first()
+        return [
+            cls(name, column_type, tuple(dict.fromkeys(cuts or ())))
+            for (name, column_type), cuts in zip(sample.dtypes, found, strict=True)
+        ]
 
     def __len__(self) -> int:
         return len(self.cuts) + 1

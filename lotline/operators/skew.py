@@ -12,11 +12,10 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.session import task_slots
+from lotline.session import work_shares
 
-ROWS_PER_SLICE = 20_000
-SAMPLED_PER_SLICE = 50
-SLICES_PER_SLOT = 4
+MIN_ROWS_PER_SLICE = 500
+SAMPLED_PER_SLICE = 30
 
 # Any key beyond the most frequent thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -28,26 +27,37 @@ class HotKeys:
 
     key: Column
     slices: dict[object, int]
+    rows_per_slice: int
 
     @classmethod
-    def find(cls, rows: DataFrame, key: Column, rows_per_slice: int = ROWS_PER_SLICE) -> "HotKeys":
-        fraction = min(1.0, SAMPLED_PER_SLICE / rows_per_slice)
-        full_slice = rows_per_slice * fraction
+    def find(cls, rows: DataFrame, key: Column, rows_per_slice: int | None = None) -> "HotKeys":
+        """The keys with more rows than fit a slice, by default an even share of the table."""
+        most_slices = work_shares(rows.sparkSession)
+        if rows_per_slice is None:
+            row_count = rows.count()
+            rows_per_slice = max(MIN_ROWS_PER_SLICE, row_count // most_slices)
+            if row_count <= rows_per_slice:
+                return cls(key, {}, rows_per_slice)
+        full_slice = min(SAMPLED_PER_SLICE, rows_per_slice)
         frequent = (
-            rows.select(key.alias("key"))
-            .sample(fraction, seed=0)
-            .groupBy("key")
+            rows.sample(full_slice / rows_per_slice, seed=0)
+            .groupBy(key.alias("key"))
             .count()
             .where(F.col("key").isNotNull() & (F.col("count") > full_slice))
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        most = SLICES_PER_SLOT * task_slots(rows.sparkSession)
-        return cls(key, {value: min(most, ceil(count / full_slice)) for value, count in frequent})
+        slices = {value: min(most_slices, ceil(count / full_slice)) for value, count in frequent}
+        return cls(key, slices, rows_per_slice)
 
     def __bool__(self) -> bool:
         return bool(self.slices)
 
+    @property
+    def row_count(self) -> int:
+        """About how many rows the hot keys hold together."""
+        return sum(self.slices.values()) * self.rows_per_slice
+
     @property
     def is_hot(self) -> Column:
         return self.key.isin(*self.slices) if self else F.lit(False)
@@ -74,7 +84,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = ("id",),
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows_per_slice: int | None = None,
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to `lookup`, where each key has few rows.
 
@@ -88,3 +98,12 @@ def lookup_join(
     split = rows.withColumn("_slice", hot.one_slice(*spread_by))
     copied = lookup.withColumn("_slice", hot.every_slice())
     return split.join(copied, [*keys, "_slice"], how).drop("_slice")
+
+
+def join_pinned(
+    rows: DataFrame, pinned: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a result of `pin`: by broadcast if it proved small, and salted if it did not."""
+    if pinned.isLocal():
+        return rows.join(F.broadcast(pinned), list(keys), how)
+    return lookup_join(rows, pinned, keys, how, spread_by=rows.columns)

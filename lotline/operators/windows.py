@@ -1,8 +1,8 @@
 """Exact window functions and medians over groups that are too big for one task.
 
-A plain window sorts each group in a single task. Here every group is cut along its order into
-cells. A window runs inside each cell, and what it needs from the other cells comes from a
-second, small window over one summary row per cell.
+A plain window sorts each group in a single task. Here a hot group is cut along its order into
+cells, while every other group is one cell. A window runs inside each cell, and what it needs
+from the other cells comes from a second, small window over one summary row per hot cell.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.operators.ranges import Ranges
+from lotline.operators.skew import HotKeys
 
 CELL = "_cell"
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -26,65 +27,35 @@ class Measure(NamedTuple):
 
 
 class SplitWindow:
-    """`PARTITION BY keys ORDER BY order`, computed cell by cell. Null keys form groups.
+    """`PARTITION BY keys ORDER BY value, tie_break`, computed cell by cell.
 
-    `tier` must never fall along the first order column, and `part` cuts a tier whose rows all
-    share that column's value.
+    Null keys form groups. `value` is a number or time that is never null. Where it repeats,
+    the numeric `tie_break` orders equal values and lets a very common one be cut further.
+    Finding the cells takes a few narrow passes over `rows`, so pass something cheap to read.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        tier: Column,
-        part: Column | int = 0,
+        self, rows: DataFrame, keys: Sequence[str], value: str, tie_break: str | None = None
     ) -> None:
-        cell = F.struct(*keys, tier.alias("_tier"), F.lit(part).alias("_part"))
-        self._rows = rows.withColumn(CELL, cell).drop("_range")
-        self._order = list(order)
+        self._order = [value] if tie_break is None else [value, tie_break]
+        self._hot = HotKeys.find(rows, F.xxhash64(*keys))
+        self._rows = self._with_cells(rows, keys)
         self._cell = Window.partitionBy(CELL)
-        self._within = self._cell.orderBy(*order)
+        self._within = self._cell.orderBy(*self._order)
         self._group = Window.partitionBy(*(f"{CELL}.{key}" for key in keys))
         self._across = self._group.orderBy(f"{CELL}._tier", f"{CELL}._part")
 
-    @classmethod
-    def balanced(
-        cls, rows: DataFrame, keys: Sequence[str], value: str, tie_break: str | None = None
-    ) -> "SplitWindow":
-        """Order by the non-null `value`, cut at its quantiles.
-
-        However the rows fall into groups, no cell exceeds one range of the whole table. If
-        values repeat, `tie_break` orders equal ones and cuts a very common one further.
-        """
-        if tie_break is None:
-            (values,) = Ranges.measure(rows, value)
-            return cls(rows, keys, [value], values.index())
-        values, ties = Ranges.measure(rows, value, tie_break)
-        common = values.on_cut(F.col("_range"))
-        return cls(
-            rows.withColumn("_range", values.index()),
-            keys,
-            [value, tie_break],
-            tier=2 * F.col("_range") - common.cast("int"),
-            part=F.when(common, ties.index()).otherwise(0),
-        )
-
     def running_count(self, counted: Column) -> Measure:
         """How many rows up to and including this one meet the condition."""
-        return Measure(
-            F.count_if(counted),
-            self._sum_before,
-            lambda before: before + F.count_if(counted).over(self._within.rowsBetween(*SO_FAR)),
-        )
+        in_cell = F.count_if(counted).over(self._within.rowsBetween(*SO_FAR))
+        return Measure(F.count_if(counted), self._sum_before, lambda n: F.zeroifnull(n) + in_cell)
 
     def rank(self) -> Measure:
-        """One more than the number of rows with a lower value in the first order column."""
+        """One more than the number of rows with a lower value."""
         lower = self._group.orderBy(f"{CELL}._tier").rangeBetween(Window.unboundedPreceding, -1)
+        in_cell = F.rank().over(self._cell.orderBy(self._order[0])).cast("bigint")
         return Measure(
-            F.count("*"),
-            lambda size: F.coalesce(F.sum(size).over(lower), F.lit(0)),
-            lambda before: before + F.rank().over(self._cell.orderBy(self._order[0])),
+            F.count("*"), lambda size: F.sum(size).over(lower), lambda n: F.zeroifnull(n) + in_cell
         )
 
     def previous(self, value: Column) -> Measure:
@@ -97,33 +68,58 @@ class SplitWindow:
 
     def with_columns(self, **measures: Measure) -> DataFrame:
         """All rows, with one more column per measure."""
-        cells = self._rows.groupBy(CELL).agg(
-            *(measure.summary.alias(name) for name, measure in measures.items())
-        )
-        carried = cells.withColumns(
-            {name: measure.carry(F.col(name)) for name, measure in measures.items()}
-        )
+        cells = self._summarize(*(each.summary.alias(name) for name, each in measures.items()))
+        carried = {name: measure.carry(F.col(name)) for name, measure in measures.items()}
         finished = {name: measure.finish(F.col(name)) for name, measure in measures.items()}
-        return self._rows.join(carried, CELL).withColumns(finished).drop(CELL)
+        return self._attach(cells.withColumns(carried)).withColumns(finished).drop(CELL)
 
     def rows_at(self, first: Column, last: Column) -> DataFrame:
         """The rows at places `first` to `last` of each group, counted from 1.
 
         Both may depend on the column `group_rows`, the group's size, which the result also
-        has. Only the cells that hold those places are sorted.
+        has. Of a hot group, only the cells that hold those places are sorted.
         """
-        size, before = F.col("count"), F.col("_before")
-        cells = self._rows.groupBy(CELL).count()
-        wanted = cells.withColumns(
+        size, before = F.col("_size"), F.zeroifnull("_before")
+        cells = self._summarize(F.count("*").alias("_size")).withColumns(
             {"_before": self._sum_before(size), "group_rows": F.sum(size).over(self._group)}
-        ).where((before < last) & (before + size >= first))
+        )
         return (
-            self._rows.join(wanted.drop("count"), CELL)
-            .withColumn("_place", before + F.row_number().over(self._within))
+            self._attach(cells)
+            .where(size.isNull() | ((before < last) & (before + size >= first)))
+            .withColumns(
+                {
+                    "_place": before + F.row_number().over(self._within),
+                    "group_rows": F.coalesce("group_rows", F.count("*").over(self._cell)),
+                }
+            )
             .where(F.col("_place").between(first, last))
-            .drop(CELL, "_before", "_place")
+            .drop(CELL, "_size", "_before", "_place")
         )
 
+    def _with_cells(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A cell is a group, a `_tier` that rises with the value, and a `_part` of that tier.
+
+        A value on a cut point has a tier to itself, and only such tiers have several parts.
+        """
+        tier = part = F.lit(0)
+        if self._hot:
+            is_hot, index = self._hot.is_hot, F.col("_range")
+            values, *ties = Ranges.measure(
+                rows.where(is_hot), *self._order, row_count=self._hot.row_count
+            )
+            rows = rows.withColumn("_range", F.when(is_hot, values.index()).otherwise(0))
+            tier = 2 * index - values.on_cut(index).cast("int")
+            part = F.when(values.on_cut(index), ties[0].index()).otherwise(0) if ties else part
+        cell = F.struct(*keys, tier.alias("_tier"), part.alias("_part"))
+        return rows.withColumn(CELL, cell).drop("_range")
+
+    def _summarize(self, *aggregates: Column) -> DataFrame:
+        return self._rows.where(self._hot.is_hot).groupBy(CELL).agg(*aggregates)
+
+    def _attach(self, cells: DataFrame) -> DataFrame:
+        """Add the cells' columns, null in a group that is not hot. Without any, nothing joins."""
+        return self._rows.join(cells, CELL, "left")
+
     def _sum_before(self, count: Column) -> Column:
         return F.sum(count).over(self._across.rowsBetween(*SO_FAR)) - count
 
@@ -145,11 +141,11 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, tie_break: s
     """Each group's `median` of its non-null values and their number, `group_rows`.
 
     An even number has the mean of the middle two. Spark's own `median` holds all of a group's
-    values in one task's memory. `rows` is read three times, so pass something cheap to read.
+    values in one task's memory.
     """
     values = rows.select(*keys, value, tie_break).where(F.col(value).isNotNull())
     middle = (F.col("group_rows") + 1) / 2
-    window = SplitWindow.balanced(values, keys, value, tie_break)
+    window = SplitWindow(values, keys, value, tie_break)
     return (
         window.rows_at(F.floor(middle), F.ceil(middle))
         .groupBy(*keys, "group_rows")

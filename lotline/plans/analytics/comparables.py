@@ -31,7 +31,8 @@ def comparables(properties: DataFrame, valuations: DataFrame, count: int = 5) ->
     # One more than is needed, since a priced property finds itself among them.
     nearest = _nearest_per_size(priced, count + 1)
     others = F.slice(F.filter("nearest", lambda other: other["id"] != F.col("id")), 1, count)
-    found = lookup_join(subjects, nearest, SIZE).select(KEY, F.posexplode(others).alias("at", "comp"))
+    listed = F.posexplode(others).alias("at", "comp")
+    found = lookup_join(subjects, nearest, SIZE).select(KEY, listed)
     return found.select(
         KEY,
         (F.col("at") + 1).alias("comp_rank"),

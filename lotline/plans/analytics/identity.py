@@ -23,7 +23,8 @@ def identity_clusters(properties: DataFrame) -> DataFrame:
     """
     zip_code = F.when(has_text(F.col("zip_code")), F.col("zip_code"))
     # A plain form has no space, so the two kinds of signature cannot coincide.
-    both = F.array(plain_form(F.col(KEY)), F.concat(plain_form(F.col("address")), F.lit(" "), zip_code))
+    located = F.concat(plain_form(F.col("address")), F.lit(" "), zip_code)
+    both = F.array(plain_form(F.col(KEY)), located)
     signatures = materialize(properties.select("id", F.explode(both).alias("signature")).dropna())
     shared = (
         signatures.groupBy("signature")
@@ -66,9 +67,12 @@ def standardize(rows: DataFrame) -> DataFrame:
     number. City, state and zip come from the first to have them of that text, the other one,
     and their own columns. `address_key` is null without a number, a street, and a zip or city.
     """
-    # As a generator's output each text is split once, not once for every part.
-    texts = F.struct(split_address(F.col("title")), split_address(F.col("address")))
-    split = rows.select("*", F.inline(F.array(texts)).alias("_title", "_address"))
+    # Splitting is the costly part, so the address is split only where the title leaves gaps.
+    stated = [F.get("_title", PARTS.index(name)) for name in PARTS if name != "unit"]
+    has_gap = F.array_contains(F.array(*stated), "")
+    split = rows.withColumn("_title", split_address(F.col("title"))).withColumn(
+        "_address", F.when(~has_gap, None).otherwise(split_address(F.col("address")))
+    )
     title_is_address = F.get("_title", 0) != ""
     ordered = split.withColumns(
         {

@@ -23,7 +23,7 @@ def flip_margins(tables: Tables) -> DataFrame:
     deals = _with_rehab_cost(priced, tables).select(
         "id", KEY, "state", "list_price", "rehab_cost", "arv", (outlay - F.col("arv")).alias("loss")
     )
-    by_profit = SplitWindow.balanced(materialize(deals), ["state"], "loss", tie_break="id")
+    by_profit = SplitWindow(materialize(deals), ["state"], "loss", tie_break="id")
     profit = (-F.col("loss")).cast("decimal(14,2)")
     return by_profit.with_columns(state_rank=by_profit.rank()).select(
         KEY,

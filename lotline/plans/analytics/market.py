@@ -61,7 +61,8 @@ def state_trend(properties: DataFrame, valuations: DataFrame) -> DataFrame:
     )
     medians = exact_medians(materialize(monthly), ["state", "month_start"], "price", "id")
     median = F.col("median").cast("decimal(13,3)")
-    by_month = Window.partitionBy("state").orderBy(F.year("month_start") * 12 + F.month("month_start"))
+    month_number = F.year("month_start") * 12 + F.month("month_start")
+    by_month = Window.partitionBy("state").orderBy(month_number)
 
     def against(months_back: int) -> Column:
         return ratio(median, F.max(median).over(by_month.rangeBetween(-months_back, -months_back)))

@@ -20,8 +20,9 @@ from lotline.plans.current import latest_value, usable_valuations
 
 BASE_INDEX = 100.0
 
-# Enough for every two quarters of a century.
-MAX_QUARTER_PAIRS = 80_000
+# The size to which the equations may grow: every two quarters of 250 years.
+MAX_QUARTERS = 1_000
+MAX_MOVES = MAX_QUARTERS * (MAX_QUARTERS - 1) // 2
 
 
 def repeat_listing_index(valuations: DataFrame) -> DataFrame:
@@ -29,10 +30,12 @@ def repeat_listing_index(valuations: DataFrame) -> DataFrame:
 
     The index is 100 in the first quarter, and null where no chain of pairs leads from there.
     """
-    moves = _moves(valuations).take(MAX_QUARTER_PAIRS + 1)
-    if len(moves) > MAX_QUARTER_PAIRS:
-        raise LotlineError("the valuation dates span centuries; correct them before indexing")
-    index = small_frame(valuations.sparkSession, _fit(moves), "day int, pairs bigint, index double")
+    moves = _moves(valuations).take(MAX_MOVES + 1)
+    quarters = sorted({move.start for move in moves} | {move.end for move in moves})
+    if len(quarters) > MAX_QUARTERS:
+        raise LotlineError("the listings fill centuries of quarters; correct their dates first")
+    fitted = _fit(quarters, moves) if moves else []
+    index = small_frame(valuations.sparkSession, fitted, "day int, pairs bigint, index double")
     return index.select(
         F.date_from_unix_date("day").alias("quarter_start"),
         "pairs",
@@ -57,11 +60,8 @@ def _moves(valuations: DataFrame) -> DataFrame:
     )
 
 
-def _fit(moves: Sequence[Row]) -> list[tuple[int, int, float | None]]:
+def _fit(quarters: Sequence[int], moves: Sequence[Row]) -> list[tuple[int, int, float | None]]:
     """Solve the normal equations, whose matrix is the Laplacian of the graph of quarters."""
-    if not moves:
-        return []
-    quarters = sorted({move.start for move in moves} | {move.end for move in moves})
     place = {quarter: index for index, quarter in enumerate(quarters)}
     links, net_change = np.zeros((len(quarters), len(quarters))), np.zeros(len(quarters))
     for move in moves:

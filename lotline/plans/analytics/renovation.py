@@ -36,7 +36,7 @@ def cost_tracking(rehab_estimates: DataFrame) -> DataFrame:
     """Each property whose positive estimate was ever revised: its first, last and peak figure."""
     amount = F.col("estimate_amount")
     estimates = rehab_estimates.where(F.isnotnull(KEY) & (amount > 0)).select(KEY, "id", amount)
-    in_order = SplitWindow.balanced(estimates, [KEY], "id")
+    in_order = SplitWindow(estimates, [KEY], "id")
     return (
         in_order.with_columns(before=in_order.previous(amount))
         .groupBy(KEY)

@@ -6,13 +6,14 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.literals import is_one_of
 from lotline.model.feed import PRICES
 from lotline.model.tables import KEY
-from lotline.operators.reshape import pin
 from lotline.operators.skew import lookup_join
 from lotline.operators.windows import SplitWindow
 from lotline.plans.current import is_type
-from lotline.session import task_slots
+from lotline.session import work_shares
+from lotline.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 SKETCH_BITS = 14
@@ -20,17 +21,21 @@ SKETCH_BITS = 14
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A quantile's rank is off by about one part in this many.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
+
+FREQUENCY_COUNTERS = 2**15
 
 
 def valued_properties(valuations: DataFrame) -> DataFrame:
     """Per type, its rows and about how many properties they cover, by month and over all months.
 
-    The rows are read once: the sketch over all months is the union of the monthly ones.
+    The rows are read once: the sketch over all months is the union of the monthly ones. Every
+    task sends each month a sketch, so the number of tasks is kept from growing with the table.
     """
     monthly = (
         valuations.where(is_type(*PRICES))
         .dropna(subset=[KEY, "valuation_date"])
+        .coalesce(work_shares(valuations.sparkSession))
         .groupBy("valuation_type", F.trunc("valuation_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("rows"),
@@ -61,18 +66,21 @@ def value_quantiles(properties: DataFrame, valuations: DataFrame) -> DataFrame:
 def frequent_properties(valuations: DataFrame, min_share: Decimal = Decimal("0.001")) -> DataFrame:
     """The keys on at least `min_share` of the valuations that have a key.
 
-    A first pass keeps 1 / `min_share` counters per task (Misra and Gries, 1982), which cannot
-    miss such a key. A second counts those candidates alone, so the counts come out exact.
+    A first pass hashes all keys onto a fixed number of counters. A counter never understates a
+    key, so only the few that reach the share can hide a frequent one. A second pass counts
+    the keys on those counters alone, and so the counts come out exact.
     """
-    keys = valuations.select(KEY).dropna()
-    sketch = keys.freqItems([KEY], float(min_share)).toDF("keys")
-    candidates = pin(sketch.select(F.explode("keys").alias(KEY)))
-    total = keys.count()
+    counter = F.pmod(F.hash(KEY), F.lit(FREQUENCY_COUNTERS)).alias("counter")
+    keys = valuations.dropna(subset=KEY).select(KEY, counter)
+    counters = materialize(keys.groupBy("counter").count())
+    total = counters.agg(F.sum("count")).first()[0] or 0
+    needed = ceil(total * min_share)
+    full = [row.counter for row in counters.where(F.col("count") >= needed).collect()]
     return (
-        keys.join(candidates, KEY, "left_semi")
+        keys.where(is_one_of("counter", full, "int"))
         .groupBy(KEY)
         .agg(F.count("*").alias("approx_rows"), F.lit(total).cast("bigint").alias("total_rows"))
-        .where(F.col("approx_rows") >= ceil(total * min_share))
+        .where(F.col("approx_rows") >= needed)
     )
 
 
@@ -82,15 +90,10 @@ def sample_by_state(
     """Exactly `share` of each state's properties, rounded up, drawn at random.
 
     A property's lot is a hash of the seed and its key, so the draw does not depend on how the
-    rows are stored. Lots are evenly spread, so their leading bits cut a state into equal cells.
+    rows are stored.
     """
     lot = F.xxhash64(F.lit(seed), KEY).alias("lot")
-    cell_bits = ceil(task_slots(properties.sparkSession) / share).bit_length()
-    draw = SplitWindow(
-        properties.select(KEY, "state", "address", lot),
-        ["state"],
-        ["lot", KEY],
-        tier=F.shiftright("lot", 64 - cell_bits),
-    )
+    lots = properties.select(KEY, "state", "address", "id", lot)
+    draw = SplitWindow(lots, ["state"], "lot", tie_break="id")
     drawn = draw.rows_at(F.lit(1), F.ceil(F.col("group_rows") * share))
-    return drawn.drop("lot").withColumnRenamed("group_rows", "state_properties")
+    return drawn.drop("id", "lot").withColumnRenamed("group_rows", "state_properties")

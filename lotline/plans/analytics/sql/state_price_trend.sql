@@ -1,7 +1,8 @@
 -- uses: daily_values
 WITH months AS (
     SELECT
-        state, month_start, count(*) AS property_count, median(price::DECIMAL(13, 3)) AS median_price
+        state, month_start, count(*) AS property_count,
+        median(price::DECIMAL(13, 3)) AS median_price
     FROM (
         SELECT
             property_id,
@@ -21,6 +22,7 @@ SELECT
     this.median_price / last_year.median_price AS year_ratio
 FROM months AS this
 LEFT JOIN months AS last_month
-    ON last_month.state = this.state AND last_month.month_start = this.month_start - INTERVAL 1 MONTH
+    ON last_month.state = this.state
+    AND last_month.month_start = this.month_start - INTERVAL 1 MONTH
 LEFT JOIN months AS last_year
     ON last_year.state = this.state AND last_year.month_start = this.month_start - INTERVAL 1 YEAR

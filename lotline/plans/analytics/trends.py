@@ -72,7 +72,8 @@ def portfolio_by_quarter(
         .agg(latest_value().alias("value"), F.max("valuation_date").alias("valued_on"))
         .join(properties, KEY, "left_semi")
     )
-    replaced_in = F.lead("quarter", 1, quarters).over(Window.partitionBy(*SERIES).orderBy("quarter"))
+    in_order = Window.partitionBy(*SERIES).orderBy("quarter")
+    replaced_in = F.lead("quarter", default=quarters).over(in_order)
     quarter_ends = F.array(*(F.add_months(start, 3 * n) - 1 for n in range(1, quarters + 1)))
     in_force = F.slice(quarter_ends, F.col("quarter") + 1, F.col("replaced_in") - F.col("quarter"))
     return (

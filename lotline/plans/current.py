@@ -56,4 +56,5 @@ def annual_dues(hoa_details: DataFrame) -> DataFrame:
     for frequency, count in PAYMENTS_PER_YEAR.items():
         payments = F.when(F.col("frequency") == frequency, count).otherwise(payments)
     yearly = (F.col("dues") * payments).cast("decimal(12,2)")
-    return hoa_details.where("dues > 0").groupBy(KEY).agg(F.max_by(yearly, "id").alias("annual_dues"))
+    positive = hoa_details.where("dues > 0")
+    return positive.groupBy(KEY).agg(F.max_by(yearly, "id").alias("annual_dues"))

@@ -22,7 +22,8 @@ def titled(feed: DataFrame) -> DataFrame:
 
 def clean_feed(feed: DataFrame, columns: Sequence[FeedColumn] = USED_COLUMNS) -> DataFrame:
     """The titled rows with stripped text, parsed numbers, and nulls for placeholders and junk."""
-    return titled(feed).select(POSITION, *(cleaned(column).alias(column.name) for column in columns))
+    values = (cleaned(column).alias(column.name) for column in columns)
+    return titled(feed).select(POSITION, *values)
 
 
 def reject_reason(feed: DataFrame, columns: Sequence[FeedColumn] = USED_COLUMNS) -> Column:

@@ -37,8 +37,8 @@ def screen(feed: DataFrame) -> DataFrame:
     A load keeps this frame, so that it reads and cleans the feed once for all its outputs.
     """
     raw = F.struct(*feed.columns).alias("raw")
-    judged = feed.select(*_record_columns(), reject_reason(feed).alias(REASON), raw)
-    return judged.withColumn("raw", F.when(F.isnotnull(REASON), F.col("raw")))
+    screened = feed.select(*_record_columns(), reject_reason(feed).alias(REASON), raw)
+    return screened.withColumn("raw", F.when(F.isnotnull(REASON), F.col("raw")))
 
 
 def accepted(screened: DataFrame) -> DataFrame:

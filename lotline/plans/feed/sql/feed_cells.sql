@@ -31,7 +31,7 @@ readings AS (
         * EXCLUDE (digits),
         CASE WHEN present IS NOT NULL AND stripped NOT IN ('', 'nan', 'NaN', 'None')
             THEN stripped END AS cleaned,
-        CASE WHEN isfinite(TRY_CAST(digits AS DOUBLE)) THEN TRY_CAST(digits AS DOUBLE) END AS number,
+        if(isfinite(TRY_CAST(digits AS DOUBLE)), TRY_CAST(digits AS DOUBLE), NULL) AS number,
         round(TRY_CAST(digits AS DECIMAL(38, 20)), 2) AS cents
     FROM cells
 )

@@ -38,7 +38,8 @@ def rehab_records(records: DataFrame) -> DataFrame:
     underwriting = dollars(F.col(UNDERWRITING_REHAB.name))
     calculation = dollars(F.col(REHAB_CALCULATION.name))
     scope = sentence("Underwriting: ", underwriting, ", Calculation: ", calculation)
-    return records.dropna("all", subset=amounts).select(POSITION, KEY, *amounts, scope.alias("scope"))
+    estimated = records.dropna("all", subset=amounts)
+    return estimated.select(POSITION, KEY, *amounts, scope.alias("scope"))
 
 
 # The tables that take at most one row per record.

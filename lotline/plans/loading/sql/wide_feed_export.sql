@@ -3,7 +3,8 @@
 SELECT CASE WHEN COLUMNS(*)::VARCHAR <> '' THEN COLUMNS(*) END
 FROM (
     SELECT
-        property_id AS property_title, address, city, state, zip_code AS zip, property_type, parking,
+        property_id AS property_title,
+        address, city, state, zip_code AS zip, property_type, parking,
         year_built, bedrooms AS bed, bathrooms AS bath, sqft_total, sqft_basement,
         dues AS hoa, frequency AS hoa_flag,
         estimate_amount AS underwriting_rehab, calculation_amount AS rehab_calculation,

@@ -71,7 +71,7 @@ def parsed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guarded_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of the titled rows that pass their range test; the others are null."""
-    numbers = (above(cleaned(column), column.floor).alias(column.name) for column in NUMERIC_COLUMNS)
+    numbers = (above(cleaned(each), each.floor).alias(each.name) for each in NUMERIC_COLUMNS)
     return titled(Dataset(spark, data_dir).feed).select(POSITION, *numbers)
 
 

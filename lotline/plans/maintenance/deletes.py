@@ -15,15 +15,17 @@ def cascade_delete(tables: Tables, doomed: DataFrame, warehouse: Warehouse) -> D
     """Publish the four tables without the properties that `doomed` names, and list what went.
 
     A key that no property has deletes nothing, so orphans are left for the key check to find.
+    The deleted rows stay readable in `<table>_deleted` until the next delete.
     """
     keys = tables.properties.join(doomed.select(KEY).distinct(), KEY, "left_semi")
-    marks = materialize(keys.select(KEY, F.lit(True).alias("_deleted")))
+    marks = materialize(keys.select(KEY, F.lit(True).alias("deleted")))
     draft, current = warehouse.draft(), tables.by_name()
 
     def delete_from(name: str) -> DataFrame:
-        marked = lookup_join(current[name], marks, [KEY], "left")
-        draft.replace(name, marked.where("_deleted IS NULL").select(*current[name].columns))
-        return marked.where("_deleted").select("id", KEY)
+        rows, archive = current[name], f"{name}_deleted"
+        marked = lookup_join(rows, marks, [KEY], "left").select(*rows.columns, "deleted")
+        draft.replace_apart(name, marked, "deleted", archive)
+        return draft.table(archive).select("id", KEY)
 
     deleted = in_parallel(warehouse.spark, delete_from, current)
     draft.publish()

@@ -20,12 +20,13 @@ def version_history(changes: DataFrame) -> DataFrame:
     log = log.select(KEY, "changed_at", "change_id", state.alias("after")).distinct()
 
     def timeline(rows: DataFrame) -> SplitWindow:
-        return SplitWindow.balanced(rows, [KEY], "changed_at", tie_break="change_id")
+        return SplitWindow(rows, [KEY], "changed_at", tie_break="change_id")
 
     after = F.col("after")
     every = timeline(materialize(log))
     compared = every.with_columns(before=every.previous(after))
-    effective = timeline(materialize(compared.where(~after.eqNullSafe(F.col("before"))).drop("before")))
+    real_changes = compared.where(~after.eqNullSafe(F.col("before"))).drop("before")
+    effective = timeline(materialize(real_changes))
     periods = effective.with_columns(
         version_no=effective.running_count(after.isNotNull()),
         valid_to=effective.following(F.col("changed_at")),

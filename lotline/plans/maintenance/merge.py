@@ -25,7 +25,9 @@ def refresh_diff(feed: DataFrame, properties: DataFrame) -> DataFrame:
         F.when(~F.col(name).eqNullSafe(F.col("offered")[name]), name) for name in ATTRIBUTES
     )
     difference = (
-        F.when(F.isnull("id"), "added").when(F.isnull("offered"), "removed").when(_modified(), "changed")
+        F.when(F.isnull("id"), "added")
+        .when(F.isnull("offered"), "removed")
+        .when(_modified(), "changed")
     )
     changed_columns = F.when(F.col("difference") == "changed", F.concat_ws(",", *differing))
     return (

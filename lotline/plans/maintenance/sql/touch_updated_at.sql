@@ -3,7 +3,9 @@ WITH modifications AS (
     SELECT * EXCLUDE (change_id, change_type, changed_at)
     FROM property_changes
     WHERE change_type = 'update'
-    QUALIFY row_number() OVER (PARTITION BY property_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY property_id ORDER BY changed_at DESC, change_id DESC
+    )
     EXCEPT
     SELECT * EXCLUDE (id) FROM property_directory
 )

@@ -41,18 +41,16 @@ def history_totals(history: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def without_copies(valuations: DataFrame) -> DataFrame:
-    """The first of each set of copies, with the size of the set in `copies`.
+def without_copies(valuations: DataFrame, *per_set: Column) -> DataFrame:
+    """The row with the lowest id in each set of copies, followed by any aggregates of the set.
 
     The other columns are picked one by one, which keeps this a hash aggregate without a sort.
     """
-    others = [name for name in VALUATIONS.columns if name not in ("id", *VALUATION_IDENTITY)]
+    others = [name for name in VALUATIONS.columns if name not in VALUATION_IDENTITY]
     firsts = valuations.groupBy(*VALUATION_IDENTITY).agg(
-        F.min("id").alias("first_id"),
-        *(F.min_by(name, "id").alias(name) for name in others),
-        F.count("*").alias("copies"),
+        *(F.min_by(name, "id").alias(name) for name in others), *per_set
     )
-    return firsts.withColumnRenamed("first_id", "id").select(*VALUATIONS.columns, "copies")
+    return firsts.select(*VALUATIONS.columns, *firsts.drop(*VALUATIONS.columns).columns)
 
 
 def write_compacted(valuations: DataFrame, folder: str) -> None:
@@ -60,9 +58,9 @@ def write_compacted(valuations: DataFrame, folder: str) -> None:
 
     Every task writes to all subfolders, since a shuffle by type would leave five tasks busy.
     """
-    kept = without_copies(valuations).withColumn(TYPE_FOLDER, _folder_of(F.col("valuation_type")))
-    ordered = kept.sortWithinPartitions(TYPE_FOLDER, "valuation_date")
-    ordered.write.partitionBy(TYPE_FOLDER).parquet(folder)
+    kept = without_copies(valuations, F.count("*").alias("copies"))
+    filed = kept.withColumn(TYPE_FOLDER, _folder_of(F.col("valuation_type")))
+    filed.write.partitionBy(TYPE_FOLDER).parquet(folder)
 
 
 def read_compacted(spark: SparkSession, folder: str, *valuation_types: str | None) -> DataFrame:
@@ -98,5 +96,6 @@ def _is_from(run_time: datetime) -> Column:
 
 def _folder_of(valuation_type: Column) -> Column:
     """A short, safe folder name that differs for all types, null and empty text included."""
+    usual = (F.when(valuation_type == price.valuation_type, price.name) for price in SUMMARY_PRICES)
     readable = F.left(F.regexp_replace(valuation_type, "[^A-Za-z0-9]+", "_"), F.lit(40))
-    return F.coalesce(F.concat(readable, F.lit("-"), F.md5(valuation_type)), F.lit("none"))
+    return F.coalesce(*usual, F.concat(readable, F.lit("-"), F.md5(valuation_type)), F.lit("none"))

@@ -24,6 +24,7 @@ from lotline.sources.scratch import materialize
 
 RIDGE = 1e-3
 OUTLIER = log(3)
+MEDIAN_ACCURACY = 1_000
 
 # A place's effect is shrunk as if it had this many more properties that showed none.
 PRIOR_PROPERTIES = 2
@@ -42,7 +43,8 @@ def predict_list_prices(properties: DataFrame, valuations: DataFrame) -> Scored:
 def predict_rents(properties: DataFrame, valuations: DataFrame) -> Scored:
     """Every property's `predicted_rent`, learned from its attributes and its list price."""
     amounts = latest_values(valuations, LIST_PRICE, EXPECTED_RENT)
-    rows = properties.join(amounts.withColumnRenamed(EXPECTED_RENT.name, "monthly_rent"), KEY, "left")
+    amounts = amounts.withColumnRenamed(EXPECTED_RENT.name, "monthly_rent")
+    rows = properties.join(amounts, KEY, "left")
     return _predict(rows, "monthly_rent", "predicted_rent", [LIST_PRICE.name])
 
 
@@ -52,10 +54,10 @@ def _predict(rows: DataFrame, amount: str, output: str, known: Sequence[str] = (
     inputs = [name for name in ATTRIBUTES if name != "address"]
     rows = materialize(rows.select("id", KEY, held_out(), amount, label, *inputs, *known))
     sizes = [F.log1p(plausible(name)) for name in ("sqft_total", "bedrooms", "bathrooms")]
-    numbers = [*sizes, plausible("year_built") - 1970, plausible("sqft_basement"), *map(F.log, known)]
+    numbers = [*sizes, plausible("year_built"), plausible("sqft_basement"), *map(F.log, known)]
     place = F.struct(*(category(name).alias(name) for name in ("state", "city", "zip_code")))
 
-    typical = rows.agg(F.percentile_approx("label", 0.5)).first()[0]
+    typical = rows.agg(_median(F.col("label"))).first()[0]
     if typical is None:
         fitted = rows.withColumn("prediction", F.lit(0.0))
     else:
@@ -105,6 +107,10 @@ def _place_effects(fitted: DataFrame) -> DataFrame:
 
 
 def _evaluate(scored: DataFrame, actual: Column, model: Column, baseline: Column) -> Evaluation:
-    errors = (F.percentile_approx(F.abs(ratio(guess, actual) - 1), 0.5) for guess in (model, baseline))
+    errors = (_median(F.abs(ratio(guess, actual) - 1)) for guess in (model, baseline))
     figures = scored.where("held_out").agg(F.count(actual), *errors).first()
     return Evaluation("median relative error", *figures)
+
+
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)

@@ -6,6 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.operators.reshape import small_frame
+from lotline.sources.warehouse import Warehouse
+
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
@@ -26,10 +29,12 @@ class Scored(NamedTuple):
     rows: DataFrame
     evaluation: Evaluation
 
-    def reported(self) -> DataFrame:
-        """Log the evaluation and hand over the rows."""
+    def publish(self, warehouse: Warehouse, name: str) -> DataFrame:
+        """Write the rows as `name`, log and write `<name>_evaluation`, and read the rows back."""
         log.info("%s on %d held-out properties: model %s, baseline %s", *self.evaluation)
-        return self.rows
+        schema = "metric string, held_out bigint, model double, baseline double"
+        report = small_frame(warehouse.spark, [self.evaluation], schema)
+        return warehouse.replace({name: self.rows, f"{name}_evaluation": report}).table(name)
 
 
 def held_out() -> Column:

@@ -1,4 +1,8 @@
-"""Models of a dataset's stored properties. Each logs how it does on the held-out fifth."""
+"""Models of a dataset's stored properties.
+
+Predictions are written under `target`, or to scratch space, together with their evaluation on
+the held-out fifth of the properties.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,23 +10,29 @@ from lotline.plans.models.amounts import predict_list_prices, predict_rents
 from lotline.plans.models.property_type import predict_types
 from lotline.plans.models.segments import segment_market
 from lotline.sources.dataset import Dataset
+from lotline.sources.warehouse import Warehouse
 
 
-def list_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_price_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A predicted list price for every property, to price unlisted ones and spot odd listings."""
     data = Dataset(spark, data_dir)
-    return predict_list_prices(data.properties, data.valuations).reported()
+    scored = predict_list_prices(data.properties, data.valuations)
+    return scored.publish(Warehouse.at(spark, target), "predicted_prices")
 
 
-def rent_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_imputation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A predicted monthly rent for every property, so that all can enter yield reports."""
     data = Dataset(spark, data_dir)
-    return predict_rents(data.properties, data.valuations).reported()
+    scored = predict_rents(data.properties, data.valuations)
+    return scored.publish(Warehouse.at(spark, target), "predicted_rents")
 
 
-def property_type_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_type_imputation(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """A predicted type for every property, to fill the gaps in the property mix."""
-    return predict_types(Dataset(spark, data_dir).properties).reported()
+    scored = predict_types(Dataset(spark, data_dir).properties)
+    return scored.publish(Warehouse.at(spark, target), "predicted_types")
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from lotline.sources.scratch import materialize
 # The model tells the commonest types apart. Rarer text is misspelling, and never the best guess.
 MAX_TYPES = 32
 TREE_DEPTH = 8
-MIN_LEAF_ROWS = 5
+MIN_LEAF = 5
 
 
 def predict_types(properties: DataFrame) -> Scored:
@@ -28,7 +28,7 @@ def predict_types(properties: DataFrame) -> Scored:
         rows = with_features(rows, list(map(plausible, PLAUSIBLE)), ["parking"])
         training = rows.where(~F.col("held_out") & known.isin(types))
         training = training.withColumn("label", F.array_position(names, known) - 1)
-        tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, minInstancesPerNode=MIN_LEAF_ROWS, seed=0)
+        tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, minInstancesPerNode=MIN_LEAF, seed=0)
         rows = tree.fit(training).transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(0))

@@ -6,7 +6,7 @@ SELECT
 FROM (
     SELECT
         *,
-        (SELECT (2000 * counts."count" + count(*)) // nullif(2 * count(*), 0) FROM stored_properties)
+        (SELECT (2000 * "count" + count(*)) // nullif(2 * count(*), 0) FROM stored_properties)
             AS tenths
     FROM (VALUES
         ('Total Properties', (SELECT count(*) FROM stored_properties)),
@@ -14,7 +14,8 @@ FROM (
         ('Properties with HOA Data', (SELECT count(*) FROM stored_hoa_details)),
         ('Properties with Rehab Data', (SELECT count(*) FROM stored_rehab_estimates)),
         ('Properties with Complete Address', (
-            SELECT count(*) FROM stored_properties ANTI JOIN incomplete_addresses USING (property_id)
+            SELECT count(*) FROM stored_properties
+            ANTI JOIN incomplete_addresses USING (property_id)
         ))
     ) AS counts (metric, "count")
 )

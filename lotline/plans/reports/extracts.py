@@ -168,7 +168,8 @@ def calculated_rehab_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def calculated_against_estimated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every computed renovation cost as a percentage of the underwriter's; null if that is 0."""
     share = rounded_quotient(F.col("calculation_amount") * 100, F.col("estimate_amount"), 1)
-    return Dataset(spark, data_dir).rehab_estimates.select("id", KEY, share.alias("calculation_pct"))
+    estimates = Dataset(spark, data_dir).rehab_estimates
+    return estimates.select("id", KEY, share.alias("calculation_pct"))
 
 
 def costly_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

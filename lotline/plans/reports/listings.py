@@ -7,8 +7,9 @@ from lotline.functions.display import bed_bath, location, shorten, thousands
 from lotline.functions.numbers import rounded_quotient
 from lotline.model.tables import KEY
 from lotline.operators.reshape import pin, top_per_key
+from lotline.operators.skew import join_pinned
 from lotline.plans.current import MONTHS_PER_YEAR
-from lotline.plans.reports.summary import Summary, first_versions
+from lotline.plans.reports.summary import DETAILS, Summary, first_versions
 
 # Lower prices and rents are taken for errors, which would otherwise top every yield ranking.
 MIN_PRICE, MIN_RENT = 50_000, 500
@@ -21,14 +22,15 @@ def first_addresses(properties: DataFrame, limit: int = 3) -> DataFrame:
 
 def first_properties(properties: DataFrame, limit: int = 5) -> DataFrame:
     """The first properties loaded, with their main attributes."""
-    details = ("city", "state", "property_type", "year_built", "bedrooms", "bathrooms", "sqft_total")
+    details = [name for name in DETAILS if name not in ("address", "zip_code")]
     return properties.orderBy("id").limit(limit).select(KEY, _address(40), *details)
 
 
 def first_valuations(valuations: DataFrame, limit: int = 10) -> DataFrame:
     """The first valuations loaded."""
     first = valuations.orderBy("id").limit(limit)
-    return first.select(KEY, "valuation_type", _shown("estimated_value"), "source", "valuation_date")
+    amount = _shown("estimated_value")
+    return first.select(KEY, "valuation_type", amount, "source", "valuation_date")
 
 
 def summary_listing(summary: Summary, limit: int = 8) -> DataFrame:
@@ -89,9 +91,9 @@ def high_rehab_ratio(summary: Summary, limit: int = 5) -> DataFrame:
 
     largest = summary.estimates.groupBy(KEY).agg(F.max(cost).alias("rehab_estimate"))
     leaders = pin(best(summary.priced.join(largest, KEY)).drop("rehab_estimate", "rehab_pct"))
-    theirs = summary.estimates.join(leaders.select(KEY), KEY, "left_semi")
+    theirs = join_pinned(summary.estimates, leaders, [KEY], "left_semi")
     rows = (
-        best(leaders.join(theirs, KEY))
+        best(join_pinned(theirs, leaders, [KEY]))
         .join(first_versions(summary.dues, leaders, limit), KEY, "left")
         .orderBy(*order)
         .limit(limit)

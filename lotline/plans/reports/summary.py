@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotline.model.feed import SUMMARY_PRICES, Price
 from lotline.model.tables import KEY, Tables
 from lotline.operators.reshape import pin, pivot_max, top_per_key
-from lotline.operators.skew import HotKeys
+from lotline.operators.skew import HotKeys, join_pinned
 from lotline.session import in_parallel
 from lotline.sources.scratch import materialize
 
@@ -118,7 +118,8 @@ class Summary:
 
         every_across, every_down = many_dues.every_slice(), many_estimates.every_slice()
         dues = place(self.dues, many_dues.one_slice(*DUES.values()), every_down)
-        estimates = place(self.estimates, every_across, many_estimates.one_slice(*ESTIMATE.values()))
+        own_down = many_estimates.one_slice(*ESTIMATE.values())
+        estimates = place(self.estimates, every_across, own_down)
         cell = [KEY, "_across", "_down"]
         # A hot property has children, so a slice that happens to be empty must not show as nulls.
         return (
@@ -131,8 +132,8 @@ class Summary:
 
 
 def first_versions(versions: DataFrame, leaders: DataFrame, limit: int) -> DataFrame:
-    """The `limit` lowest dues or estimates of each of a few properties."""
-    theirs = versions.join(leaders.select(KEY), KEY, "left_semi")
+    """The `limit` lowest dues or estimates of each of the pinned `leaders`."""
+    theirs = join_pinned(versions, leaders, [KEY], "left_semi")
     return top_per_key(theirs, [KEY], versions.drop(KEY).columns, limit).drop("place")
 
 

@@ -15,6 +15,7 @@ Result = TypeVar("Result")
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +24,7 @@ TUNING = {
 }
 
 CONCURRENT_JOBS = 8
+SHARES_PER_SLOT = 4
 
 
 def build_session(
@@ -35,11 +37,16 @@ def build_session(
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks a shuffle can keep busy; hot groups are split in proportion to it."""
+    """How many tasks a shuffle can keep busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def work_shares(spark: SparkSession) -> int:
+    """Into how many equal parts to cut a table, so that hashing them to tasks comes out even."""
+    return SHARES_PER_SLOT * task_slots(spark)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -59,7 +59,7 @@ class CatalogDatabase:
     @classmethod
     def create(cls, spark: SparkSession, name: str, folder: str) -> "CatalogDatabase":
         """Create the database unless it exists."""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION {{folder}}", folder=folder)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name)} LOCATION {{path}}", path=folder)
         return cls(spark, name)
 
     def qualify(self, table_name: str) -> str:

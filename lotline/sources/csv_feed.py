@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lotline.errors import FeedError
 from lotline.model.feed import HEADERS, POSITION, TITLE, USED_COLUMNS, FeedColumn
 from lotline.operators.reshape import small_frame
-from lotline.sources import dialect
+from lotline.sources import dialect, files
 
 # A position is the file's number followed by this many bits for the place in the file.
 PLACE_BITS = 40
@@ -116,16 +116,16 @@ def write_feed(feed: DataFrame, folder: str) -> None:
 
 
 def _first_existing(spark: SparkSession, paths: Sequence[str]) -> tuple[str, list[str]]:
-    """The first path with files, and their sorted names as `_metadata` spells them."""
+    """The first path with files, and their names in reading order."""
     for path in paths:
         try:
-            found = spark.read.text(path).inputFiles()
+            found = files.input_files(spark.read.text(path))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
         else:
             if found:
-                return path, sorted(name.replace(":///", ":/", 1) for name in found)
+                return path, found
     raise FeedError(f"no feed at {', '.join(paths)}")
 
 

@@ -119,7 +119,7 @@ class Database:
         self.execute(*(f"DELETE FROM {table.name}" for table in reversed(TABLES)))
         self.insert(PROPERTIES, tables.properties)
         children = tables.children()
-        in_parallel(self.spark, lambda table: self.insert(table, children[table.name]), CHILD_TABLES)
+        in_parallel(self.spark, lambda each: self.insert(each, children[each.name]), CHILD_TABLES)
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows in batches, one transaction per task.

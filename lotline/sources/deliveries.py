@@ -14,6 +14,7 @@ from lotline.operators.numbering import number_rows
 from lotline.operators.ranges import Ranges
 from lotline.operators.reshape import small_frame
 from lotline.sources.dialect import split_fields, split_records, unquote
+from lotline.sources.files import input_files
 
 # A Spark string holds less than 2 GiB, and so fewer records than these bits can count.
 RECORD_BITS = 31
@@ -23,7 +24,7 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Dat
     """The UTF-8 files in and below a folder as deliveries, numbered in the order of their names."""
     reader = spark.read.format("binaryFile")
     contents = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    names = sorted(name.replace(":///", ":/", 1) for name in contents.inputFiles())
+    names = input_files(contents)
     numbers = small_frame(spark, enumerate(names, start=1), "file_id bigint, file_name string")
     texts = contents.select(
         F.col("_metadata.file_path").alias("file_name"),

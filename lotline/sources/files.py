@@ -1,9 +1,10 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,6 +21,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """A scan's files as `_metadata.file_path` spells them, by name, with 9 before 10."""
+
+    def natural(name: str) -> tuple[list[str | int], str]:
+        pieces = re.split("([0-9]+)", name)
+        return [int(piece) if at % 2 else piece for at, piece in enumerate(pieces)], name
+
+    return sorted((name.replace(":///", ":/", 1) for name in scan.inputFiles()), key=natural)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)
@@ -50,11 +61,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-
-
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new, random name that goes away when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

@@ -86,9 +86,29 @@ class Warehouse:
     def replace(self, tables: Mapping[str, DataFrame]) -> "Release":
         """Replace the rows of the named tables in one release; other tables stay."""
         draft = self.draft()
-        in_parallel(self.spark, lambda name: draft.replace(name, tables[name]), tables)
+        draft.replace_all(tables)
         return draft.publish()
 
+    def obsolete_folders(self, keep: int = 1) -> list[str]:
+        """The data folders that none of the newest `keep` releases uses.
+
+        They are safe to remove while no job is writing and nobody reads an older release.
+        """
+        newest = self.current().number
+        kept = map(self.release, range(newest, max(newest - keep, 0), -1))
+        used = {
+            tuple(folder.split("/")[:2])
+            for release in kept
+            for layout in release.layouts.values()
+            for folder in layout.folders
+        }
+        return [
+            f"{self.root}/{table}/{name}"
+            for table in sorted(self.current().layouts)
+            for name in files.list_names(self.spark, f"{self.root}/{table}")
+            if (table, name) not in used
+        ]
+
 
 @dataclass
 class Release:
@@ -111,8 +131,9 @@ class Release:
     def location(self, table: Table) -> str:
         """A single folder with exactly the table's rows, written first if there is none."""
         folders = list(self._layout(table.name).folders)
-        folder = folders[0] if len(folders) == 1 else self._write(table.name, self.table(table.name))
-        return f"{self.warehouse.root}/{folder}"
+        if len(folders) != 1:
+            folders = [self._write(table.name, self.table(table.name))]
+        return f"{self.warehouse.root}/{folders[0]}"
 
     def _layout(self, name: str) -> Layout:
         if name not in self.layouts:
@@ -159,12 +180,28 @@ class Draft(Release):
         self.layouts[name] = layout.stored_in(self.layouts.get(name, layout).folders)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        schema = ", ".join(f"`{column}` {column_type}" for column, column_type in rows.dtypes)
-        self.layouts[name] = Layout(schema, folders={self._write(name, rows): 1})
+        self.layouts[name] = Layout(_schema_of(rows), folders={self._write(name, rows): 1})
         if self._receipts:
             receipt = json.dumps(asdict(self.layouts[name]))
             files.create_text(self.warehouse.spark, f"{self._receipts}/{name}", receipt)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        in_parallel(self.warehouse.spark, lambda name: self.replace(name, tables[name]), tables)
+
+    def replace_apart(self, name: str, rows: DataFrame, mark: str, marked_name: str) -> None:
+        """Replace two tables in one pass over `rows`.
+
+        Rows with a null in the column `mark` go to `name`, without that column, and the others
+        to `marked_name`.
+        """
+        spark, root, parent = self.warehouse.spark, self.warehouse.root, f"{name}/{uuid4().hex}"
+        sided = rows.withColumn("marked", F.isnotnull(mark))
+        sided.write.partitionBy("marked").parquet(f"{root}/{parent}")
+        for table, side, shown in ((name, "false", rows.drop(mark)), (marked_name, "true", rows)):
+            folder = f"{parent}/marked={side}"
+            folders = {folder: 1} if files.exists(spark, f"{root}/{folder}") else {}
+            self.layouts[table] = Layout(_schema_of(shown), folders=folders)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows without rewriting the table; if it has a key, upsert one row per key."""
         layout = self._layout(name)
@@ -203,3 +240,7 @@ class Draft(Release):
         except FileExistsError as error:
             raise PublishConflictError(f"another job has published {path}") from error
         return Release(self.warehouse, self.number, dict(self.layouts), dict(self.counters))
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {column_type}" for column, column_type in rows.dtypes)

@@ -72,4 +72,4 @@ def stream_price_cuts(spark: SparkSession, data_dir: str, target: str | None = N
     """The falls of 5% or more in a list price that still stand once all rows have arrived."""
     rows = Dataset(spark, data_dir).valuations
     release = replay(rows, valuations.price_cuts(), Warehouse.at(spark, target))
-    return release.table(valuations.PRICE_CUTS).drop("is_cut", "judged_in")
+    return release.table(valuations.PRICE_CUTS).drop("is_cut", "revision")

@@ -23,9 +23,9 @@ def replay(rows: DataFrame, job: StreamJob, warehouse: Warehouse, batches: int =
     dealt.write.partitionBy("batch").parquet(waiting)
 
     names = files.list_names(spark, waiting)
-    files_per_batch = max((len(files.list_names(spark, f"{waiting}/{n}")) for n in names), default=1)
+    sizes = [len(files.list_names(spark, f"{waiting}/{name}")) for name in names]
     for arrivals in (names[:-1], names[-1:]):
         for name in arrivals:
             files.rename(spark, f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
-        job.catch_up(inbox, warehouse, files_per_batch)
+        job.catch_up(inbox, warehouse, files_per_batch=max(sizes, default=1))
     return warehouse.current()

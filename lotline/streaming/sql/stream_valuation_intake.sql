@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH outcomes AS (
     SELECT
         property_id, valuation_type, estimated_value, source, valuation_date,
         CASE
@@ -14,8 +14,8 @@ SELECT
     outcome, valuation_type, count(*) AS row_count,
     sum(estimated_value)::DECIMAL(22, 2) AS total_value
 FROM (
-    SELECT DISTINCT * FROM judged WHERE outcome = 'accepted'
+    SELECT DISTINCT * FROM outcomes WHERE outcome = 'accepted'
     UNION ALL
-    SELECT * FROM judged WHERE outcome <> 'accepted'
+    SELECT * FROM outcomes WHERE outcome <> 'accepted'
 )
 GROUP BY ALL

@@ -43,14 +43,15 @@ def intake(properties: DataFrame) -> StreamJob:
         flaw = F.when(value.isNull() | (value <= 0), "bad_value").when(day.isNull(), "no_date")
         checked = with_key_problem(batch, properties, KEY)
         outcomes = checked.select(*batch.columns, F.coalesce("problem", flaw).alias("outcome"))
-        with cached(outcomes) as judged:
-            sound = judged.where("outcome IS NULL")
+        with cached(outcomes) as sorted_out:
+            sound = sorted_out.where("outcome IS NULL")
             days = sound.agg(F.collect_set(day.cast("string"))).first()[0]
             known = draft.table(ACCEPTED).where(is_one_of("valuation_date", days, "date"))
-            identity = F.struct(*VALUATION_IDENTITY).alias("identity")
-            new = without_copies(sound).select(*VALUATIONS.columns, identity)
-            new = new.join(known.select(identity), "identity", "left_anti").drop("identity")
-            draft.append_all({ACCEPTED: new, REJECTED: judged.where("outcome IS NOT NULL")})
+            # Accepted rows enter without an id, and so show up as copies that have none.
+            grouped = union_all([sound, known.select(*VALUATION_IDENTITY)])
+            unseen = (F.count("id") == F.count("*")).alias("unseen")
+            new = without_copies(grouped, unseen).where("unseen").drop("unseen")
+            draft.append_all({ACCEPTED: new, REJECTED: sorted_out.where("outcome IS NOT NULL")})
 
     return StreamJob("valuation_intake", VALUATIONS.schema, outputs, admit)
 
@@ -109,7 +110,9 @@ def monthly_totals(properties: DataFrame) -> StreamJob:
             {
                 "month_start": F.trunc("valuation_date", "month"),
                 "valuation_count": F.lit(1),
-                **dict.fromkeys(("total_value", "min_value", "max_value"), F.col("estimated_value")),
+                "total_value": F.col("estimated_value"),
+                "min_value": F.col("estimated_value"),
+                "max_value": F.col("estimated_value"),
             }
         )
         placed = combine(singles, KEY).join(properties.select(KEY, "state"), KEY)
@@ -122,7 +125,7 @@ def price_cuts(max_share: Decimal = Decimal("0.95")) -> StreamJob:
     """Keep an alert for each day on which a list price fell to `max_share` of the one before.
 
     A late or corrected price can affect only its own day and the property's next one. Those
-    days are judged again, and a verdict that is no longer a cut withdraws the alert.
+    days are compared again, and one that is no longer a cut withdraws its alert.
     """
     day = [KEY, "valuation_date"]
     outputs = {
@@ -131,14 +134,14 @@ def price_cuts(max_share: Decimal = Decimal("0.95")) -> StreamJob:
         ),
         PRICE_CUTS: Layout(
             f"{KEY} string, valuation_date date, previous_date date, previous_price {MONEY},"
-            f" new_price {MONEY}, is_cut boolean, judged_in bigint",
+            f" new_price {MONEY}, is_cut boolean, revision bigint",
             key=day,
-            precedence=["judged_in"],
+            precedence=["revision"],
             live="is_cut",
         ),
     }
 
-    def judge(batch: DataFrame, draft: Draft) -> None:
+    def revise(batch: DataFrame, draft: Draft) -> None:
         arrived = usable_valuations(batch, LIST_PRICE).select(
             *day, "id", F.col("estimated_value").alias("new_price"), F.lit(True).alias("arrived")
         )
@@ -163,15 +166,15 @@ def price_cuts(max_share: Decimal = Decimal("0.95")) -> StreamJob:
         )
         with cached(steps.where("affected")) as affected:
             is_cut = F.col("new_price") <= F.col("previous_price") * max_share
-            verdicts = affected.where(is_cut | ~F.col("unseen")).select(
+            alerts = affected.where(is_cut | ~F.col("unseen")).select(
                 *day,
                 "previous_date",
                 "previous_price",
                 "new_price",
                 is_cut.alias("is_cut"),
-                F.lit(draft.number).cast("bigint").alias("judged_in"),
+                F.lit(draft.number).cast("bigint").alias("revision"),
             )
             prices = affected.where("changed").select(*day, "id", "new_price")
-            draft.append_all({DAILY_PRICES: prices, PRICE_CUTS: verdicts})
+            draft.append_all({DAILY_PRICES: prices, PRICE_CUTS: alerts})
 
-    return StreamJob("price_cuts", VALUATIONS.schema, outputs, judge)
+    return StreamJob("price_cuts", VALUATIONS.schema, outputs, revise)

@@ -38,7 +38,8 @@ COUNTS = {
     "sqft_basement": [None, 0, 400],
 }
 NUMBER_CELLS = [
-    "250000", None, "", " ", "NaN", "inf", "1e999", "1d", "0x1p3", "1_000", "$5", "1,200", ".", "e5",
+    "250000", None, "", " ", "NaN", "inf", "1e999", "1d", "0x1p3", "1_000",
+    "$5", "1,200", ".", "e5",
     "１２", "\xa05", "0", "-0", "-5", "-0.001", "-1e40", "0.004", "0.005", "0.125", "1.005",
     ".5", "2.", "+3", "3.0", "1.2E+03", " 12\t", "7\n", "1800", "1800.5", "1801", "99999999.99",
 ]
@@ -49,6 +50,8 @@ AMOUNTS = [
     None,
 ]
 DUES = [*map(Decimal, "100 100.01 0 -3 12.5 99999999.99".split()), None]
+FREQUENCIES = ["Annual", "Quarterly", None, "", "q" * 51]
+RAGGEDNESS = [0, 0, 1, -3]
 DATES = [
     date(2023, 3, 31), None, date(1, 1, 1), date(2021, 3, 30), date(2021, 3, 31), date(2022, 3, 31),
     date(2022, 4, 1), date(2023, 2, 28), date(2023, 3, 1), date(2024, 2, 29), date(2024, 3, 31),
@@ -100,14 +103,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def delivery() -> dict:
         header = dice.sample([*HEADERS, "Zip", "HOA", "city", ""], dice.randint(20, 33))
         text = io.StringIO()
-        records = [[row.get(name.lower()) for name in header] + ["more"] for row in dice.sample(feed, 9)]
-        for fields in [header, *(record[: len(header) + pick([0, 0, 1, -3])] for record in records)]:
+        records = [
+            [*(row.get(name.lower()) for name in header), "more"][: len(header) + pick(RAGGEDNESS)]
+            for row in dice.sample(feed, 9)
+        ]
+        for fields in [header, *records]:
             quoting = dice.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             csv.writer(text, quoting=quoting, lineterminator=pick(["\n", "\r\n"])).writerow(fields)
             text.write(pick(["", "", "\n", "\r\n"]))
         whole = pick(["", "\ufeff"]) + text.getvalue()
         content = pick([whole, whole, whole.rstrip("\r\n"), whole.partition("\n")[0].strip(), ""])
-        return {"file_name": pick(["a.csv", "b/c.csv"]), "delivered_at": TIMES[0], "csv_text": content}
+        name = pick(["a.csv", "b/c.csv"])
+        return {"file_name": name, "delivered_at": TIMES[0], "csv_text": content}
 
     feed = [feed_row() for _ in range(250)]
     feed += [{**row, "source": "Agent"} for row in dice.choices(feed, k=50)]
@@ -130,7 +137,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "deliveries": numbered("file_id", [delivery() for _ in range(20)]),
         "changes": changes + dice.choices(changes, k=30),
         "properties": numbered("id", properties),
-        "hoa_details": children(90, dues=DUES, frequency=["Annual", "Quarterly", None, "", "q" * 51]),
+        "hoa_details": children(90, dues=DUES, frequency=FREQUENCIES),
         "rehab_estimates": children(
             150,
             estimate_amount=AMOUNTS,

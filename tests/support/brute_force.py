@@ -13,7 +13,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, start=1):
         above, costs = costs, [row]
         for column, another in enumerate(other):
-            costs.append(min(above[column] + (letter != another), above[column + 1] + 1, costs[-1] + 1))
+            gap = min(above[column + 1], costs[-1]) + 1
+            costs.append(min(gap, above[column] + (letter != another)))
     return costs[-1]
 
 
@@ -28,13 +29,15 @@ def lowest_reachable(links: Iterable[tuple[int, int]]) -> dict[int, int]:
 
 def parse_csv(text: str) -> tuple[list[str], list[list[str]]]:
     """A file's header and records, as Python's reader sees them."""
-    lines = [line for line in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if line]
+    content = io.StringIO(text.encode().decode("utf-8-sig"), newline="")
+    lines = [line for line in csv.reader(content) if line]
     return (lines[0], lines[1:]) if lines else ([], [])
 
 
 def used_cells(header: list[str], record: list[str]) -> dict[str, str | None]:
     def cell(name: str) -> str | None:
         place = header.index(name) if name in header else len(record)
-        return record[place] if place < len(record) and record[place] not in MISSING_TOKENS else None
+        text = record[place] if place < len(record) else ""
+        return None if text in MISSING_TOKENS else text
 
     return {column.name: cell(column.header) for column in USED_COLUMNS}

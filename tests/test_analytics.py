@@ -54,8 +54,9 @@ def test_the_index_equals_least_squares_over_all_pairs(spark, request, dataset):
     for key, day, _, price in sorted(row for row in listings if None not in row):
         prices[key][date(day.year, (day.month - 1) // 3 * 3 + 1, 1)] = price
     pairs = [pair for history in prices.values() for pair in pairwise(history.items())]
-    quarters = sorted({quarter for pair in pairs for quarter, _ in pair})
-    design = np.array([[(q == end) - (q == start) for q in quarters] for (start, _), (end, _) in pairs])
+    spans = [(since, to) for (since, _), (to, _) in pairs]
+    quarters = sorted({quarter for span in spans for quarter in span})
+    design = np.array([[(q == to) - (q == since) for q in quarters] for since, to in spans])
     changes = [math.log(later / earlier) for (_, earlier), (_, later) in pairs]
     logs = [0, *np.linalg.lstsq(design[:, 1:], changes)[0]]
 
@@ -157,7 +158,8 @@ def test_the_key_draws_on_the_address_and_the_columns_where_the_title_fails(spar
 
 def test_titles_alone_give_the_street_addresses_that_the_feed_states(spark, sample_dir):
     def standard(text):
-        words = unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode().upper().split()
+        unaccented = unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode()
+        words = unaccented.upper().split()
         return " ".join(STREET_SUFFIXES.get(word, word) for word in words)
 
     hidden = dict.fromkeys(("address", "city", "state", "zip"), F.lit(None).cast("string"))

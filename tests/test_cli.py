@@ -27,7 +27,7 @@ def counts(warehouse):
     return [rows.count() for rows in warehouse.current().tables]
 
 
-def test_failed_and_refused_loads_exit_with_1_and_change_nothing(lotline, loaded, warehouse, tmp_path):
+def test_failed_loads_exit_with_1_and_change_no_table(lotline, loaded, warehouse, tmp_path):
     (tmp_path / "untitled.csv").write_text("City\nAton\n")
     (tmp_path / "oversize.csv").write_text("Property_Title,HOA\nA,1e9\n")
     for name in ("absent.csv", "untitled.csv", "oversize.csv"):
@@ -36,7 +36,8 @@ def test_failed_and_refused_loads_exit_with_1_and_change_nothing(lotline, loaded
 
 
 def test_sql_takes_typed_parameters(spark, lotline, loaded, tmp_path):
-    text = "SELECT DISTINCT property_id FROM property_summary WHERE list_price > :low AND state = :state"
+    text = "SELECT DISTINCT property_id FROM property_summary"
+    text += " WHERE list_price > :low AND state = :state"
     given = ["--param", "low=90000.5", "--param", "state=TX", "--output", tmp_path / "found"]
     assert lotline("sql", text, *loaded, *given) == 0
     assert sorted_values(spark.read.parquet(str(tmp_path / "found"))) == [("A",)]
@@ -65,13 +66,14 @@ def test_tables_are_maintained_between_loads(spark, lotline, loaded, warehouse,
         assert counts(warehouse) == [0, 0, 0, 0]
 
 
-def test_an_export_can_be_loaded_as_deliveries_or_by_configuration(lotline, loaded, warehouse, tmp_path):
+def test_an_export_loads_as_deliveries_or_by_configuration(lotline, loaded, warehouse, tmp_path):
     assert lotline("export", tmp_path / "export", *loaded) == 0
     assert lotline("export", tmp_path / "export", *loaded) == 1
     assert lotline("load-deliveries", tmp_path / "export", *loaded) == 0
     assert counts(warehouse) == [4, 2, 2, 6]
     (tmp_path / "fields.csv").write_text("table,grain,header,column,kind\nzips,row,Zip,zip,text\n")
-    assert lotline("load-fields", tmp_path / "export", "--fields", tmp_path / "fields.csv", *loaded) == 0
+    fields = ["--fields", tmp_path / "fields.csv"]
+    assert lotline("load-fields", tmp_path / "export", *fields, *loaded) == 0
     assert warehouse.current().table("zips").count() == 3
 
 

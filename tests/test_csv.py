@@ -60,7 +60,7 @@ def test_cells_are_bound_by_header_and_left_untouched(spark, tmp_path, header):
 
 def test_file_order_holds_across_splits_and_files(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1})
-    parts = {"a.csv": range(0, 30), "b[1].csv": range(30, 900), "d.csv": range(950, 1200)}
+    parts = {"a9.csv": range(0, 30), "a10[1].csv": range(30, 900), "d.csv": range(950, 1200)}
     for name, numbers in {**parts, "c.csv.gz": range(900, 950)}.items():
         content = "".join(f"{line}\n" for line in ["Property_Title", *numbers]).encode()
         (tmp_path / name).write_bytes(content if name in parts else gzip.compress(content))
@@ -84,7 +84,8 @@ def test_file_shapes_equal_those_from_pythons_reader(spark, data_dir):
         short = sum(len(record) < len(header) for record in records)
         absent = ",".join(sorted({column.header for column in USED_COLUMNS} - set(header)))
         sizes = len(header), len(records), long, short
-        expected.append((file["file_id"], file["file_name"], *sizes, absent, "Property_Title" in header))
+        has_title = "Property_Title" in header
+        expected.append((file["file_id"], file["file_name"], *sizes, absent, has_title))
     assert sorted_values(feed_files_shape(spark, data_dir)) == sorted(expected)
 
 
@@ -119,9 +120,11 @@ def test_deliveries_load_like_one_feed_of_their_records(spark, data_dir, warehou
         if "Property_Title" not in header:
             refused.append((file["file_id"],))
             continue
-        zeros = {n.lower(): "0" for n in ("Underwriting_Rehab", "Rehab_Calculation") if n not in header}
+        absent = {"Underwriting_Rehab", "Rehab_Calculation"} - set(header)
+        zeros = {name.lower(): "0" for name in absent}
         extra = zeros | {"notes": str(file["file_id"])}
-        feed += [used_cells(header, record) | extra for record in records if len(record) <= len(header)]
+        sound = [record for record in records if len(record) <= len(header)]
+        feed += [used_cells(header, record) | extra for record in sound]
         offered += len(records)
     as_one_feed = write_dataset(tmp_path, feed=feed)
 

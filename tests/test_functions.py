@@ -42,7 +42,8 @@ def test_counts_are_tested_before_they_are_cut(evaluate):
 def test_money_rounds_the_digits_as_written(evaluate):
     cases = {"1.005": "1.01", "0.004": "0.00", "99999999.994": "99999999.99", "12e1": "120.00"}
     unfit = ["99999999.995", "0", "-2", "1e-999999999", "1e999999999"]
-    rounded = evaluate(lambda cell: numbers.money(cell, "decimal(10,2)"), [*cases, *unfit], "string")
+    cells = [*cases, *unfit]
+    rounded = evaluate(lambda cell: numbers.money(cell, "decimal(10,2)"), cells, "string")
     assert rounded == [*map(Decimal, cases.values()), *[None] * len(unfit)]
 
 
@@ -70,7 +71,8 @@ def test_thousands_round_halves_away_from_zero(evaluate):
 
 def test_dollars_print_a_doubles_exact_value(evaluate):
     dice = random.Random(0)
-    amounts = [cents / 1000 for cents in range(-2000, 2000, 5)] + [-0.0, 5e-324, -sys.float_info.max]
+    amounts = [mills / 1000 for mills in range(-2000, 2000, 5)]
+    amounts += [-0.0, 5e-324, -sys.float_info.max]
     amounts += [dice.uniform(-1, 1) * 10 ** dice.randint(-3, 45) for _ in range(3000)]
     expected = [f"${amount:,.2f}" for amount in amounts]
     assert evaluate(display.dollars, [*amounts, None], "double") == [*expected, "$nan"]

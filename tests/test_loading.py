@@ -85,7 +85,8 @@ def test_a_restart_reuses_only_tables_of_the_same_load(spark, warehouse, rows, r
     assert warehouse.current().number == 0
 
     finished = load_feed(frame(spark, "feed", rows), warehouse, run_time).release
-    assert (finished.layouts[PROPERTIES.name].folders == stopped.layouts["properties"].folders) is resumed
+    kept, written = (release.layouts[PROPERTIES.name].folders for release in (finished, stopped))
+    assert (kept == written) is resumed
     uninterrupted = load_feed(frame(spark, "feed", rows), warehouse, run_time).release
     assert contents(finished) == contents(uninterrupted)
 
@@ -103,8 +104,8 @@ def test_an_export_loads_back_into_the_same_current_rows(example_csv, warehouse,
     original = load_csv([example_csv], warehouse, RUN_TIME).release.tables
     export_feed(original, str(tmp_path / "export"))
     reloaded = load_csv([str(tmp_path / "export")], warehouse, RUN_TIME).release.tables
-    # Half a bath is stored as 0, which does not pass the range test a second time.
-    expected = wide_rows(original).replace({0: None}, subset="bath")
+    # A load cleans again: half a bath was stored as 0, and ' NA ' as 'NA'; now both are nothing.
+    expected = wide_rows(original).replace({0: None}, subset="bath").replace({"NA": None})
     assert sorted_values(wide_rows(reloaded)) == sorted_values(expected)
 
 
@@ -118,7 +119,8 @@ def test_a_reset_replaces_foreign_tables_and_its_view_shows_later_loads(spark, w
         assert values(database.columns()) == first and len(first) == 47
         assert database.table("property_summary").isEmpty()
 
-        database.register(load_feed(frame(spark, "feed", ROWS), warehouse, RUN_TIME).release.location)
+        loaded = load_feed(frame(spark, "feed", ROWS), warehouse, RUN_TIME).release
+        database.register(loaded.location)
         assert database.table("property_summary").count() == 2
     assert spark.read.parquet(str(tmp_path / "other")).count() == 3
 
@@ -133,7 +135,7 @@ def test_a_reset_never_drops_a_table_that_owns_its_files(spark, warehouse):
 
 def test_the_built_in_field_configuration_stores_every_column(spark, data_dir, warehouse):
     report = jobs.field_config_load(spark, data_dir, warehouse.root).collect()
-    assert sorted(line.feed_column for line in report) == sorted(HEADERS)
+    assert {line.feed_column for line in report} == set(HEADERS)
     release = warehouse.current()
     written = {name: release.table(name).toArrow() for name in release.layouts}
     for line in report:
@@ -151,8 +153,10 @@ def test_a_field_configuration_directs_the_load(spark, warehouse):
         "site,title,Pool,pool,text,,,\n"
         'fees,row,HOA,fee,money,"decimal(3,1)",,5\n'
     )
-    rows = [("A", " ab ", "7.25"), ("A", "cd", "5"), ("A", None, "9"), ("B", "long", "6"), ("C", "", "100")]
-    feed = frame(spark, "feed", [dict(zip(("property_title", "market", "hoa"), row)) for row in rows])
+    rows = [("A", " ab ", "7.25"), ("A", "cd", "5"), ("A", None, "9")]
+    rows += [("B", "long", "6"), ("C", "", "100")]
+    names = ("property_title", "market", "hoa")
+    feed = frame(spark, "feed", [dict(zip(names, row, strict=True)) for row in rows])
     release = field_config.load_configured(feed, targets, warehouse, RUN_TIME)
     assert values(release.table("site"), "property_id", "area", "pool") == [("A", "ab", None)]
     assert sorted_values(release.table("fees"), "id", "fee") == [(1, Decimal("7.3")), (2, 9)]
@@ -161,7 +165,7 @@ def test_a_field_configuration_directs_the_load(spark, warehouse):
 
 @pytest.mark.parametrize(
     "line",
-    ["../t,row,City,c,text", "t,title,City,c,text", "t,row,City,zip,text", "t,row,City,c,blob", "t"],
+    ["../t,row,City,c,text", "t,title,City,c,text", "t,row,City,zip,text", "t,row,City,c,x", "t"],
 )
 def test_a_faulty_configuration_line_is_named(line):
     with pytest.raises(LotlineError, match="line 3"):

@@ -30,13 +30,15 @@ def test_an_upsert_keeps_hand_kept_columns_and_settles(spark, sample_dir, wareho
 
 def test_updates_leave_the_other_columns_alone(spark, sample_dir, warehouse):
     jobs.touch_updated_at(spark, sample_dir, warehouse.root)
-    updated, stored = warehouse.current().table(PROPERTIES.name), Dataset(spark, sample_dir).properties
+    updated = warehouse.current().table(PROPERTIES.name)
+    stored = Dataset(spark, sample_dir).properties
     assert sorted_values(updated, *HAND_KEPT) == sorted_values(stored, *HAND_KEPT)
 
 
 def test_a_delete_keeps_exactly_the_other_rows(spark, awkward_dir, warehouse):
     data = Dataset(spark, awkward_dir)
-    deleted = set(values(jobs.cascade_delete(spark, awkward_dir, warehouse.root), "table_name", "id"))
+    listed = jobs.cascade_delete(spark, awkward_dir, warehouse.root)
+    deleted = set(values(listed, "table_name", "id"))
     release = warehouse.current()
     assert deleted and release.number == 1
     for name, before in data.tables.by_name().items():
@@ -91,7 +93,7 @@ def test_compaction_keeps_whole_rows_and_settles(spark, awkward_dir, tmp_path):
     valuations.write_compacted(stored, folder)
     kept = valuations.read_compacted(spark, folder).drop("copies")
     assert set(values(kept)) < set(values(stored))
-    assert sorted_values(valuations.without_copies(kept).drop("copies")) == sorted_values(kept)
+    assert sorted_values(valuations.without_copies(kept)) == sorted_values(kept)
 
 
 def test_one_type_is_read_from_its_own_folder(spark, awkward_dir, tmp_path):

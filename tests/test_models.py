@@ -21,7 +21,8 @@ from tests.support.datasets import frame, read_rows, sorted_values, values
 def test_amounts_beat_the_median_on_held_out_properties(spark, sample_dir, predict, share):
     data = Dataset(spark, sample_dir)
     scored = predict(data.properties, data.valuations)
-    known = [(held, float(actual), guess) for _, held, actual, guess in values(scored.rows) if actual]
+    rows = values(scored.rows)
+    known = [(held, float(actual), guess) for _, held, actual, guess in rows if actual]
     typical = statistics.median(actual for held, actual, _ in known if not held)
     tested = [(actual, guess) for held, actual, guess in known if held]
     model = statistics.median(abs(guess / actual - 1) for actual, guess in tested)
@@ -57,7 +58,8 @@ def test_every_property_gets_a_finite_positive_amount(spark, data_dir, job):
 def test_prices_are_predicted_from_next_to_nothing(spark, priced):
     properties = frame(spark, "properties", [{"property_id": key} for key in "ABC"])
     listing = {"valuation_type": "List Price", "valuation_date": RUN_TIME.date()}
-    listings = [listing | {"property_id": k, "estimated_value": v} for k, v in [("A", 9), ("B", 10**6)]]
+    prices = {"A": 9, "B": 10**6}
+    listings = [listing | {"property_id": key, "estimated_value": prices[key]} for key in prices]
     scored = predict_list_prices(properties, frame(spark, "valuations", listings[:priced]))
     assert [0 < guess < math.inf for *_, guess in values(scored.rows)] == [True] * 3
 

@@ -32,7 +32,7 @@ def skewed(spark):
     """Half the rows share a key, and half share a value; a null key is a group too."""
     dice = random.Random(0)
     rows = [
-        (id, dice.choice(["hot", "hot", "hot", None, "a", f"k{id % 97}"]), dice.choice([7, id % 50]))
+        (id, dice.choice(["hot"] * 3 + [None, "a", f"k{id % 97}"]), dice.choice([7, id % 50]))
         for id in dice.sample(range(-(2**62), 2**62, 2**30), 6000)
     ]
     return small_frame(spark, rows, "id bigint, key string, value int")
@@ -84,7 +84,7 @@ def test_each_series_of_ids_goes_on_where_the_last_ended(spark):
 
 
 def split_measures(rows):
-    window = SplitWindow.balanced(rows, ["key"], "value", tie_break="id")
+    window = SplitWindow(rows, ["key"], "value", tie_break="id")
     sparse = F.when(F.col("id") % 3 == 0, F.col("id"))
     return window.with_columns(
         rank=window.rank(),
@@ -150,7 +150,8 @@ def test_the_nearest_spelling_is_exact_in_small_and_crowded_blocks(spark, max_di
         best = min((edit_distance(text, other), n) for n, where, other in stored if where == block)
         expected += [(id, *best)] if best[0] <= max_distance else []
 
-    sides = (small_frame(spark, rows, "id bigint, block string, text string") for rows in (texts, stored))
+    schema = "id bigint, block string, text string"
+    sides = (small_frame(spark, rows, schema) for rows in (texts, stored))
     assert sorted_values(nearest_spelling(*sides, max_distance)) == sorted(expected)
 
 
@@ -160,7 +161,7 @@ def test_clipping_goes_on_until_nothing_is_dropped(spark):
         "at the limit": [0.1] * 9 + [0.7],
         None: [0.1] * 7,
     }
-    rows = small_frame(spark, [(k, v) for k, vs in groups.items() for v in vs], "k string, v double")
+    rows = small_frame(spark, [(k, v) for k in groups for v in groups[k]], "k string, v double")
     clipped = sigma_clip(rows, ["k"], "v", deviations=3)
     assert sorted_values(clipped, "k", "initial_count", "kept_count", "passes", "max") == [
         (None, 7, 7, 0, 0.1), ("at the limit", 10, 10, 0, 0.7), ("cascade", 36, 30, 6, 2.0),

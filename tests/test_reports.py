@@ -32,13 +32,14 @@ def test_the_sql_view_and_the_grid_join_give_the_same_summary(spark, awkward_dir
 
 def test_reports_do_not_spell_out_a_huge_summary(spark):
     amounts = list(map(Decimal, range(1, 30_001)))
+    million = {"estimated_value": 10**6}
     summary = Summary.of(
         tables(
             spark,
             properties=[{"property_id": "A", "address": "", "state": "TX"}],
             hoa_details=[{"property_id": "A", "dues": amount} for amount in amounts],
             rehab_estimates=[{"property_id": "A", "estimate_amount": amount} for amount in amounts],
-            valuations=[{"property_id": "A", "valuation_type": "List Price", "estimated_value": 10**6}],
+            valuations=[{"property_id": "A", "valuation_type": "List Price", **million}],
         )
     )
     assert values(breakdowns.state_market(summary)) == [("TX", 900_000_000, "1,000,000", None)]
@@ -54,7 +55,8 @@ def test_the_suite_writes_every_report_in_its_order(spark, awkward_dir, sample_d
     release = warehouse.current()
     for (name,) in names[1:]:
         sql = spec_sql(dataset_jobs()[name])
-        assert_same_rows(release.table(name).toArrow(), query(sample_dir, sql), states_an_order(sql))
+        written = release.table(name).toArrow()
+        assert_same_rows(written, query(sample_dir, sql), states_an_order(sql))
 
 
 def test_the_overview_lists_base_tables_with_true_figures(spark, data_dir):

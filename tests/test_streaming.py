@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotline.errors import LotlineError
+from lotline.model.tables import VALUATION_IDENTITY
 from lotline.plans.loading.refresh import load_feed
 from lotline.plans.quality.keys import key_audit
 from lotline.sources.dataset import RUN_TIME, Dataset
@@ -66,7 +67,7 @@ def test_crashes_around_publishing_lose_and_double_nothing(
         got, expected = (w.current().table(output).drop("id") for w in (warehouse, undisturbed))
         # Which of several copies is accepted depends on their order, so only their values count.
         if output == valuations.ACCEPTED:
-            got, expected = (rows.drop("confidence_score", "created_at") for rows in (got, expected))
+            got, expected = (side.select(*VALUATION_IDENTITY) for side in (got, expected))
         assert sorted_values(got) == sorted_values(expected)
 
 

@@ -67,6 +67,23 @@ def test_dropping_rows_rewrites_only_folders_that_hold_some(spark, warehouse):
     assert sorted_values(draft.table("t")) == [(None,), (1,), (2,), (3,)]
 
 
+def test_one_pass_fills_two_tables_and_either_may_be_empty(spark, warehouse):
+    draft = warehouse.draft()
+    rows = small_frame(spark, [(1, None), (2, "odd")], "n int, flaw string")
+    draft.replace_apart("good", rows, "flaw", "bad")
+    assert [sorted_values(draft.table(name)) for name in ("good", "bad")] == [[(1,)], [(2, "odd")]]
+    draft.replace_apart("good", rows.where("n = 1"), "flaw", "bad")
+    assert draft.table("bad").isEmpty() and draft.table("bad").columns == rows.columns
+
+
+def test_only_folders_of_older_releases_are_obsolete(spark, warehouse):
+    first = warehouse.replace({"a": spark.range(1), "b": spark.range(1)})
+    warehouse.replace({"a": spark.range(2)})
+    assert warehouse.obsolete_folders(keep=5) == []
+    (replaced,) = first.layouts["a"].folders
+    assert warehouse.obsolete_folders(keep=1) == [f"{warehouse.root}/{replaced}"]
+
+
 def test_working_tables_lie_in_the_checkpoint_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     for name in materialize(spark.range(3)).inputFiles():
