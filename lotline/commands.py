@@ -25,7 +25,7 @@ from lotline.sources.database import Database
 from lotline.sources.dataset import Dataset
 from lotline.sources.deliveries import read_folder
 from lotline.sources.warehouse import Release, Warehouse
-from lotline.streaming import properties, valuations
+from lotline.streaming import alerts, properties, valuations
 from lotline.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ STREAMS: dict[str, Callable[[Callable[[], DataFrame]], StreamJob]] = {
     "valuation-intake": lambda stored: valuations.intake(stored()),
     "latest-valuations": lambda stored: valuations.latest_values(),
     "monthly-valuations": lambda stored: valuations.monthly_totals(stored()),
-    "price-cuts": lambda stored: valuations.price_cuts(),
+    "price-cuts": lambda stored: alerts.price_cuts(),
 }
 
 

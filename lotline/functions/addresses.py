@@ -48,9 +48,10 @@ _STREET = "|".join(
 
 PARTS = ("house_number", "street", "unit", "city", "state", "zip")
 
-# One group per part, in the order of PARTS.
+# One group per part, in the order of PARTS. A lead-in such as 'LOT AT ' belongs to none.
 ADDRESS = (
-    r"\A(\d[^ ,]*+ (?:\d/\d )?+)?+"
+    r"\A(?:[A-Z ]* AT (?=\d))?+"
+    r"(\d[^ ,]*+ (?:\d/\d )?+)?+"
     rf"((?>{_STREET}))(?:, )?+"
     r"(?:UNIT ([^ ,]++) (?:, )?+)?+"
     r"(.*?)(?:, )?(?:(?<![^ ])([A-Z]{2}) )?(?:, )?(?:(?<![^ ])(\d{5})(?:-\d{4})? )?\z"

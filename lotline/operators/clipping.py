@@ -41,6 +41,7 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: flo
 
     start = values.groupBy("group").agg(*figures)
     groups = pin(start.withColumns({"initial_count": F.col("kept_count"), "passes": F.lit(0)}))
+    hold = pin if groups.isLocal() else materialize
     while not groups.where(has_outlier).isEmpty():
         narrowed = (
             join_pinned(values, groups, ["group"])
@@ -48,5 +49,5 @@ def sigma_clip(rows: DataFrame, keys: Sequence[str], value: str, deviations: flo
             .groupBy("group", "initial_count", (F.col("passes") + 1).alias("passes"))
             .agg(*figures)
         )
-        groups = pin(groups.where(~has_outlier).unionByName(narrowed))
+        groups = hold(groups.where(~has_outlier).unionByName(narrowed))
     return groups.select("group.*", "initial_count", "passes", "kept_count", "mean", "min", "max")

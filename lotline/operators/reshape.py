@@ -14,6 +14,15 @@ from lotline.sources.scratch import materialize
 MAX_PINNED_ROWS = 1_000
 
 
+def lowest_rows(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """The first `limit` rows by a column that is never null, in that order.
+
+    That column alone is read to find the cut-off, by which the scan of the others skips files.
+    """
+    cut_off = rows.select(column).orderBy(column).limit(limit).agg(F.max(column)).scalar()
+    return rows.where(F.col(column) <= cut_off).orderBy(column).limit(limit)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Each key's whole row with the lowest `position`, nulls included.
 

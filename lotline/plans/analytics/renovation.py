@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from lotline.functions.numbers import above, money_total, ratio
 from lotline.model.tables import KEY, TRADES
-from lotline.operators.reshape import pin
 from lotline.operators.windows import SplitWindow
 from lotline.plans.current import current_estimates
+from lotline.sources.scratch import materialize
 
 
 def budget(properties: DataFrame, rehab_estimates: DataFrame) -> DataFrame:
     """Per state and property type, the current estimates, their share and the jobs per trade."""
     flags = [f"{trade}_needed" for trade in TRADES]
     calculation = F.zeroifnull(above(F.col("calculation_amount")))
-    groups = pin(
+    groups = materialize(
         properties.join(current_estimates(rehab_estimates, "calculation_amount", *flags), KEY)
         .groupBy("state", "property_type")
         .agg(

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.model.feed import USED_COLUMNS
 from lotline.plans.feed import audit, cleaning
 from lotline.plans.feed.matching import match_titles
-from lotline.session import cached
 from lotline.sources import deliveries
 from lotline.sources.dataset import Dataset
 from lotline.sources.warehouse import Warehouse
@@ -64,9 +62,8 @@ def feed_files_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_files_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The well-formed records of all delivered files as text; malformed ones are quarantined."""
-    place = ["file_id", "record_no"]
-    with cached(deliveries.read_records(Dataset(spark, data_dir).deliveries)) as records:
-        sound = records.where("NOT malformed").select(*place, *(c.name for c in USED_COLUMNS))
-        malformed = records.where("malformed").select(*place, "file_name", "raw_record")
-        release = Warehouse.at(spark, target).replace({"records": sound, "quarantine": malformed})
-    return release.table("records")
+    files = Dataset(spark, data_dir).deliveries.drop("delivered_at")
+    records = deliveries.read_records(files).drop("has_title", "malformed")
+    draft = Warehouse.at(spark, target).draft()
+    draft.replace_apart("records", records, "raw_record", "quarantine")
+    return draft.publish().table("records").drop("file_name")

@@ -23,21 +23,19 @@ from lotline.plans.feed.cleaning import loadable, reject_reason
 REASON = "reason"
 
 
-def loadable_records(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The records of the loadable rows, with the feed columns in `keep` as they are.
-
-    A record's money column is null exactly if the cell has no number above 0.
-    """
-    return loadable(feed).select(*_record_columns(), *keep)
+def loadable_records(feed: DataFrame) -> DataFrame:
+    """The records of the loadable rows. A money column is null unless its number is above 0."""
+    return loadable(feed).select(*_record_columns())
 
 
-def screen(feed: DataFrame) -> DataFrame:
+def screen(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every row as a record; a rejected one also has its `reason` and all its cells in `raw`.
 
-    A load keeps this frame, so that it reads and cleans the feed once for all its outputs.
+    A load holds on to this frame, so that it reads and cleans the feed once for all its
+    outputs. The feed columns in `keep` are passed on as they are.
     """
     raw = F.struct(*feed.columns).alias("raw")
-    screened = feed.select(*_record_columns(), reject_reason(feed).alias(REASON), raw)
+    screened = feed.select(*_record_columns(), *keep, reject_reason(feed).alias(REASON), raw)
     return screened.withColumn("raw", F.when(F.isnotnull(REASON), F.col("raw")))
 
 

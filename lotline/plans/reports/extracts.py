@@ -7,7 +7,7 @@ from lotline.functions.display import bed_bath, decade, location, shorten, thous
 from lotline.functions.numbers import money_total, rounded_quotient
 from lotline.model.feed import LIST_PRICE
 from lotline.model.tables import ATTRIBUTES, KEY, TABLES
-from lotline.operators.reshape import stack_labelled
+from lotline.operators.reshape import lowest_rows, stack_labelled
 from lotline.operators.skew import lookup_join
 from lotline.plans.current import is_type
 from lotline.plans.maintenance.valuations import price_table
@@ -136,7 +136,7 @@ def readable_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_dues(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The first dues loaded."""
-    first = Dataset(spark, data_dir).hoa_details.orderBy("id").limit(limit)
+    first = lowest_rows(Dataset(spark, data_dir).hoa_details, "id", limit)
     return first.select(KEY, "dues", "frequency")
 
 

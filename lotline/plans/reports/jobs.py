@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.model.feed import EXPECTED_RENT, LIST_PRICE, ZESTIMATE, Price
 from lotline.plans.loading.refresh import load_feed
 from lotline.plans.reports import breakdowns, listings, search
 from lotline.plans.reports.suite import verify_tables
@@ -10,6 +11,8 @@ from lotline.sources.catalog import SUMMARY_VIEW
 from lotline.sources.dataset import RUN_TIME, Dataset
 from lotline.sources.warehouse import Warehouse
 
+PRICE_AND_RENT = (LIST_PRICE, EXPECTED_RENT)
+
 
 def property_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view `property_summary`: each property with its prices, dues and estimates."""
@@ -23,7 +26,7 @@ def summary_sql_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties that the summary repeats, and how often."""
-    return fanout_audit(_summary(spark, data_dir))
+    return fanout_audit(Summary.of(Dataset(spark, data_dir).tables))
 
 
 def load_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,22 +46,22 @@ def sample_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight dearest summary rows that have an address."""
-    return listings.summary_listing(_summary(spark, data_dir))
+    return listings.summary_listing(_summary(spark, data_dir, *PRICE_AND_RENT, ZESTIMATE))
 
 
 def top_value_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five summary rows with the highest list price."""
-    return listings.top_values(_summary(spark, data_dir))
+    return listings.top_values(_summary(spark, data_dir, *PRICE_AND_RENT, ZESTIMATE))
 
 
 def best_rental_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five summary rows with the best gross rental yield."""
-    return listings.best_rental_yields(_summary(spark, data_dir))
+    return listings.best_rental_yields(_summary(spark, data_dir, *PRICE_AND_RENT))
 
 
 def high_rehab_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five summary rows whose renovation costs most against the list price."""
-    return listings.high_rehab_ratio(_summary(spark, data_dir))
+    return listings.high_rehab_ratio(_summary(spark, data_dir, LIST_PRICE))
 
 
 def top_rehab_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def top_rehab_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest states, with their mean list price and rent."""
-    return breakdowns.state_market(_summary(spark, data_dir))
+    return breakdowns.state_market(_summary(spark, data_dir, *PRICE_AND_RENT))
 
 
 def property_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +111,9 @@ def feed_to_state_market(
 ) -> DataFrame:
     """Load the feed, and rank the states of the tables that it wrote."""
     result = load_feed(Dataset(spark, data_dir).feed, Warehouse.at(spark, target), RUN_TIME)
-    return breakdowns.state_market(Summary.of(result.release.tables))
+    return breakdowns.state_market(Summary.of(result.release.tables, PRICE_AND_RENT))
 
 
-def _summary(spark: SparkSession, data_dir: str) -> Summary:
-    return Summary.of(Dataset(spark, data_dir).tables)
+def _summary(spark: SparkSession, data_dir: str, *prices: Price) -> Summary:
+    """The summary with only the prices that a report needs, so that the scan skips the rest."""
+    return Summary.of(Dataset(spark, data_dir).tables, prices)

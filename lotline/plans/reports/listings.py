@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotline.functions.display import bed_bath, location, shorten, thousands
 from lotline.functions.numbers import rounded_quotient
 from lotline.model.tables import KEY
-from lotline.operators.reshape import pin, top_per_key
+from lotline.operators.reshape import lowest_rows, pin, top_per_key
 from lotline.operators.skew import join_pinned
 from lotline.plans.current import MONTHS_PER_YEAR
 from lotline.plans.reports.summary import DETAILS, Summary, first_versions
@@ -17,18 +17,18 @@ MIN_PRICE, MIN_RENT = 50_000, 500
 
 def first_addresses(properties: DataFrame, limit: int = 3) -> DataFrame:
     """The first properties loaded, with their whole address."""
-    return properties.orderBy("id").limit(limit).select(KEY, "address", "city", "state")
+    return lowest_rows(properties, "id", limit).select(KEY, "address", "city", "state")
 
 
 def first_properties(properties: DataFrame, limit: int = 5) -> DataFrame:
     """The first properties loaded, with their main attributes."""
     details = [name for name in DETAILS if name not in ("address", "zip_code")]
-    return properties.orderBy("id").limit(limit).select(KEY, _address(40), *details)
+    return lowest_rows(properties, "id", limit).select(KEY, _address(40), *details)
 
 
 def first_valuations(valuations: DataFrame, limit: int = 10) -> DataFrame:
     """The first valuations loaded."""
-    first = valuations.orderBy("id").limit(limit)
+    first = lowest_rows(valuations, "id", limit)
     amount = _shown("estimated_value")
     return first.select(KEY, "valuation_type", amount, "source", "valuation_date")
 

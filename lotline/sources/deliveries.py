@@ -15,6 +15,7 @@ from lotline.operators.ranges import Ranges
 from lotline.operators.reshape import small_frame
 from lotline.sources.dialect import split_fields, split_records, unquote
 from lotline.sources.files import input_files
+from lotline.sources.scratch import materialize
 
 # A Spark string holds less than 2 GiB, and so fewer records than these bits can count.
 RECORD_BITS = 31
@@ -98,9 +99,10 @@ def read_records(deliveries: DataFrame, fill_absent: bool = False) -> DataFrame:
 
 def as_feed(deliveries: DataFrame) -> DataFrame:
     """The records of all files with a title column, as one feed in the order of `file_id`."""
-    files = deliveries.select("file_id", "file_name", "csv_text")
-    (order,) = Ranges.measure(files, "file_id")
-    records = read_records(number_rows(files, order).rows, fill_absent=True).where("has_title")
+    (order,) = Ranges.measure(deliveries, "file_id")
+    file_numbers = materialize(number_rows(deliveries.select("file_id"), order).rows)
+    files = deliveries.select("file_id", "file_name", "csv_text").join(file_numbers, "file_id")
+    records = read_records(files, fill_absent=True).where("has_title")
     position = F.shiftleft("id", RECORD_BITS) + F.col("record_no")
     return records.withColumn(POSITION, position).drop("id", "has_title")
 

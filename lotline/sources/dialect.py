@@ -30,7 +30,8 @@ FIELD_AFTER_COMMA = rf",((?:{QUOTED})?+[^,]*+)"
 
 def split_records(text: Column) -> Column:
     """The header and records of a whole file, without their line endings."""
-    return F.regexp_extract_all(F.ltrim(text, F.lit(BYTE_ORDER_MARK)), F.lit(RECORD), 0)
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return F.regexp_extract_all(unmarked, F.lit(RECORD), 0)
 
 
 def split_fields(record: Column) -> Column:

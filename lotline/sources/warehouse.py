@@ -202,17 +202,14 @@ class Draft(Release):
             folders = {folder: 1} if files.exists(spark, f"{root}/{folder}") else {}
             self.layouts[table] = Layout(_schema_of(shown), folders=folders)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows without rewriting the table; if it has a key, upsert one row per key."""
-        layout = self._layout(name)
-        folders = {**layout.folders, self._write(name, rows): 1}
-        while len(folders) >= MERGE_WIDTH:
-            newest = list(folders)[-MERGE_WIDTH:]
-            if folders[newest[0]] > folders[newest[-1]]:
-                break
-            merged = self._write(name, self._read(layout, newest))
-            folders[merged] = sum(folders.pop(folder) for folder in newest)
-        self.layouts[name] = layout.stored_in(folders)
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows without rewriting the table; if it has a key, upsert one row per key.
+
+        Returns the rows as read back, including any columns that the table does not show.
+        """
+        layout, folder = self._layout(name), self._write(name, rows)
+        self.layouts[name] = self._merged(name, layout.stored_in({**layout.folders, folder: 1}))
+        return self._read(Layout(_schema_of(rows)), [folder])
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         in_parallel(self.warehouse.spark, lambda name: self.append(name, tables[name]), tables)
@@ -241,6 +238,17 @@ class Draft(Release):
             raise PublishConflictError(f"another job has published {path}") from error
         return Release(self.warehouse, self.number, dict(self.layouts), dict(self.counters))
 
+    def _merged(self, name: str, layout: Layout) -> Layout:
+        """Merge the newest folders for as long as enough of them hold equally many writes."""
+        folders = dict(layout.folders)
+        while len(folders) >= MERGE_WIDTH:
+            newest = list(folders)[-MERGE_WIDTH:]
+            if folders[newest[0]] > folders[newest[-1]]:
+                break
+            merged = self._write(name, self._read(layout, newest))
+            folders[merged] = sum(folders.pop(folder) for folder in newest)
+        return layout.stored_in(folders)
+
 
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{column}` {column_type}" for column, column_type in rows.dtypes)

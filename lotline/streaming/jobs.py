@@ -13,7 +13,7 @@ from lotline.plans.quality.totals import child_rows_per_property
 from lotline.plans.reports.summary import largest_prices
 from lotline.sources.dataset import RUN_TIME, Dataset
 from lotline.sources.warehouse import Warehouse
-from lotline.streaming import properties, valuations
+from lotline.streaming import alerts, properties, valuations
 from lotline.streaming.replay import replay
 
 
@@ -71,5 +71,5 @@ def stream_monthly_valuations(
 def stream_price_cuts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The falls of 5% or more in a list price that still stand once all rows have arrived."""
     rows = Dataset(spark, data_dir).valuations
-    release = replay(rows, valuations.price_cuts(), Warehouse.at(spark, target))
-    return release.table(valuations.PRICE_CUTS).drop("is_cut", "revision")
+    release = replay(rows, alerts.price_cuts(), Warehouse.at(spark, target))
+    return release.table(alerts.PRICE_CUTS).select(*alerts.ALERT)

@@ -1,13 +1,11 @@
-"""Streams of valuations: a guarded intake, current values, monthly totals and price alerts."""
+"""Streams of valuations: a guarded intake, current values and monthly totals."""
 
-from decimal import Decimal
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.literals import is_one_of
 from lotline.functions.numbers import money_total
-from lotline.model.feed import LIST_PRICE, PRICES
+from lotline.model.feed import PRICES
 from lotline.model.tables import KEY, VALUATION_IDENTITY, VALUATIONS
 from lotline.operators.constraints import with_key_problem
 from lotline.operators.reshape import union_all
@@ -21,8 +19,6 @@ ACCEPTED = "accepted_valuations"
 REJECTED = "rejected_valuations"
 LATEST = "latest_valuations"
 MONTHLY = "monthly_valuations"
-DAILY_PRICES = "daily_list_prices"
-PRICE_CUTS = "price_cuts"
 
 MONEY = VALUATIONS["estimated_value"].type
 
@@ -119,62 +115,3 @@ def monthly_totals(properties: DataFrame) -> StreamJob:
         draft.replace(MONTHLY, combine(union_all([placed, draft.table(MONTHLY)]), "state"))
 
     return StreamJob("monthly_valuations", VALUATIONS.schema, {MONTHLY: layout}, add)
-
-
-def price_cuts(max_share: Decimal = Decimal("0.95")) -> StreamJob:
-    """Keep an alert for each day on which a list price fell to `max_share` of the one before.
-
-    A late or corrected price can affect only its own day and the property's next one. Those
-    days are compared again, and one that is no longer a cut withdraws its alert.
-    """
-    day = [KEY, "valuation_date"]
-    outputs = {
-        DAILY_PRICES: Layout(
-            f"{KEY} string, valuation_date date, id bigint, new_price {MONEY}", day, ["id"]
-        ),
-        PRICE_CUTS: Layout(
-            f"{KEY} string, valuation_date date, previous_date date, previous_price {MONEY},"
-            f" new_price {MONEY}, is_cut boolean, revision bigint",
-            key=day,
-            precedence=["revision"],
-            live="is_cut",
-        ),
-    }
-
-    def revise(batch: DataFrame, draft: Draft) -> None:
-        arrived = usable_valuations(batch, LIST_PRICE).select(
-            *day, "id", F.col("estimated_value").alias("new_price"), F.lit(True).alias("arrived")
-        )
-        known = draft.table(DAILY_PRICES, only=arrived.select(KEY).distinct())
-        days = (
-            union_all([arrived, known.withColumn("arrived", F.lit(False))])
-            .groupBy(*day)
-            .agg(
-                F.max_by("new_price", "id").alias("new_price"),
-                F.max_by("arrived", "id").alias("changed"),
-                F.bool_and("arrived").alias("unseen"),
-                F.max("id").alias("id"),
-            )
-        )
-        in_order = Window.partitionBy(KEY).orderBy("valuation_date")
-        steps = days.withColumns(
-            {
-                "previous_date": F.lag("valuation_date").over(in_order),
-                "previous_price": F.lag("new_price").over(in_order),
-                "affected": F.col("changed") | F.lag("changed").over(in_order),
-            }
-        )
-        with cached(steps.where("affected")) as affected:
-            is_cut = F.col("new_price") <= F.col("previous_price") * max_share
-            alerts = affected.where(is_cut | ~F.col("unseen")).select(
-                *day,
-                "previous_date",
-                "previous_price",
-                "new_price",
-                is_cut.alias("is_cut"),
-                F.lit(draft.number).cast("bigint").alias("revision"),
-            )
-            prices = affected.where("changed").select(*day, "id", "new_price")
-            draft.append_all({DAILY_PRICES: prices, PRICE_CUTS: alerts})
-
-    return StreamJob("price_cuts", VALUATIONS.schema, outputs, revise)

@@ -131,6 +131,7 @@ ADDRESSES = {
     "5 Court St Aton TX 00501": "5|CT ST||ATON|TX|00501",
     '\U0001f3e1 9 Oak Ct 06510 "rear lot" \\': "9|OAK CT||||06510",
     "12345 1/2 Broadway Suite 7, Aton, NY": "12345 1/2|BROADWAY|7|ATON|NY|",
+    "Lot at 8 Fir Avenue": "8|FIR AVE||||",
     "TBD": "|||||",
     "": "|||||",
 }

@@ -13,7 +13,7 @@ from lotline.plans.loading.refresh import load_feed
 from lotline.plans.quality.keys import key_audit
 from lotline.sources.dataset import RUN_TIME, Dataset
 from lotline.sources.warehouse import Draft, Warehouse
-from lotline.streaming import properties, valuations
+from lotline.streaming import alerts, properties, valuations
 from lotline.streaming.replay import replay
 from tests.support.datasets import arrow_table, frame, sorted_values, values
 
@@ -103,8 +103,8 @@ def test_late_prices_add_change_and_withdraw_alerts(deliver):
             | {"valuation_date": date(2024, 1, day), "estimated_value": price}
             for id, day, price in prices
         ]
-        alerts = deliver(valuations.price_cuts(), "valuations", rows).table(valuations.PRICE_CUTS)
-        return sorted_values(alerts, "previous_price", "new_price")
+        cuts = deliver(alerts.price_cuts(), "valuations", rows).table(alerts.PRICE_CUTS)
+        return sorted_values(cuts, "previous_price", "new_price")
 
     assert alerts_after((10, 1, 100), (20, 9, 95)) == [(100, 95)]
     assert alerts_after((30, 5, 97)) == []
