@@ -91,7 +91,7 @@ def build_parser() -> Parser:
     stream = add(commands.stream, _warehouse)
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder where Parquet files arrive")
-    stream.add_argument("--properties", help="the warehouse with the properties, if another")
+    stream.add_argument("--properties", help="another warehouse to read properties from at start")
     stream.add_argument("--interval", help="such as '5 minutes'; default: catch up and stop")
     stream.add_argument("--files-per-batch", type=_positive, default=1_000)
 

@@ -88,9 +88,10 @@ def extract(spark: SparkSession, given: Namespace) -> None:
 def upsert(spark: SparkSession, given: Namespace) -> None:
     """Merge a CSV feed into the properties, keeping their ids and creation times."""
     warehouse = Warehouse(spark, given.warehouse)
-    stored = warehouse.current().table(PROPERTIES.name)
+    draft = warehouse.draft()
+    stored = draft.table(PROPERTIES.name)
     merged = merge.upsert_properties(_feed(spark, given), stored, given.run_time)
-    _print(merge.publish_properties(merged, warehouse).groupBy("outcome").count())
+    _print(merge.publish_properties(merged, draft).groupBy("outcome").count())
     _update_catalog(warehouse, given)
 
 
@@ -102,8 +103,9 @@ def append_prices(spark: SparkSession, given: Namespace) -> None:
 def delete(spark: SparkSession, given: Namespace) -> None:
     """Publish the tables without some properties and their dues, estimates and valuations."""
     warehouse = Warehouse(spark, given.warehouse)
-    tables = warehouse.current().tables
-    deleted = cascade_delete(tables, tables.properties.where(given.where), warehouse)
+    draft = warehouse.draft()
+    tables = draft.tables
+    deleted = cascade_delete(tables, tables.properties.where(given.where), draft)
     _print(deleted.groupBy("table_name").count())
     _update_catalog(warehouse, given)
 

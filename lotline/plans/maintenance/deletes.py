@@ -8,10 +8,10 @@ from lotline.operators.reshape import stack_labelled
 from lotline.operators.skew import lookup_join
 from lotline.session import in_parallel
 from lotline.sources.scratch import materialize
-from lotline.sources.warehouse import Warehouse
+from lotline.sources.warehouse import Draft
 
 
-def cascade_delete(tables: Tables, doomed: DataFrame, warehouse: Warehouse) -> DataFrame:
+def cascade_delete(tables: Tables, doomed: DataFrame, draft: Draft) -> DataFrame:
     """Publish the four tables without the properties that `doomed` names, and list what went.
 
     A key that no property has deletes nothing, so orphans are left for the key check to find.
@@ -19,7 +19,7 @@ def cascade_delete(tables: Tables, doomed: DataFrame, warehouse: Warehouse) -> D
     """
     keys = tables.properties.join(doomed.select(KEY).distinct(), KEY, "left_semi")
     marks = materialize(keys.select(KEY, F.lit(True).alias("deleted")))
-    draft, current = warehouse.draft(), tables.by_name()
+    current = tables.by_name()
 
     def delete_from(name: str) -> DataFrame:
         rows, archive = current[name], f"{name}_deleted"
@@ -27,6 +27,6 @@ def cascade_delete(tables: Tables, doomed: DataFrame, warehouse: Warehouse) -> D
         draft.replace_apart(name, marked, "deleted", archive)
         return draft.table(archive).select("id", KEY)
 
-    deleted = in_parallel(warehouse.spark, delete_from, current)
+    deleted = in_parallel(draft.warehouse.spark, delete_from, current)
     draft.publish()
     return stack_labelled(dict(zip(current, deleted, strict=True)), "table_name")

@@ -34,7 +34,7 @@ def feed_upsert_properties(
     """Merge the feed into the stored properties; returns them all, each with its outcome."""
     data = Dataset(spark, data_dir)
     merged = merge.upsert_properties(data.feed, data.properties, RUN_TIME)
-    written = merge.publish_properties(merged, Warehouse.at(spark, target))
+    written = merge.publish_properties(merged, Warehouse.at(spark, target).draft())
     return written.select(KEY, "id", *ATTRIBUTES, *STAMPS, "outcome")
 
 
@@ -42,7 +42,7 @@ def touch_updated_at(spark: SparkSession, data_dir: str, target: str | None = No
     """Apply the pending updates; only properties that really change get a new update time."""
     data = Dataset(spark, data_dir)
     updated = merge.apply_updates(data.properties, data.changes, RUN_TIME)
-    written = merge.publish_properties(updated, Warehouse.at(spark, target))
+    written = merge.publish_properties(updated, Warehouse.at(spark, target).draft())
     return written.select("id", KEY, *ATTRIBUTES, *STAMPS, "modified")
 
 
@@ -50,7 +50,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, target: str | None = None
     """Carry out the pending deletes in all four tables; returns the deleted rows' keys."""
     data = Dataset(spark, data_dir)
     doomed = data.changes.where("change_type = 'delete'")
-    return deletes.cascade_delete(data.tables, doomed, Warehouse.at(spark, target))
+    return deletes.cascade_delete(data.tables, doomed, Warehouse.at(spark, target).draft())
 
 
 def property_version_history(

@@ -14,7 +14,7 @@ from lotline.operators.reshape import last_per_key
 from lotline.plans.feed.records import first_records, loadable_records
 from lotline.plans.loading.normalize import as_stored
 from lotline.sources.scratch import materialize
-from lotline.sources.warehouse import Layout, Warehouse
+from lotline.sources.warehouse import Draft, Layout
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -63,13 +63,12 @@ def apply_updates(properties: DataFrame, changes: DataFrame, run_time: datetime)
     return _take_offers(properties.join(winners, KEY, "left"), run_time)
 
 
-def publish_properties(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def publish_properties(rows: DataFrame, draft: Draft) -> DataFrame:
     """Publish merged rows as the property table, and read them back.
 
     What a merge noted about each row stays in the files and in the returned rows, but is no
     column of the published table.
     """
-    draft = warehouse.draft()
     draft.replace(PROPERTIES.name, rows)
     written = draft.table(PROPERTIES.name)
     draft.declare(PROPERTIES.name, Layout(PROPERTIES.schema))

@@ -37,7 +37,8 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_child_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Move child rows without a parent to a quarantine, and list them."""
-    return keys.quarantine_orphans(Dataset(spark, data_dir).tables, Warehouse.at(spark, target))
+    tables = Dataset(spark, data_dir).tables
+    return keys.quarantine_orphans(tables, Warehouse.at(spark, target).draft())
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

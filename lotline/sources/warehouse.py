@@ -5,7 +5,7 @@ two loads. So a job writes to new folders, and then publishes one small file tha
 folders of every table. Readers follow the newest such release. Nothing is overwritten or
 removed, so a failed job harms no reader and earlier releases stay readable.
 
-    <root>/<table>/<random name>/*.parquet
+    <root>/<table>/7-<random name>/*.parquet
     <root>/_releases/0000000007.json
 """
 
@@ -153,27 +153,35 @@ class Release:
             return last_per_key(rows, layout.key, [F.expr(term) for term in layout.precedence])
         return rows
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.warehouse.root}/{folder}")
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+        folder = f"{self._folder_prefix(name)}-{uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{folder}")
         return folder
 
+    def _folder_prefix(self, name: str) -> str:
+        return f"{name}/{self.number}"
 
-class Draft(Release):
-    """The next release. Its author sees its changes at once, and others after `publish`.
 
-    With `resume_as`, every replaced table leaves a receipt. A later draft of the same name on
-    the same release starts with those tables and lists them in `finished`.
-    """
+class Draft(Release):
+    """The next release. Its author sees its changes at once, and others after `publish`."""
 
     def __init__(self, base: Release, resume_as: str | None = None) -> None:
         super().__init__(base.warehouse, base.number + 1, dict(base.layouts), dict(base.counters))
+        self._resume_as = resume_as
+
+    def recover(self, name: str) -> bool:
+        """Take over a table that a stopped draft with this number and `resume_as` finished."""
+        if not self._resume_as:
+            return False
         spark, root = self.warehouse.spark, self.warehouse.root
-        self._receipts = f"{root}/_drafts/{self.number}-{resume_as}" if resume_as else None
-        self.finished = files.list_names(spark, self._receipts) if self._receipts else []
-        for name in self.finished:
-            receipt = files.read_text(spark, f"{self._receipts}/{name}")
-            self.layouts[name] = Layout(**json.loads(receipt))
+        for entry in files.list_names(spark, f"{root}/{name}"):
+            folder = f"{name}/{entry}"
+            is_ours = folder.startswith(f"{self._folder_prefix(name)}-")
+            if is_ours and files.exists(spark, f"{root}/{folder}/_SUCCESS"):
+                schema = _schema_of(spark.read.parquet(f"{root}/{folder}"))
+                self.layouts[name] = Layout(schema, folders={folder: 1})
+                return True
+        return False
 
     def declare(self, name: str, layout: Layout) -> None:
         """Give a table this schema and key. It keeps its rows, or starts empty if it is new."""
@@ -181,9 +189,6 @@ class Draft(Release):
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self.layouts[name] = Layout(_schema_of(rows), folders={self._write(name, rows): 1})
-        if self._receipts:
-            receipt = json.dumps(asdict(self.layouts[name]))
-            files.create_text(self.warehouse.spark, f"{self._receipts}/{name}", receipt)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         in_parallel(self.warehouse.spark, lambda name: self.replace(name, tables[name]), tables)
@@ -194,9 +199,8 @@ class Draft(Release):
         Rows with a null in the column `mark` go to `name`, without that column, and the others
         to `marked_name`.
         """
-        spark, root, parent = self.warehouse.spark, self.warehouse.root, f"{name}/{uuid4().hex}"
-        sided = rows.withColumn("marked", F.isnotnull(mark))
-        sided.write.partitionBy("marked").parquet(f"{root}/{parent}")
+        spark, root = self.warehouse.spark, self.warehouse.root
+        parent = self._write(name, rows.withColumn("marked", F.isnotnull(mark)), "marked")
         for table, side, shown in ((name, "false", rows.drop(mark)), (marked_name, "true", rows)):
             folder = f"{parent}/marked={side}"
             folders = {folder: 1} if files.exists(spark, f"{root}/{folder}") else {}
@@ -238,6 +242,10 @@ class Draft(Release):
             raise PublishConflictError(f"another job has published {path}") from error
         return Release(self.warehouse, self.number, dict(self.layouts), dict(self.counters))
 
+    def _folder_prefix(self, name: str) -> str:
+        prefix = super()._folder_prefix(name)
+        return f"{prefix}-{self._resume_as}" if self._resume_as else prefix
+
     def _merged(self, name: str, layout: Layout) -> Layout:
         """Merge the newest folders for as long as enough of them hold equally many writes."""
         folders = dict(layout.folders)

@@ -78,6 +78,9 @@ class StreamJob:
             # Spark's own state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
+        for name, layout in self.outputs.items():
+            if list(draft.layouts[name].key) != list(layout.key):
+                raise LotlineError(f"another job has replaced {name}; stream to a new warehouse")
         self.apply(batch, draft)
         draft.counters[self.name] = number
         draft.publish()

@@ -77,7 +77,11 @@ def test_a_strict_load_takes_all_or_nothing(spark, warehouse):
 
 @pytest.mark.parametrize(
     ("rows", "run_time", "resumed"),
-    [(ROWS, RUN_TIME, True), (ROWS[::-1], RUN_TIME, False), (ROWS, datetime(2025, 1, 2), False)],
+    [
+        (ROWS, RUN_TIME, True),
+        (ROWS, datetime(2025, 1, 2), False),
+        ([ROWS[0], ROWS[1] | {"list_price": None, "zestimate": "7"}, ROWS[2]], RUN_TIME, False),
+    ],
 )
 def test_a_restart_reuses_only_tables_of_the_same_load(spark, warehouse, rows, run_time, resumed):
     with FeedLoad.open(frame(spark, "feed", ROWS), warehouse, RUN_TIME) as load:

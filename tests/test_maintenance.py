@@ -45,7 +45,7 @@ def test_a_delete_keeps_exactly_the_other_rows(spark, awkward_dir, warehouse):
         kept = [row for row in sorted_values(before) if (name, row[0]) not in deleted]
         assert sorted_values(release.table(name)) == kept
     doomed = data.changes.where("change_type = 'delete'")
-    assert cascade_delete(release.tables, doomed, warehouse).isEmpty()
+    assert cascade_delete(release.tables, doomed, warehouse.draft()).isEmpty()
 
 
 def test_cleaned_and_quarantined_rows_make_up_the_input(spark, awkward_dir, warehouse):
@@ -56,7 +56,7 @@ def test_cleaned_and_quarantined_rows_make_up_the_input(spark, awkward_dir, ware
     for name, before in stored.children().items():
         quarantined = release.table(f"{name}_quarantine").drop("problem")
         assert sorted_values(cleaned[name].union(quarantined)) == sorted_values(before)
-    assert quarantine_orphans(stored._replace(**cleaned), warehouse).isEmpty()
+    assert quarantine_orphans(stored._replace(**cleaned), warehouse.draft()).isEmpty()
 
 
 def test_the_key_audit_finds_every_kind_of_fault(spark):

@@ -119,6 +119,14 @@ def test_a_stream_does_not_mix_into_tables_of_another_job(spark, warehouse):
         properties.feed_load().declare_outputs(warehouse)
 
 
+def test_a_stream_stops_after_a_full_load_has_replaced_its_tables(spark, warehouse, deliver):
+    job, rows = properties.feed_load(), [{"property_title": "A"}]
+    job.declare_outputs(warehouse)
+    load_feed(frame(spark, "feed", rows), warehouse, RUN_TIME)
+    with pytest.raises(StreamingQueryException, match="has replaced properties"):
+        deliver(job, "feed", rows)
+
+
 def test_a_table_is_not_replayed_twice_into_one_warehouse(spark, warehouse):
     rows, job = frame(spark, "valuations", []), valuations.latest_values()
     replay(rows, job, warehouse)

@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotline.errors import LotlineError, PublishConflictError
@@ -38,6 +40,16 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert warehouse.current().table("a").count() == 1
 
 
+def test_a_half_written_table_is_not_recovered(spark, warehouse):
+    stopped = warehouse.draft(resume_as="job")
+    stopped.replace("whole", spark.range(3))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        stopped.replace("half", spark.range(99).select(F.assert_true(F.col("id") < 98).isNull()))
+    resumed = warehouse.draft(resume_as="job")
+    assert [resumed.recover(name) for name in ("whole", "half", "other")] == [True, False, False]
+    assert not warehouse.draft(resume_as="another").recover("whole")
+
+
 def test_an_unknown_table_is_named(warehouse):
     with pytest.raises(LotlineError, match="no table properties"):
         warehouse.current().table("properties")
