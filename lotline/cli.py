@@ -109,7 +109,7 @@ def _feed(parser: Parser) -> None:
         "--single-line",
         dest="multiline",
         action="store_false",
-        help="promise that no cell has a line break, so that huge files can be split",
+        help="promise that no cell has a line break, which saves huge files a shuffle",
     )
 
 

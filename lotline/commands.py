@@ -24,6 +24,7 @@ from lotline.sources.csv_feed import read_feed
 from lotline.sources.database import Database
 from lotline.sources.dataset import Dataset
 from lotline.sources.deliveries import read_folder
+from lotline.sources.scratch import materialize
 from lotline.sources.warehouse import Release, Warehouse
 from lotline.streaming import alerts, properties, valuations
 from lotline.streaming.runner import StreamJob
@@ -97,7 +98,8 @@ def upsert(spark: SparkSession, given: Namespace) -> None:
 
 def append_prices(spark: SparkSession, given: Namespace) -> None:
     """Add a CSV feed's prices to the valuation history under the run date."""
-    append_feed_prices(_feed(spark, given), Warehouse(spark, given.warehouse), given.run_time)
+    feed = materialize(_feed(spark, given))
+    append_feed_prices(feed, Warehouse(spark, given.warehouse), given.run_time)
 
 
 def delete(spark: SparkSession, given: Namespace) -> None:

@@ -41,8 +41,8 @@ def scanned_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def conformed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untouched cells that describe a property, under their stored names."""
     feed, columns = Dataset(spark, data_dir).feed, (TITLE, *ATTRIBUTE_COLUMNS)
-    available = {header: header.lower() for header in HEADERS if header.lower() in feed.columns}
-    bound = feed.select(POSITION, *bind_columns(available, columns))
+    cells = F.array(*(header.lower() for header in HEADERS))
+    bound = feed.select(POSITION, *bind_columns(HEADERS, cells, columns))
     return bound.toDF(POSITION, *(column.stored.name for column in columns))
 
 

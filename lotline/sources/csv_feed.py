@@ -2,37 +2,35 @@
 
 import csv
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from lotline.errors import FeedError
 from lotline.model.feed import HEADERS, POSITION, TITLE, USED_COLUMNS, FeedColumn
 from lotline.operators.reshape import small_frame
 from lotline.sources import dialect, files
+from lotline.sources.csv_records import read_natively, read_stitched
 
 # A position is the file's number followed by this many bits for the place in the file.
-PLACE_BITS = 40
+PLACE_BITS = 43
 
-# `monotonically_increasing_id` counts a task's rows in its lowest 33 bits.
-ROW_IN_TASK = 2**33 - 1
+# A larger file is not left to a single task.
+WHOLE_FILE_BYTES = 2**30
 
 # Quoted line breaks can spread a header over several lines.
 MAX_HEADER_LINES = 100
 
-RAGGED = "_ragged_record"
-
 
 class CsvFeed(NamedTuple):
     """The path that was read, its header, and its records.
 
-    The rows have `source_row`, which rises in file order with gaps, `file_name`, `malformed`
-    for a record with more fields than the header, and the wanted columns as text.
+    The rows have `source_row`, `file_name`, `malformed` for a record with more fields than the
+    header, and the wanted columns as text. `source_row` rises in file order, with gaps that
+    depend on how Spark packs files into tasks; cache or write the rows to use it in two actions.
     """
 
     path: str
@@ -45,59 +43,46 @@ def read_feed(
     paths: Sequence[str],
     columns: Sequence[FeedColumn] = USED_COLUMNS,
     multiline: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> CsvFeed:
     """Read the first of `paths` that exists: a file, a folder or a pattern.
 
-    Files count in the order of their names. A file whose cells may hold line breaks must be
-    read by one task, so turn `multiline` off to split huge files that have none.
+    Files count in the order of their names. Huge ones are split among tasks, which is cheaper
+    if turning `multiline` off promises that no cell has a line break.
     """
-    path, file_names = _first_existing(spark, paths)
+    path = next((path for path in paths if files.matches_anything(spark, path)), None)
+    if path is None:
+        raise FeedError(f"no feed at {', '.join(paths)}")
+    listing = spark.read.format("binaryFile").load(path)
+    file_names = files.input_files(listing)
+    if len(file_names) > 2 ** (63 - PLACE_BITS):
+        raise FeedError(f"{path} has too many files for one feed; load them as deliveries")
     header = _read_header(spark, file_names)
     if TITLE.header not in header:
         raise FeedError(f"{path} has no {TITLE.header} column")
 
-    # Spark compares every file's header with the schema, if the names can form a schema.
-    checkable = len({name.lower() for name in header if name}) == len(header)
-    if not checkable and len(file_names) > 1:
-        raise FeedError(f"{path} repeats column names; load its files as deliveries")
-    places = [f"_{index}" for index in range(len(header))]
-    names = [*(header if checkable else places), RAGGED]
-    options = {
-        **dialect.READ_OPTIONS,
-        "multiLine": multiline,
-        "enforceSchema": not checkable,
-        "columnPruning": False,
-        "columnNameOfCorruptRecord": RAGGED,
-    }
-    schema = StructType([StructField(name, StringType()) for name in names])
-
-    # A task reads fewer records than a split has bytes, so places never reach the next split's.
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK)
-    records = (
-        spark.read.options(**options)
-        .csv(path, schema)
-        .select("*", "_metadata.file_path", F.col("_metadata.file_block_start") + row_in_task)
-        .toDF(*places, RAGGED, "file_name", "_place")
-    )
-    field_count = F.array_size(dialect.split_fields(F.col(RAGGED)))
-    file_numbers = small_frame(spark, enumerate(file_names), "_file bigint, file_name string")
-    file_number = F.coalesce("_file", F.raise_error(f"{path} gained a file while it was read"))
+    if multiline and not listing.where(F.col("length") > whole_file_bytes).isEmpty():
+        records = read_stitched(spark, path, header)
+    else:
+        records = read_natively(spark, path, header, len(file_names), multiline)
+    file_numbers = small_frame(spark, enumerate(file_names), "file_no bigint, file_name string")
+    file_number = F.coalesce("file_no", F.raise_error(f"{path} gained a file while it was read"))
     rows = records.join(file_numbers, "file_name", "left").select(
-        (F.shiftleft(file_number, PLACE_BITS) + F.col("_place")).alias(POSITION),
+        (F.shiftleft(file_number, PLACE_BITS) + F.col("place")).alias(POSITION),
         "file_name",
-        F.coalesce(field_count > len(header), F.lit(False)).alias("malformed"),
-        *bind_columns(dict(reversed(list(zip(header, places, strict=True)))), columns),
+        "malformed",
+        *bind_columns(header, F.col("cells"), columns),
     )
     return CsvFeed(path, header, rows)
 
 
 def bind_columns(
-    available: Mapping[str, str], columns: Sequence[FeedColumn] = USED_COLUMNS
+    header: Sequence[str], cells: Column, columns: Sequence[FeedColumn] = USED_COLUMNS
 ) -> list[Column]:
-    """Select feed columns, given which column holds each header; absent ones are filled in."""
+    """Pick feed columns from an array of cells by exact header name; absent ones are filled in."""
     return [
-        F.col(available[column.header]).alias(column.name)
-        if column.header in available
+        cells[header.index(column.header)].alias(column.name)
+        if column.header in header
         else F.lit(column.when_absent).cast("string").alias(column.name)
         for column in columns
     ]
@@ -115,20 +100,6 @@ def write_feed(feed: DataFrame, folder: str) -> None:
     write_csv(feed.orderBy(POSITION).drop(POSITION), folder)
 
 
-def _first_existing(spark: SparkSession, paths: Sequence[str]) -> tuple[str, list[str]]:
-    """The first path with files, and their names in reading order."""
-    for path in paths:
-        try:
-            found = files.input_files(spark.read.text(path))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-        else:
-            if found:
-                return path, found
-    raise FeedError(f"no feed at {', '.join(paths)}")
-
-
 def _read_header(spark: SparkSession, file_names: Sequence[str]) -> list[str]:
     """The first record of the first file that has one."""
     for name in file_names:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.text import null_if_missing
-from lotline.model.feed import POSITION, TITLE, USED_COLUMNS, FeedColumn
+from lotline.model.feed import POSITION, TITLE, USED_COLUMNS
 from lotline.operators.numbering import number_rows
 from lotline.operators.ranges import Ranges
 from lotline.operators.reshape import small_frame
@@ -65,35 +65,32 @@ def read_records(deliveries: DataFrame, fill_absent: bool = False) -> DataFrame:
     gives absent columns the value that a load assumes for them.
     """
     file_columns = [name for name in deliveries.columns if name != "csv_text"]
-    places = F.array(*(F.array_position("header", column.header) for column in USED_COLUMNS))
+    wanted = F.lit([column.header for column in USED_COLUMNS])
     files = _split_files(deliveries).select(
         *file_columns,
         "records",
         F.size("header").alias("width"),
-        places.cast("array<int>").alias("places"),
+        # Where the header has each used column, from 1; 0 if it has not.
+        F.transform(wanted, lambda name: F.array_position("header", name)).alias("places"),
     )
     records = files.select(
         *file_columns, "width", "places", F.posexplode("records").alias("index", "record")
     ).withColumn("fields", split_fields(F.col("record")))
 
-    def place(column: FeedColumn) -> Column:
-        """Where the header has the column, from 1; 0 if it does not."""
-        return F.col("places")[USED_COLUMNS.index(column)]
-
-    def cell(column: FeedColumn) -> Column:
-        text = null_if_missing(unquote(F.get("fields", place(column) - 1)))
-        if fill_absent and column.when_absent is not None:
-            text = F.when(place(column) == 0, column.when_absent).otherwise(text)
-        return text.alias(column.name)
+    def cell(place: Column, when_absent: Column) -> Column:
+        text = unquote(F.get("fields", place.cast("int") - 1))
+        return F.when(place > 0, text).otherwise(when_absent)
 
+    fillers = F.lit([column.when_absent if fill_absent else None for column in USED_COLUMNS])
+    cells = F.transform(F.zip_with("places", fillers, cell), lambda text: null_if_missing(text))
     malformed = F.size("fields") > F.col("width")
-    return records.select(
+    return records.withColumn("cells", cells).select(
         *file_columns,
         (F.col("index") + 1).cast("bigint").alias("record_no"),
-        (place(TITLE) > 0).alias("has_title"),
+        (F.col("places")[USED_COLUMNS.index(TITLE)] > 0).alias("has_title"),
         malformed.alias("malformed"),
         F.when(malformed, F.col("record")).alias("raw_record"),
-        *map(cell, USED_COLUMNS),
+        *(F.col("cells")[at].alias(column.name) for at, column in enumerate(USED_COLUMNS)),
     )
 
 

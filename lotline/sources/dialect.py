@@ -22,10 +22,12 @@ WRITE_OPTIONS = {
 
 # All repetition is possessive, so matching takes linear time and no stack. A quote counts only
 # at the start of a field, so a stray one, as in 5" pipe, does not swallow the following lines.
-QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+OPEN_QUOTES = r'"[^"]*+(?:""[^"]*+)*+'
+QUOTED = f'{OPEN_QUOTES}"'
 FIELD_IN_FILE = rf"(?:{QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 RECORD = rf"(?!\r?\n|\z){FIELD_IN_FILE}(?:,{FIELD_IN_FILE})*+"
 FIELD_AFTER_COMMA = rf",((?:{QUOTED})?+[^,]*+)"
+ENDS_IN_OPEN_QUOTES = rf'\A(?:(?:{QUOTED}|(?!"))[^,]*+,)*+{OPEN_QUOTES}\z'
 
 
 def split_records(text: Column) -> Column:

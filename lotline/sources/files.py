@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may have wildcards, names any file or folder."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if there is no such folder."""
     system, location = _resolve(spark, folder)

@@ -1,11 +1,14 @@
 """Reading feeds and deliveries. The broken files are made up for the tests."""
 
+import csv
 import gzip
+import random
 from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lotline.errors import FeedError
 from lotline.model.feed import USED_COLUMNS
@@ -13,8 +16,9 @@ from lotline.model.tables import TABLES
 from lotline.plans.feed.jobs import feed_files_scan, feed_files_shape
 from lotline.plans.loading import jobs as loading
 from lotline.plans.loading import steps
-from lotline.sources.csv_feed import read_feed
+from lotline.sources.csv_feed import WHOLE_FILE_BYTES, read_feed
 from lotline.sources.deliveries import read_folder, read_records
+from lotline.sources.dialect import BYTE_ORDER_MARK
 from lotline.specs import spec_sql
 from lotline.streaming.jobs import stream_feed_load
 from tests.support.brute_force import parse_csv, used_cells
@@ -47,10 +51,11 @@ def test_a_feed_needs_a_file_and_a_title_column(spark, tmp_path, text):
         read_feed(spark, [str(tmp_path / "feed.csv")])
 
 
-@pytest.mark.parametrize("header", ["Zip,Property_Title,Notes", "Zip,Property_Title,Zip"])
-def test_cells_are_bound_by_header_and_left_untouched(spark, tmp_path, header):
-    text = f'\ufeff{header}\n\n007," a, ""b""\r\nc\\",x\n008\n009,long,x,\n'
-    feed = read_feed(spark, [write(tmp_path / "feed.csv", text)])
+@pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["whole", "stitched"])
+@pytest.mark.parametrize("header", ['"Zip",Property_Title,"No\ntes"', "Zip,Property_Title,Zip"])
+def test_cells_are_bound_by_header_and_left_untouched(spark, tmp_path, header, limit):
+    text = f'{BYTE_ORDER_MARK}{header}\n\n007," a, ""b""\r\nc\\",x\n008\n009,long,x,\n'
+    feed = read_feed(spark, [write(tmp_path / "feed.csv", text)], whole_file_bytes=limit)
     assert in_order(feed, "zip", "property_title", "city", "rehab_calculation", "malformed") == [
         ("007", ' a, "b"\r\nc\\', None, "0", False),
         ("008", None, None, "0", False),
@@ -69,11 +74,33 @@ def test_file_order_holds_across_splits_and_files(spark, tmp_path, settings):
     assert feed.rows.select("source_row").distinct().count() == 1200
 
 
-def test_files_with_different_headers_are_not_read_as_one_feed(spark, tmp_path):
+def test_a_big_file_with_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.adaptive.enabled": False})
+    dice = random.Random(0)
+    pieces = ["a", ",", '"', "\n", "\r\n", "\n\n", "\r", "\nb,c\n"]
+    rows = [(str(n), "".join(dice.choices(pieces, k=n % 7)) or None) for n in range(3000)]
+    rows[1500] = ("longer than a split", "line\n" * 5000)
+    with open(tmp_path / "feed.csv", "w", newline="") as file:
+        for row in [("Property_Title", "City"), (), *rows]:
+            csv.writer(file, lineterminator=dice.choice(["\n", "\r\n"])).writerow(row)
+    feed = read_feed(spark, [str(tmp_path)], whole_file_bytes=10_000)
+    assert in_order(feed, "property_title", "city") == rows
+    tasks = values(feed.rows.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(tasks)[0] < len(rows) / 4
+
+
+@pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["whole", "stitched"])
+def test_files_with_different_headers_are_not_read_as_one_feed(spark, tmp_path, limit):
     write(tmp_path / "a.csv", "Property_Title,City\nA,Aton\n")
     write(tmp_path / "b.csv", "City,Property_Title\nBeton,B\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="header"):
-        read_feed(spark, [str(tmp_path)]).rows.collect()
+        read_feed(spark, [str(tmp_path)], whole_file_bytes=limit).rows.collect()
+
+
+def test_a_stray_quote_in_a_big_file_stops_the_read(spark, tmp_path):
+    path = write(tmp_path / "a.csv", 'Property_Title\n5" pipe\nB\n')
+    with pytest.raises(PySparkException, match="a.csv has a stray quote"):
+        read_feed(spark, [path], whole_file_bytes=0).rows.collect()
 
 
 def test_file_shapes_equal_those_from_pythons_reader(spark, data_dir):
