@@ -131,7 +131,7 @@ def verify(spark: SparkSession, given: Namespace) -> None:
 
 
 def sql(spark: SparkSession, given: Namespace) -> None:
-    """Run SQL on the four tables and property_summary."""
+    """Run SQL on the four tables, property_summary and property_overview."""
     _deliver(run_sql(_source(spark, given).tables, given.text, dict(given.param)), given)
 
 

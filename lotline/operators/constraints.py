@@ -14,6 +14,18 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def distinct_integers(rows: DataFrame, column: str) -> DataFrame:
+    """One row with the exact number of `distinct` values in a bigint column.
+
+    Each value sets one bit of a word, so dense ids shuffle 64 times fewer rows than they would
+    for `count_distinct`, and sparse ones no more.
+    """
+    value = F.col(column)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+    words = rows.groupBy(F.shiftright(value, 6)).agg(F.bit_or(bit).alias("bits"))
+    return words.agg(F.zeroifnull(F.sum(F.bit_count("bits"))).alias("distinct"))
+
+
 def null_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """The rows with a null in any required column."""
     return rows.where(F.greatest(F.lit(False), *(F.isnull(name) for name in required)))

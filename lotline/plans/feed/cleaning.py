@@ -58,4 +58,5 @@ def domain_violations(feed: DataFrame) -> DataFrame:
         )
         for column in USED_COLUMNS
     ]
-    return titled(feed).select(POSITION, F.inline(F.array(*findings))).where("problem IS NOT NULL")
+    offenders = feed.where(reject_reason(feed) == OVERSIZE)
+    return offenders.select(POSITION, F.inline(F.array_compact(F.array(*findings))))

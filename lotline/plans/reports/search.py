@@ -6,16 +6,26 @@ from pyspark.sql import DataFrame
 
 from lotline.model.tables import Tables
 from lotline.plans.reports.summary import Summary
-from lotline.sources.catalog import publish_views
+from lotline.sources.catalog import SUMMARY_VIEW, publish_views
 
+OVERVIEW_VIEW = "property_overview"
+
+# Counts each property's matching summary rows without spelling them out.
 BUYER_SEARCH = """
-SELECT property_id, city, state, bedrooms, list_price, expected_rent, count(*) AS matching_rows
-FROM property_summary
+WITH dues AS (
+    SELECT property_id, count_if(dues IS NULL OR dues <= :max_dues) AS affordable
+    FROM (SELECT DISTINCT property_id, dues, frequency FROM hoa_details)
+    GROUP BY property_id
+)
+SELECT
+    property_id, city, state, bedrooms, list_price, expected_rent,
+    coalesce(affordable, 1) * greatest(rehab_versions, 1) AS matching_rows
+FROM property_overview
+LEFT JOIN dues USING (property_id)
 WHERE property_type = :property_type
-  AND bedrooms >= :min_bedrooms
-  AND list_price BETWEEN :min_price AND :max_price
-  AND (hoa_dues IS NULL OR hoa_dues <= :max_dues)
-GROUP BY ALL
+    AND bedrooms >= :min_bedrooms
+    AND list_price BETWEEN :min_price AND :max_price
+    AND coalesce(affordable, 1) > 0
 """
 
 FAMILY_HOME = {
@@ -28,11 +38,15 @@ FAMILY_HOME = {
 
 
 def run_sql(tables: Tables, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Run SQL that names the four tables and `property_summary`.
+    """Run SQL that names the four tables, `property_summary` and `property_overview`.
 
-    Values for `:name` markers are bound by Spark, never pasted into the text.
+    The overview has each property once, with its prices and its number of summary rows. Values
+    for `:name` markers are bound by Spark, never pasted into the text.
     """
-    publish_views(tables, Summary.of(tables).rows())
+    summary = Summary.of(tables)
+    summary.weighted().createOrReplaceTempView(OVERVIEW_VIEW)
+    # Looking for properties with very many summary rows pays only if the text reads those.
+    publish_views(tables, summary.rows() if SUMMARY_VIEW in text.lower() else None)
     return tables.properties.sparkSession.sql(text, args=dict(parameters or {}))
 
 

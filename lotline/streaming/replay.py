@@ -13,13 +13,13 @@ from lotline.streaming.runner import StreamJob
 def replay(rows: DataFrame, job: StreamJob, warehouse: Warehouse, batches: int = 3) -> Release:
     """Stream all rows in several batches, with a stop and a restart before the last one.
 
-    Rows are dealt to the batches by a hash, so many arrive after later ones.
+    Rows are dealt to the batches by a hash of their id, so many arrive after later ones.
     """
     if job.name in warehouse.current().counters:
         raise LotlineError(f"{warehouse.root} has taken this stream already; replay to a new one")
     spark = warehouse.spark
     waiting, inbox = f"{scratch_folder(spark, 'replay')}/waiting", scratch_folder(spark, "inbox")
-    dealt = rows.withColumn("batch", F.pmod(F.hash(*rows.columns), F.lit(batches)))
+    dealt = rows.withColumn("batch", F.pmod(F.hash(rows.columns[0]), F.lit(batches)))
     dealt.write.partitionBy("batch").parquet(waiting)
 
     names = files.list_names(spark, waiting)

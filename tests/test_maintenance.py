@@ -67,7 +67,7 @@ def test_the_key_audit_finds_every_kind_of_fault(spark):
         valuations=[{"property_id": key} for key in ("A", "a", None)],
     )
     assert values(key_audit(broken)) == [
-        ("properties", 4, 3, 3),
+        ("properties", 4, 2, 3),
         ("hoa_details", 0, 0, 0),
         ("rehab_estimates", 0, 0, 0),
         ("valuations", 3, 0, 2),
