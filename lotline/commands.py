@@ -39,7 +39,7 @@ STREAMS: dict[str, Callable[[Callable[[], DataFrame]], StreamJob]] = {
     "feed-load": lambda stored: properties.feed_load(),
     "property-changes": lambda stored: properties.property_changes(stored()),
     "valuation-intake": lambda stored: valuations.intake(stored()),
-    "latest-valuations": lambda stored: valuations.latest_values(),
+    "latest-valuations": lambda stored: valuations.latest_per_type(),
     "monthly-valuations": lambda stored: valuations.monthly_totals(stored()),
     "price-cuts": lambda stored: alerts.price_cuts(),
 }

@@ -2,10 +2,12 @@
 
 Properties of one zip, type and size have the same nearest neighbours but for themselves. So
 the search runs over distinct sizes: each keeps its few oldest priced properties, and looks only
-at the few nearest priced sizes below and above it. No pairs are ever formed, and a window holds
-one row per whole square foot, not one per property.
+at the few nearest priced sizes below and above it. No pairs are ever formed. Sizes are searched
+in bands of fixed width, and each band is told the nearest listings beyond its two edges.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,12 @@ from lotline.model.tables import KEY
 from lotline.operators.reshape import top_per_key
 from lotline.operators.skew import lookup_join
 from lotline.plans.current import latest_values
+from lotline.sources.scratch import materialize
+
+BAND_SQFT = 1_000
 
 MARKET = ["zip_code", "property_type"]
+BAND = [*MARKET, "band_start"]
 SIZE = [*MARKET, "sqft_total"]
 
 
@@ -29,39 +35,69 @@ def comparables(properties: DataFrame, valuations: DataFrame, count: int = 5) ->
     subjects = properties.where(described & (F.col("sqft_total") > 0)).select("id", KEY, *SIZE)
     priced = subjects.join(latest_values(valuations, LIST_PRICE), KEY, "left")
     # One more than is needed, since a priced property finds itself among them.
-    nearest = _nearest_per_size(priced, count + 1)
+    nearest = _nearest_per_size(materialize(_sizes(priced, count + 1)), count + 1)
+
     others = F.slice(F.filter("nearest", lambda other: other["id"] != F.col("id")), 1, count)
-    listed = F.posexplode(others).alias("at", "comp")
-    found = lookup_join(subjects, nearest, SIZE).select(KEY, listed)
-    return found.select(
+    found = lookup_join(subjects, nearest, SIZE)
+    return found.select("*", F.posexplode(others).alias("at", "comp")).select(
         KEY,
         (F.col("at") + 1).alias("comp_rank"),
-        F.col("comp.listing")[KEY].alias("comp_property_id"),
-        F.col("comp.gap").alias("sqft_gap"),
-        F.col("comp.listing.list_price").alias("comp_price"),
+        F.col("comp")[KEY].alias("comp_property_id"),
+        F.abs(F.col("comp.sqft_total") - F.col("sqft_total")).alias("sqft_gap"),
+        F.col("comp.list_price").alias("comp_price"),
     )
 
 
-def _nearest_per_size(priced: DataFrame, count: int) -> DataFrame:
-    """For every size in a market, the array of the `count` listings `nearest` to it."""
+def _sizes(priced: DataFrame, count: int) -> DataFrame:
+    """Every size in a market, with its `count` oldest `listings`; null if it has none."""
     listing = F.when(F.isnotnull("list_price"), F.struct("id", KEY, "sqft_total", "list_price"))
-    listings = F.collect_list(listing)
-    sizes = (
+    return (
         top_per_key(priced, SIZE, [F.isnull("list_price"), "id"], count)
         .groupBy(*SIZE)
-        .agg(F.when(F.size(listings) > 0, listings).alias("listings"))
+        .agg(_unless_empty(F.collect_list(listing)).alias("listings"))
+        .withColumn("band_start", F.floor(F.col("sqft_total") / BAND_SQFT) * BAND_SQFT)
     )
-    by_size = f"PARTITION BY {', '.join(MARKET)} ORDER BY sqft_total"
-    around = [
-        F.expr(f"{shift}(listings, {steps}) IGNORE NULLS OVER ({by_size})")
-        for shift in ("lag", "lead")
-        for steps in range(1, count + 1)
-    ]
-
-    def ranked(other: Column) -> Column:
-        gap = F.abs(other["sqft_total"] - F.col("sqft_total"))
-        return F.struct(gap.alias("gap"), other["id"].alias("id"), other.alias("listing"))
-
-    candidates = F.flatten(F.array_compact(F.array("listings", *around)))
-    best = F.slice(F.sort_array(F.transform("candidates", ranked)), 1, count)
-    return sizes.withColumn("candidates", candidates).select(*SIZE, best.alias("nearest"))
+
+
+def _nearest_per_size(sizes: DataFrame, count: int) -> DataFrame:
+    """For every size, the array of the `count` listings `nearest` to it."""
+    start = F.col("band_start")
+    in_band = _unless_empty(F.flatten(F.collect_list("listings")))
+    edges = sizes.groupBy(*BAND).agg(
+        _closest(in_band, start, count).alias("smallest"),
+        _closest(in_band, start + BAND_SQFT, count).alias("largest"),
+    )
+    beyond = edges.select(
+        *BAND,
+        _adjacent("lag", "largest", MARKET, "band_start", count).alias("below"),
+        _adjacent("lead", "smallest", MARKET, "band_start", count).alias("above"),
+    ).withColumns({side: F.slice(side, 1, count) for side in ("below", "above")})
+
+    within = (_adjacent(shift, "listings", BAND, "sqft_total", count) for shift in ("lag", "lead"))
+    candidates = _joined(F.col("listings"), *within, F.col("below"), F.col("above"))
+    nearest = _closest(F.col("candidates"), F.col("sqft_total"), count).alias("nearest")
+    return sizes.join(beyond, BAND).withColumn("candidates", candidates).select(*SIZE, nearest)
+
+
+def _adjacent(shift: str, column: str, group: Sequence[str], order: str, count: int) -> Column:
+    """The listings of the `count` next rows on one side that have any, nearest row first."""
+    window = f"PARTITION BY {', '.join(group)} ORDER BY {order}"
+    shifted = (f"{shift}({column}, {n}) IGNORE NULLS OVER ({window})" for n in range(1, count + 1))
+    return _joined(*map(F.expr, shifted))
+
+
+def _closest(listings: Column, size: Column, count: int) -> Column:
+    """The `count` listings that are closest to a size, and then oldest, in that order."""
+
+    def ranked(listing: Column) -> Column:
+        return F.struct(F.abs(listing["sqft_total"] - size).alias("gap"), listing.alias("listing"))
+
+    return F.slice(F.sort_array(F.transform(listings, ranked)), 1, count)["listing"]
+
+
+def _joined(*arrays: Column) -> Column:
+    return F.flatten(F.array_compact(F.array(*arrays)))
+
+
+def _unless_empty(array: Column) -> Column:
+    return F.when(F.size(array) > 0, array)

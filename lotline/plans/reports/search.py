@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lotline.model.tables import Tables
 from lotline.plans.reports.summary import Summary
-from lotline.sources.catalog import SUMMARY_VIEW, publish_views
+from lotline.sources.catalog import SUMMARY_VIEW, VIEWS_LOCK, publish_views
 
 OVERVIEW_VIEW = "property_overview"
 
@@ -44,10 +44,12 @@ def run_sql(tables: Tables, text: str, parameters: Mapping[str, object] | None =
     for `:name` markers are bound by Spark, never pasted into the text.
     """
     summary = Summary.of(tables)
-    summary.weighted().createOrReplaceTempView(OVERVIEW_VIEW)
     # Looking for properties with very many summary rows pays only if the text reads those.
-    publish_views(tables, summary.rows() if SUMMARY_VIEW in text.lower() else None)
-    return tables.properties.sparkSession.sql(text, args=dict(parameters or {}))
+    spelled_out = summary.rows() if SUMMARY_VIEW in text.lower() else None
+    with VIEWS_LOCK:
+        publish_views(tables, spelled_out)
+        summary.weighted().createOrReplaceTempView(OVERVIEW_VIEW)
+        return tables.properties.sparkSession.sql(text, args=dict(parameters or {}))
 
 
 def buyer_search(tables: Tables, **criteria: object) -> DataFrame:

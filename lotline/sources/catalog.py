@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from importlib import resources
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from lotline.sources.scratch import scratch_folder
 SUMMARY_VIEW = "property_summary"
 BYTES_PER_MB = 1024 * 1024
 
+# Hold this from publishing views until SQL on them is resolved, or another thread may swap them.
+VIEWS_LOCK = RLock()
+
 
 def summary_sql(qualify: Callable[[str], str] = str) -> str:
     """The summary view's definition, over tables whose names pass through `qualify`."""
@@ -39,11 +43,12 @@ def summary_sql(qualify: Callable[[str], str] = str) -> str:
 
 def publish_views(tables: Tables, summary: DataFrame | None = None) -> None:
     """Name the four tables and their summary in this session, optionally a ready-made one."""
-    for name, rows in tables.by_name().items():
-        rows.createOrReplaceTempView(name)
-    if summary is None:
-        summary = tables.properties.sparkSession.sql(summary_sql())
-    summary.createOrReplaceTempView(SUMMARY_VIEW)
+    with VIEWS_LOCK:
+        for name, rows in tables.by_name().items():
+            rows.createOrReplaceTempView(name)
+        if summary is None:
+            summary = tables.properties.sparkSession.sql(summary_sql())
+        summary.createOrReplaceTempView(SUMMARY_VIEW)
 
 
 @dataclass(frozen=True)

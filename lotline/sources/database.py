@@ -8,7 +8,6 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
-from itertools import pairwise
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -142,14 +141,12 @@ class Database:
         shares = range(1, self.connections) if ids.cuts else ()
         cuts = dict.fromkeys(ids.cuts[len(ids.cuts) * step // self.connections] for step in shares)
         column = self.dialect.quote("id")
-        predicates = [
-            f"({'1 = 1' if low is None else f'{column} >= {low}'})"
-            f" AND ({'1 = 1' if high is None else f'{column} < {high}'})"
-            for low, high in pairwise([None, *cuts, None])
-        ]
+        lower = ["1 = 1", *(f"{column} >= {cut}" for cut in cuts)]
+        upper = [*(f"{column} < {cut}" for cut in cuts), "1 = 1"]
+        predicates = [f"{low} AND {high}" for low, high in zip(lower, upper, strict=True)]
         predicates[0] += f" OR {column} IS NULL"
         rows = self._reader().jdbc(self.url, table.name, predicates=predicates)
-        return rows.select(*(F.col(column.name).cast(column.type) for column in table.fields))
+        return rows.select(*(F.col(each.name).cast(each.type) for each in table.fields))
 
     def read_tables(self) -> Tables:
         return Tables(*in_parallel(self.spark, self.read, TABLES))

@@ -55,7 +55,7 @@ def stream_latest_valuations(
 ) -> DataFrame:
     """Each property's current value per type, as kept from the stream of valuations."""
     rows = Dataset(spark, data_dir).valuations
-    release = replay(rows, valuations.latest_values(), Warehouse.at(spark, target))
+    release = replay(rows, valuations.latest_per_type(), Warehouse.at(spark, target))
     return release.table(valuations.LATEST)
 
 

@@ -39,20 +39,20 @@ def intake(properties: DataFrame) -> StreamJob:
         flaw = F.when(value.isNull() | (value <= 0), "bad_value").when(day.isNull(), "no_date")
         checked = with_key_problem(batch, properties, KEY)
         outcomes = checked.select(*batch.columns, F.coalesce("problem", flaw).alias("outcome"))
-        with cached(outcomes) as sorted_out:
-            sound = sorted_out.where("outcome IS NULL")
+        with cached(outcomes):
+            sound = outcomes.where("outcome IS NULL")
             days = sound.agg(F.collect_set(day.cast("string"))).first()[0]
             known = draft.table(ACCEPTED).where(is_one_of("valuation_date", days, "date"))
             # Accepted rows enter without an id, and so show up as copies that have none.
             grouped = union_all([sound, known.select(*VALUATION_IDENTITY)])
             unseen = (F.count("id") == F.count("*")).alias("unseen")
             new = without_copies(grouped, unseen).where("unseen").drop("unseen")
-            draft.append_all({ACCEPTED: new, REJECTED: sorted_out.where("outcome IS NOT NULL")})
+            draft.append_all({ACCEPTED: new, REJECTED: outcomes.where("outcome IS NOT NULL")})
 
     return StreamJob("valuation_intake", VALUATIONS.schema, outputs, admit)
 
 
-def latest_values() -> StreamJob:
+def latest_per_type() -> StreamJob:
     """Keep each property's current valuation of each type, and the number seen.
 
     Spark's state holds one row per property and type; only the rows that a batch touches are

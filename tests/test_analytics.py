@@ -2,6 +2,7 @@
 
 import bisect
 import math
+import random
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import date
@@ -18,8 +19,10 @@ from lotline.operators.reshape import small_frame
 from lotline.plans.analytics import identity, jobs, sketches
 from lotline.plans.analytics.price_index import repeat_listing_index
 from lotline.sources.dataset import Dataset
+from lotline.specs import spec_sql
 from tests.support.brute_force import lowest_reachable
-from tests.support.datasets import frame, read_rows, sorted_values, values
+from tests.support.comparison import assert_same_rows, query
+from tests.support.datasets import frame, read_rows, sorted_values, values, write_dataset
 
 MAPPED_TYPES = {price.valuation_type for price in PRICES}
 
@@ -77,6 +80,21 @@ def test_quarters_without_a_chain_to_the_first_have_no_index(spark):
     assert repeat_listing_index(frame(spark, "valuations", rows[-1:])).isEmpty()
 
 
+@pytest.mark.parametrize("step", [1, 250, 7_000])
+def test_comparables_are_exact_whether_sizes_crowd_or_scatter(spark, tmp_path, step):
+    dice = random.Random(step)
+    market = {"zip_code": "00501", "property_type": "Condo"}
+    listing = {"valuation_type": "List Price", "valuation_date": date(2024, 1, 1)}
+    sizes = {str(n): 950 + step * dice.randrange(100) + dice.choice([0, 50]) for n in range(300)}
+    data_dir = write_dataset(
+        tmp_path,
+        properties=[market | {"property_id": key, "sqft_total": sizes[key]} for key in sizes],
+        valuations=[listing | {"property_id": str(n), "estimated_value": n} for n in range(120)],
+    )
+    job = jobs.comparable_properties
+    assert_same_rows(job(spark, data_dir).toArrow(), query(data_dir, spec_sql(job)))
+
+
 def test_distinct_estimates_are_within_three_percent(spark, data_dir):
     keys = defaultdict(list)
     for row in read_rows(data_dir, "valuations"):

@@ -20,7 +20,7 @@ from tests.support.datasets import arrow_table, frame, sorted_values, values
 STREAMS = {
     "feed_load": lambda data: (data.feed, properties.feed_load(RUN_TIME)),
     "intake": lambda data: (data.valuations, valuations.intake(data.properties)),
-    "latest": lambda data: (data.valuations, valuations.latest_values()),
+    "latest": lambda data: (data.valuations, valuations.latest_per_type()),
     "monthly": lambda data: (data.valuations, valuations.monthly_totals(data.properties)),
 }
 
@@ -128,7 +128,7 @@ def test_a_stream_stops_after_a_full_load_has_replaced_its_tables(spark, warehou
 
 
 def test_a_table_is_not_replayed_twice_into_one_warehouse(spark, warehouse):
-    rows, job = frame(spark, "valuations", []), valuations.latest_values()
+    rows, job = frame(spark, "valuations", []), valuations.latest_per_type()
     replay(rows, job, warehouse)
     with pytest.raises(LotlineError, match="already"):
         replay(rows, job, warehouse)
