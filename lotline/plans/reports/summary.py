@@ -15,7 +15,7 @@ from lotline.model.feed import SUMMARY_PRICES, Price
 from lotline.model.tables import KEY, Tables
 from lotline.operators.reshape import pin, pivot_max, top_per_key
 from lotline.operators.skew import HotKeys, join_pinned
-from lotline.session import in_parallel
+from lotline.session import in_parallel, task_slots
 from lotline.sources.scratch import materialize
 
 DETAILS = (
@@ -35,7 +35,7 @@ DUES = {"dues": "hoa_dues", "frequency": "hoa_frequency"}
 ESTIMATE = {"estimate_amount": "rehab_estimate", "scope": "rehab_scope"}
 
 # A task pairs about this many of a property's dues with as many of its estimates.
-VERSIONS_PER_SLICE = 2_000
+VERSIONS_PER_SLICE = 500
 
 
 def largest_prices(valuations: DataFrame, prices: Sequence[Price] = SUMMARY_PRICES) -> DataFrame:
@@ -121,10 +121,12 @@ class Summary:
         own_down = many_estimates.one_slice(*ESTIMATE.values())
         estimates = place(self.estimates, every_across, own_down)
         cell = [KEY, "_across", "_down"]
+        # The cells are spread by hand, since a broadcast join would leave them all in one task.
+        grid = place(self.priced, every_across, every_down)
+        spread = grid.repartition(task_slots(grid.sparkSession), *cell)
         # A hot property has children, so a slice that happens to be empty must not show as nulls.
         return (
-            place(self.priced, every_across, every_down)
-            .join(dues.withColumn("_has_dues", F.lit(True)), cell, "left")
+            spread.join(dues.withColumn("_has_dues", F.lit(True)), cell, "left")
             .where(F.col("_has_dues") | ~many_dues.is_hot)
             .join(estimates.withColumn("_has_estimate", F.lit(True)), cell, "left")
             .where(F.col("_has_estimate") | ~many_estimates.is_hot)

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotline.model.tables import TABLES
 from lotline.plans.quality.jobs import table_overview
@@ -30,6 +31,19 @@ def test_the_sql_view_and_the_grid_join_give_the_same_summary(spark, awkward_dir
     assert_same_rows(in_grid.toArrow(), expected)
 
 
+def test_the_rows_of_one_property_are_spelled_out_by_many_tasks(spark):
+    amounts = list(map(Decimal, range(100)))
+    stored = tables(
+        spark,
+        properties=[{"property_id": "A"}],
+        hoa_details=[{"property_id": "A", "dues": amount} for amount in amounts],
+        rehab_estimates=[{"property_id": "A", "estimate_amount": amount} for amount in amounts],
+    )
+    rows = Summary.of(stored).rows(versions_per_slice=10)
+    tasks = [size for _, size in values(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(tasks) == 10_000 and max(tasks) < 3_000
+
+
 def test_reports_do_not_spell_out_a_huge_summary(spark):
     amounts = list(map(Decimal, range(1, 30_001)))
     million = {"estimated_value": 10**6}
