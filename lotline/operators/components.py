@@ -18,12 +18,19 @@ ENDS = ("node", "other")
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each linked `node` with its `component`, the lowest node that it can reach.
 
-    Those lowest nodes themselves are not listed.
+    Those lowest nodes themselves are not listed. Leaves, whose only link is to a lower node,
+    sit out the passes and then follow that node, so a flood of copies does not slow them.
     """
     edges = materialize(_downward(links, F.col(left), F.col(right)))
-    while not _all_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.withColumnRenamed("other", "component")
+    inner = _both_ways(edges).groupBy("node").count().where("count > 1")
+    edges = materialize(lookup_join(edges, inner, ["node"], "left", spread_by=ENDS))
+    leaves, core = (edges.where(f"count {test}").drop("count") for test in ("IS NULL", "> 1"))
+
+    while not _all_stars(core):
+        core = materialize(_small_star(materialize(_large_star(core))))
+    attached = lookup_join(leaves, core.toDF("other", "root"), ["other"], "left", spread_by=ENDS)
+    followers = attached.select("node", F.coalesce("root", "other"))
+    return materialize(core.union(followers).toDF("node", "component"))
 
 
 def _downward(rows: DataFrame, one: Column, another: Column) -> DataFrame:

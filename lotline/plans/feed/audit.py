@@ -9,12 +9,16 @@ from lotline.functions.numbers import parse_number
 from lotline.functions.text import clean_text, fold_case_and_accents, is_missing, null_if_missing
 from lotline.model.feed import (
     ATTRIBUTE_COLUMNS,
+    HOA,
     NUMERIC_COLUMNS,
     POSITION,
+    PRICES,
+    REHAB_COLUMNS,
     TITLE,
     USED_COLUMNS,
     Kind,
 )
+from lotline.model.tables import HOA_DETAILS, PROPERTIES, REHAB_ESTIMATES, VALUATIONS
 from lotline.operators.reshape import as_rows, small_frame, union_all
 from lotline.operators.skew import lookup_join
 from lotline.plans.feed.cleaning import clean_feed, loadable, reject_reason, titled
@@ -29,6 +33,18 @@ def shape(feed: DataFrame) -> DataFrame:
     return feed.agg(F.count("*").alias(ROW_COUNT), F.lit(width).alias("column_count"))
 
 
+def candidate_counts(feed: DataFrame) -> DataFrame:
+    """How many rows each table would get from the titled rows if no cell were too big."""
+    larger_rehab = F.greatest(*(column.name for column in REHAB_COLUMNS))
+    totals = clean_feed(feed).agg(
+        F.count_distinct(TITLE.name).alias(PROPERTIES.name),
+        F.count_if(F.col(HOA.name) > 0).alias(HOA_DETAILS.name),
+        F.count_if(larger_rehab > 0).alias(REHAB_ESTIMATES.name),
+        sum(F.count_if(F.col(price.name) > 0) for price in PRICES).alias(VALUATIONS.name),
+    )
+    return totals.unpivot([], None, "table_name", "candidate_rows")
+
+
 def row_outcomes(feed: DataFrame) -> DataFrame:
     """Account for every row, per lead source.
 

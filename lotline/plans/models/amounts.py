@@ -53,25 +53,27 @@ def _predict(rows: DataFrame, amount: str, output: str, known: Sequence[str] = (
     label = F.when(~held_out(), F.log(amount)).alias("label")
     inputs = [name for name in ATTRIBUTES if name != "address"]
     rows = materialize(rows.select("id", KEY, held_out(), amount, label, *inputs, *known))
-    sizes = [F.log1p(plausible(name)) for name in ("sqft_total", "bedrooms", "bathrooms")]
-    numbers = [*sizes, plausible("year_built"), plausible("sqft_basement"), *map(F.log, known)]
-    place = F.struct(*(category(name).alias(name) for name in ("state", "city", "zip_code")))
-
     typical = rows.agg(_median(F.col("label"))).first()[0]
     if typical is None:
         fitted = rows.withColumn("prediction", F.lit(0.0))
     else:
-        fitted = _regress(with_features(rows, numbers, ["property_type", "parking"]))
-    fitted = materialize(
-        fitted.select("id", KEY, "held_out", amount, "label", "prediction", place.alias("place"))
-    )
+        fitted = _regress(_with_building_features(rows, known))
+
+    place = F.struct(*(category(name).alias(name) for name in ("state", "city", "zip_code")))
+    fitted = materialize(fitted.withColumn("place", place).drop("features", *inputs, *known))
+    placed = lookup_join(fitted, _place_effects(fitted), ["place"])
     low, high = map(F.lit, LOG_RANGE)
     estimate = F.exp(F.greatest(low, F.least(high, F.col("prediction") + F.col("effect"))))
-    placed = lookup_join(fitted, _place_effects(fitted), ["place"])
     scored = materialize(placed.select(KEY, "held_out", amount, estimate.alias(output)))
     return Scored(scored, _evaluate(scored, F.col(amount), F.col(output), F.exp(F.lit(typical))))
 
 
+def _with_building_features(rows: DataFrame, known: Sequence[str]) -> DataFrame:
+    sizes = [F.log1p(plausible(name)) for name in ("sqft_total", "bedrooms", "bathrooms")]
+    numbers = [*sizes, plausible("year_built"), plausible("sqft_basement"), *map(F.log, known)]
+    return with_features(rows, numbers, ["property_type", "parking"])
+
+
 def _residual() -> Column:
     """The log error of a training row; null for other rows and for outliers."""
     error = F.col("label") - F.col("prediction")

@@ -18,6 +18,7 @@ from lotline.model.feed import PRICES
 from lotline.operators.reshape import small_frame
 from lotline.plans.analytics import identity, jobs, sketches
 from lotline.plans.analytics.price_index import repeat_listing_index
+from lotline.plans.loading.steps import titled_rows
 from lotline.sources.dataset import Dataset
 from lotline.specs import spec_sql
 from tests.support.brute_force import lowest_reachable
@@ -175,6 +176,14 @@ def test_the_key_draws_on_the_address_and_the_columns_where_the_title_fails(spar
     assert keys == [("1|ELM ST||00501",)] * 3 + [("1|ELM ST||ATON TX",), (None,)]
 
 
+def test_every_titled_row_and_property_gets_one_standard_address(spark, data_dir):
+    titled = query(data_dir, spec_sql(titled_rows))["source_row"].to_pylist()
+    stored = [row["id"] for row in read_rows(data_dir, "properties")]
+    expected = [*(("feed", row) for row in titled), *(("stored", id) for id in stored)]
+    found = sorted_values(jobs.address_standardization(spark, data_dir))
+    assert [row[:2] for row in found] == sorted(expected)
+
+
 def test_titles_alone_give_the_street_addresses_that_the_feed_states(spark, sample_dir):
     def standard(text):
         unaccented = unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode()
