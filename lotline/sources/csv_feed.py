@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotline.errors import FeedError
 from lotline.model.feed import HEADERS, POSITION, TITLE, USED_COLUMNS, FeedColumn
+from lotline.operators.ranges import Ranges
 from lotline.operators.reshape import small_frame
 from lotline.sources import dialect, files
 from lotline.sources.csv_records import read_natively, read_stitched
@@ -21,6 +22,9 @@ PLACE_BITS = 43
 # A larger file is not left to a single task.
 WHOLE_FILE_BYTES = 2**30
 
+# Written files are worth a task each, and stay small enough to be read by one.
+MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 3_000, 1_000_000
+
 # Quoted line breaks can spread a header over several lines.
 MAX_HEADER_LINES = 100
 
@@ -92,12 +96,19 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     """Write feed columns to a new folder, in the feed's dialect and header spelling."""
     spelling = {header.lower(): header for header in HEADERS}
     headed = rows.toDF(*(spelling.get(name, name) for name in rows.columns))
-    headed.write.options(**dialect.WRITE_OPTIONS).csv(folder)
+    headed.write.options(**dialect.WRITE_OPTIONS, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(folder)
 
 
 def write_feed(feed: DataFrame, folder: str) -> None:
-    """Write a feed as CSV files whose names and lines follow `source_row`."""
-    write_csv(feed.orderBy(POSITION).drop(POSITION), folder)
+    """Write a feed as CSV files whose names and lines follow `source_row`.
+
+    `orderBy` would read all columns once more just to sample the positions.
+    """
+    row_count = feed.count()
+    (order,) = Ranges.measure(feed, POSITION, row_count=row_count)
+    tasks = min(len(order), 1 + row_count // MIN_ROWS_PER_FILE)
+    dealt = feed.repartitionById(tasks, (order.index() / len(order) * tasks).cast("int"))
+    write_csv(dealt.sortWithinPartitions(POSITION).drop(POSITION), folder)
 
 
 def _read_header(spark: SparkSession, file_names: Sequence[str]) -> list[str]:

@@ -137,7 +137,7 @@ class Database:
 
     def read(self, table: Table) -> DataFrame:
         """Read every row once, in id ranges of about equal size whatever gaps the ids have."""
-        (ids,) = Ranges.measure(self._ids(table), "id")
+        (ids,) = Ranges.measure(self._ids(table), "id", row_count=self.count(table))
         shares = range(1, self.connections) if ids.cuts else ()
         cuts = dict.fromkeys(ids.cuts[len(ids.cuts) * step // self.connections] for step in shares)
         column = self.dialect.quote("id")

@@ -66,6 +66,13 @@ def test_tables_are_maintained_between_loads(spark, lotline, loaded, warehouse,
         assert counts(warehouse) == [0, 0, 0, 0]
 
 
+def test_obsolete_lists_what_a_second_load_replaced(lotline, loaded, example_csv, capsys):
+    assert lotline("load", example_csv, *loaded) == 0
+    assert lotline("obsolete", *loaded, "--keep", 1) == 0
+    listed = [line.split("/")[-2] for line in capsys.readouterr().out.splitlines()]
+    assert listed == ["hoa_details", "properties", "quarantine", "rehab_estimates", "valuations"]
+
+
 def test_an_export_loads_as_deliveries_or_by_configuration(lotline, loaded, warehouse, tmp_path):
     assert lotline("export", tmp_path / "export", *loaded) == 0
     assert lotline("export", tmp_path / "export", *loaded) == 1

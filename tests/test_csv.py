@@ -16,7 +16,7 @@ from lotline.model.tables import TABLES
 from lotline.plans.feed.jobs import feed_files_scan, feed_files_shape
 from lotline.plans.loading import jobs as loading
 from lotline.plans.loading import steps
-from lotline.sources.csv_feed import WHOLE_FILE_BYTES, read_feed
+from lotline.sources.csv_feed import WHOLE_FILE_BYTES, read_feed, write_feed
 from lotline.sources.deliveries import read_folder, read_records
 from lotline.sources.dialect import BYTE_ORDER_MARK
 from lotline.specs import spec_sql
@@ -74,6 +74,17 @@ def test_file_order_holds_across_splits_and_files(spark, tmp_path, settings):
     assert feed.rows.select("source_row").distinct().count() == 1200
 
 
+def test_a_feed_keeps_its_order_through_many_written_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lotline.sources.csv_feed.MIN_ROWS_PER_FILE", 50)
+    monkeypatch.setattr("lotline.sources.csv_feed.MAX_ROWS_PER_FILE", 20)
+    positions = random.Random(0).sample(range(-(10**9), 10**9), 600)
+    rows = [{"source_row": position, "property_title": str(position)} for position in positions]
+    write_feed(frame(spark, "feed", rows), str(tmp_path / "csv"))
+    feed = read_feed(spark, [str(tmp_path / "csv")])
+    assert in_order(feed, "property_title") == [(str(position),) for position in sorted(positions)]
+    assert len(list(tmp_path.glob("csv/*.csv"))) >= 30
+
+
 def test_a_big_file_with_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.adaptive.enabled": False})
     dice = random.Random(0)

@@ -14,6 +14,7 @@ from lotline.plans.loading.export import export_feed, wide_rows
 from lotline.plans.loading.refresh import FeedLoad, load_csv, load_feed
 from lotline.plans.loading.reset import reset_database
 from lotline.sources.catalog import scratch_database
+from lotline.sources.csv_feed import read_feed
 from lotline.sources.dataset import RUN_TIME
 from lotline.specs import spec_sql
 from tests.support.comparison import assert_same_rows, query
@@ -95,6 +96,17 @@ def test_a_restart_reuses_only_tables_of_the_same_load(spark, warehouse, rows, r
     assert contents(finished) == contents(uninterrupted)
 
 
+def test_a_load_survives_losing_its_cached_rows(spark, example_csv, warehouse):
+    expected = contents(load_csv([example_csv], warehouse, RUN_TIME).release)
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+    with FeedLoad.open(read_feed(spark, [example_csv]).rows, warehouse, RUN_TIME) as load:
+        load.stage(TABLES[:1])
+        held = list(spark._jsc.getPersistentRDDs())
+        for rdd_id in held:
+            blocks.removeRdd(rdd_id, True)
+        assert held and contents(load.publish().release) == expected
+
+
 def test_tables_with_broken_keys_are_not_published(spark, warehouse):
     with FeedLoad.open(frame(spark, "feed", ROWS), warehouse, RUN_TIME) as load:
         # A damaged parent table, made up for the test, stands in for a faulty write.
