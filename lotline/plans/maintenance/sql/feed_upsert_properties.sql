@@ -1,5 +1,7 @@
 -- uses: feed_refresh_diff
-SELECT * EXCLUDE (pool, commercial, flood_zone, highway_nearby, train_nearby, occupancy, source)
+SELECT
+    property_id, id, address, year_built, city, state, zip_code, property_type, bedrooms,
+    bathrooms, sqft_total, sqft_basement, parking, created_at, updated_at, outcome
 FROM (
     SELECT *, 'unchanged' AS outcome
     FROM stored_properties

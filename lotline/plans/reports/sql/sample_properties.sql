@@ -1,5 +1,6 @@
--- uses: property_directory
-SELECT * EXCLUDE (id, zip_code, sqft_basement, parking) REPLACE (address[:40] AS address)
-FROM property_directory
+SELECT
+    property_id, address[:40] AS address, city, state, property_type,
+    year_built, bedrooms, bathrooms, sqft_total
+FROM stored_properties
 ORDER BY id
 LIMIT 5
