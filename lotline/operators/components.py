@@ -5,6 +5,9 @@ and Beyond" (2014). The number of edges never grows, and a chain of n nodes need
 passes where handing labels from neighbour to neighbour would need n.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +25,14 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     sit out the passes and then follow that node, so a flood of copies does not slow them.
     """
     edges = materialize(_downward(links, F.col(left), F.col(right)))
+    join = partial(lookup_join, spread_by=ENDS, row_count=edges.count())
     inner = _both_ways(edges).groupBy("node").count().where("count > 1")
-    edges = materialize(lookup_join(edges, inner, ["node"], "left", spread_by=ENDS))
+    edges = materialize(join(edges, inner, ["node"], "left"))
     leaves, core = (edges.where(f"count {test}").drop("count") for test in ("IS NULL", "> 1"))
 
     while not _all_stars(core):
-        core = materialize(_small_star(materialize(_large_star(core))))
-    attached = lookup_join(leaves, core.toDF("other", "root"), ["other"], "left", spread_by=ENDS)
+        core = materialize(_small_star(materialize(_large_star(core, join)), join))
+    attached = join(leaves, core.toDF("other", "root"), ["other"], "left")
     followers = attached.select("node", F.coalesce("root", "other"))
     return materialize(core.union(followers).toDF("node", "component"))
 
@@ -48,16 +52,16 @@ def _lowest_nearby(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Link every node's higher neighbours to the lowest node next to it."""
     lowest = _lowest_nearby(_both_ways(edges)).withColumnRenamed("node", "other")
-    moved = lookup_join(edges, lowest, ["other"], spread_by=ENDS)
+    moved = join(edges, lowest, ["other"])
     return _downward(moved, F.col("node"), F.col("lowest"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    moved = lookup_join(edges, _lowest_nearby(edges), ["node"], spread_by=ENDS)
+    moved = join(edges, _lowest_nearby(edges), ["node"])
     source = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
     return _downward(moved, source, F.col("lowest"))
 

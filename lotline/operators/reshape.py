@@ -93,6 +93,14 @@ def pivot_max(
     return rows.where(F.col(label).isin(*columns)).groupBy(*keys).agg(*largest)
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few rows held in the plan itself: Spark knows their size and needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -12,6 +12,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.operators.reshape import free_name
 from lotline.session import work_shares
 
 MIN_ROWS_PER_SLICE = 500
@@ -30,11 +31,20 @@ class HotKeys:
     rows_per_slice: int
 
     @classmethod
-    def find(cls, rows: DataFrame, key: Column, rows_per_slice: int | None = None) -> "HotKeys":
-        """The keys with more rows than fit a slice, by default an even share of the table."""
+    def find(
+        cls,
+        rows: DataFrame,
+        key: Column,
+        rows_per_slice: int | None = None,
+        row_count: int | None = None,
+    ) -> "HotKeys":
+        """The keys with more rows than fit a slice, by default an even share of the table.
+
+        A `row_count`, or an upper bound of it, saves counting the rows.
+        """
         most_slices = work_shares(rows.sparkSession)
         if rows_per_slice is None:
-            row_count = rows.count()
+            row_count = rows.count() if row_count is None else row_count
             rows_per_slice = max(MIN_ROWS_PER_SLICE, row_count // most_slices)
             if row_count <= rows_per_slice:
                 return cls(key, {}, rows_per_slice)
@@ -85,6 +95,7 @@ def lookup_join(
     how: str = "inner",
     spread_by: Sequence[str] = ("id",),
     rows_per_slice: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Join `rows`, where a key may be hot, to `lookup`, where each key has few rows.
 
@@ -92,12 +103,13 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
-    hot = HotKeys.find(rows, F.xxhash64(*keys), rows_per_slice)
+    hot = HotKeys.find(rows, F.xxhash64(*keys), rows_per_slice, row_count)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    split = rows.withColumn("_slice", hot.one_slice(*spread_by))
-    copied = lookup.withColumn("_slice", hot.every_slice())
-    return split.join(copied, [*keys, "_slice"], how).drop("_slice")
+    salt = free_name(rows, "_slice")
+    split = rows.withColumn(salt, hot.one_slice(*spread_by))
+    copied = lookup.withColumn(salt, hot.every_slice())
+    return split.join(copied, [*keys, salt], how).drop(salt)
 
 
 def join_pinned(

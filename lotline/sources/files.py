@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with the file system that Spark takes it to be on, for use outside the JVM."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may have wildcards, names any file or folder."""
     system, location = _resolve(spark, pattern)
@@ -47,13 +53,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a file appear whole or not at all. Raises `FileExistsError` if it is there already."""
     folder, _, name = path.rpartition("/")
     hidden = f"{folder}/.{name}.{uuid4().hex}"
     system, location = _resolve(spark, hidden)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     rename(spark, hidden, path)

@@ -15,7 +15,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.make_temporary_folder(spark, _shared_folder(spark), f"lotline-{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once into a shared Parquet table, and read them from there.
 
     This cuts lineage and outlives any executor. Unlike a checkpoint, it also lets later steps
@@ -23,7 +23,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
