@@ -1,10 +1,7 @@
 """A feed in CSV files of any size that share one header."""
 
-import csv
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,29 +9,18 @@ from pyspark.sql import functions as F
 from lotline.errors import FeedError
 from lotline.model.feed import HEADERS, POSITION, TITLE, USED_COLUMNS, FeedColumn
 from lotline.operators.ranges import Ranges
-from lotline.operators.reshape import small_frame
 from lotline.sources import dialect, files
-from lotline.sources.csv_records import read_natively, read_stitched
-
-# A position is the file's number followed by this many bits for the place in the file.
-PLACE_BITS = 43
-
-# A larger file is not left to a single task.
-WHOLE_FILE_BYTES = 2**30
+from lotline.sources.csv_records import CsvRecords, read_records
 
 # Written files are worth a task each, and stay small enough to be read by one.
 MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 3_000, 1_000_000
 
-# Quoted line breaks can spread a header over several lines.
-MAX_HEADER_LINES = 100
-
 
 class CsvFeed(NamedTuple):
     """The path that was read, its header, and its records.
 
-    The rows have `source_row`, `file_name`, `malformed` for a record with more fields than the
-    header, and the wanted columns as text. `source_row` rises in file order, with gaps that
-    depend on how Spark packs files into tasks; cache or write the rows to use it in two actions.
+    The rows have `file_name`, `malformed` for a record with too many fields or broken quoting,
+    the wanted columns as text, and as `source_row` their first line's number across all files.
     """
 
     path: str
@@ -42,41 +28,24 @@ class CsvFeed(NamedTuple):
     rows: DataFrame
 
 
-def read_feed(
-    spark: SparkSession,
-    paths: Sequence[str],
-    columns: Sequence[FeedColumn] = USED_COLUMNS,
-    multiline: bool = True,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> CsvFeed:
-    """Read the first of `paths` that exists: a file, a folder or a pattern.
-
-    Files count in the order of their names. Huge ones are split among tasks, which is cheaper
-    if turning `multiline` off promises that no cell has a line break.
-    """
+def open_feed(spark: SparkSession, paths: Sequence[str]) -> tuple[str, CsvRecords]:
+    """The first of `paths` that exists, a file, a folder or a pattern, and its records."""
     path = next((path for path in paths if files.matches_anything(spark, path)), None)
     if path is None:
         raise FeedError(f"no feed at {', '.join(paths)}")
-    listing = spark.read.format("binaryFile").load(path)
-    file_names = files.input_files(listing)
-    if len(file_names) > 2 ** (63 - PLACE_BITS):
-        raise FeedError(f"{path} has too many files for one feed; load them as deliveries")
-    header = _read_header(spark, file_names)
-    if TITLE.header not in header:
+    records = read_records(spark, path)
+    if TITLE.header not in records.header:
         raise FeedError(f"{path} has no {TITLE.header} column")
+    return path, records
 
-    if multiline and not listing.where(F.col("length") > whole_file_bytes).isEmpty():
-        records = read_stitched(spark, path, header)
-    else:
-        records = read_natively(spark, path, header, len(file_names), multiline)
-    file_numbers = small_frame(spark, enumerate(file_names), "file_no bigint, file_name string")
-    file_number = F.coalesce("file_no", F.raise_error(f"{path} gained a file while it was read"))
-    rows = records.join(file_numbers, "file_name", "left").select(
-        (F.shiftleft(file_number, PLACE_BITS) + F.col("place")).alias(POSITION),
-        "file_name",
-        "malformed",
-        *bind_columns(header, F.col("cells"), columns),
-    )
+
+def read_feed(
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[FeedColumn] = USED_COLUMNS
+) -> CsvFeed:
+    """Read `columns` from the first of `paths` that exists. Files count in name order."""
+    path, (header, records) = open_feed(spark, paths)
+    cells = bind_columns(header, F.col("cells"), columns)
+    rows = records.select(F.col("line_no").alias(POSITION), "file_name", "malformed", *cells)
     return CsvFeed(path, header, rows)
 
 
@@ -85,7 +54,7 @@ def bind_columns(
 ) -> list[Column]:
     """Pick feed columns from an array of cells by exact header name; absent ones are filled in."""
     return [
-        cells[header.index(column.header)].alias(column.name)
+        F.get(cells, header.index(column.header)).alias(column.name)
         if column.header in header
         else F.lit(column.when_absent).cast("string").alias(column.name)
         for column in columns
@@ -109,19 +78,3 @@ def write_feed(feed: DataFrame, folder: str) -> None:
     tasks = min(len(order), 1 + row_count // MIN_ROWS_PER_FILE)
     dealt = feed.repartitionById(tasks, (order.index() / len(order) * tasks).cast("int"))
     write_csv(dealt.sortWithinPartitions(POSITION).drop(POSITION), folder)
-
-
-def _read_header(spark: SparkSession, file_names: Sequence[str]) -> list[str]:
-    """The first record of the first file that has one."""
-    for name in file_names:
-        start = spark.read.text(_literal_path(name)).take(MAX_HEADER_LINES)
-        lines = (row.value.removeprefix(dialect.BYTE_ORDER_MARK) + "\n" for row in start)
-        header = next(filter(None, csv.reader(lines)), None)
-        if header:
-            return header
-    return []
-
-
-def _literal_path(uri: str) -> str:
-    """A listed file's address as a path that Spark does not take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

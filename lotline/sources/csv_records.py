@@ -1,110 +1,205 @@
-"""Two ways to read CSV files that share a header: natively, and stitched together from lines.
+"""The records of CSV files of any size, read by many tasks even if cells have line breaks.
 
-Both give `file_name`, a `place` that rises within a file, `malformed` for a record with more
-fields than the header, and the `cells` of the header's columns, null where empty.
+Spark splits the files into lines. Whether a line goes on with a quoted cell depends on the lines
+before it, but only through one bit. So each split is summed up in one row, that bit is handed
+from split to split, and every split then joins its own lines into records.
+
+Broken quoting stays local. A quote inside an unquoted field is an ordinary character. Lines are
+joined only if the quote that they open is properly closed. Otherwise the opening line is
+malformed, and those that seemed to go on with it are read one by one.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from lotline.errors import FeedError
-from lotline.operators.windows import SplitWindow
-from lotline.sources import dialect
+from lotline.operators.reshape import small_frame
+from lotline.sources import dialect, files
 from lotline.sources.scratch import materialize
 
-# `monotonically_increasing_id` counts a task's rows in its lowest 33 bits.
-ROW_IN_TASK = 2**33 - 1
+# A quote that stays open over so much text is taken for broken: no task could hold the record.
+MAX_RECORD_BYTES = 2**29
+
+UNCLOSED = -1
+SPLIT = ["file_name", "split_start"]
+CONTEXT = (
+    "file_name string, split_start long, shift long, header long, inside boolean,"
+    " closer long, abandoned long"
+)
 
-# Spark keeps the text of a record with too few or too many fields, if it parses all columns.
-RAGGED = "_ragged_record"
-PARSE_OPTIONS = dialect.READ_OPTIONS | {"columnNameOfCorruptRecord": RAGGED, "columnPruning": False}
 
+class CsvRecords(NamedTuple):
+    """The header that the files share, empty if they have none, and their records.
+
+    The rows have `file_name`, the `line_no` of their first line, counted across the files in the
+    order of their names, their `cells`, null where empty, and whether they are `malformed`.
+    """
 
-def read_natively(
-    spark: SparkSession, path: str, header: Sequence[str], file_count: int, multiline: bool
-) -> DataFrame:
-    """Read with Spark's CSV source, which splits a file only if no cell has a line break."""
-    # Spark compares every file's header with the schema, if the names can form a schema.
-    checkable = len({name.lower() for name in header if name}) == len(header)
-    if not checkable and file_count > 1:
-        raise FeedError(f"{path} repeats column names; load its files as deliveries")
-    options = {**PARSE_OPTIONS, "multiLine": multiline, "enforceSchema": not checkable}
-    schema = _schema(header if checkable else _numbered(header))
-    records = spark.read.options(**options).csv(path, schema)
-    return _as_cells(records.select(*_whereabouts(), "*"), header)
+    header: list[str]
+    rows: DataFrame
 
 
-def read_stitched(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
-    """Read files of any size in parallel even though their cells may have line breaks.
+def read_records(spark: SparkSession, path: str) -> CsvRecords:
+    """Read a file, a folder or a pattern. A file with another header fails the rows' job.
 
-    The files are split into lines. A line break lies inside a cell exactly if an odd number of
-    quotes precede it in its file, which a running count tells. That costs a shuffle.
+    A record is malformed if it has more fields than the header or broken quoting, or if it
+    follows an unclosed quote and has fewer fields, as the rest of a cut-off cell would.
     """
     text = spark.read.text(path, lineSep="\n")
-    lines = text.select(*_whereabouts(), F.col("value").alias("line"))
-    line = F.col("line")
+    lines = materialize(_classified(text))
+    splits = _summaries(lines, files.input_files(text))
+    placed = lines.join(small_frame(spark, _contexts(splits), CONTEXT), SPLIT)
+    placed = placed.withColumn("line_no", F.col("row") + F.col("shift"))
+    if any(split.opens for split in splits):
+        records = _stitched(placed)
+    else:
+        records = placed.withColumn("doubtful", F.lit(False))
+
+    line, is_header = F.col("line"), F.col("line_no") == F.col("header")
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    same_header = F.transform(dialect.split_fields(record), dialect.unquote) == F.lit(list(header))
-    is_header = F.when(F.col("line_no") == 1, _require(same_header, "has another header"))
-    fields = F.from_csv(record, _schema(_numbered(header)).toDDL(), PARSE_OPTIONS)
-    records = _stitch(materialize(lines)).where(~is_header.otherwise(False))
-    parsed = records.withColumn("fields", fields).select("file_name", "place", "fields.*")
-    return _as_cells(parsed, header)
-
-
-def _stitch(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record and drop empty ones. A file's header has `line_no` 1."""
-    line, toggles = F.col("line"), F.col("toggles")
-    is_toggle = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    has_content = ~line.isin("", "\r")
-    in_order = SplitWindow(lines, ["file_name"], "place")
-    counted = in_order.with_columns(
-        toggles=in_order.running_count(is_toggle), line_no=in_order.running_count(has_content)
+    header, first = [], next((split for split in splits if split.content is not None), None)
+    if first:
+        start = lines.where(F.col("row") == first.content)
+        opens, header = start.select("opens", _cells(record)).first()
+        if opens:
+            whole = records.where(is_header & (F.col("file_name") == first.file_name))
+            (header,) = whole.select(_cells(record)).first()
+
+    same_header = _cells(record) == F.lit(header).cast("array<string>")
+    checked = F.assert_true(same_header, F.concat("file_name", F.lit(" has another header")))
+    parsed = records.where(F.when(is_header, checked.isNotNull()).otherwise(_has_content())).select(
+        "file_name",
+        "line_no",
+        "doubtful",
+        (line.contains('"') & ~line.rlike(dialect.WELL_QUOTED)).alias("broken"),
+        # As a generator's output the cells are split once, not again for each of their users.
+        F.explode(F.array(_cells(record))).alias("cells"),
     )
-
-    stays_open = toggles % 2 == 1
-    # A stray quote would glue the rest of the file into one record, so it stops the job instead.
-    opens = _require(line.rlike(dialect.ENDS_IN_OPEN_QUOTES), "has a stray quote")
-    is_piece = F.when(is_toggle & stays_open, opens).otherwise(is_toggle | stays_open)
-    pieces = F.sort_array(F.collect_list(F.struct("place", line)))["line"]
-    joined = (
-        counted.where(is_piece)
-        .groupBy("file_name", F.ceil(toggles / 2).alias("toggles"))
-        .agg(
-            F.min("place").alias("place"),
-            F.min("line_no").alias("line_no"),
-            F.array_join(pieces, "\n").alias("line"),
-        )
+    spare = F.size("cells") - len(header)
+    malformed = F.col("broken") | (spare > 0) | (F.col("doubtful") & (spare < 0))
+    rows = parsed.select("file_name", "line_no", "cells", malformed.alias("malformed"))
+    return CsvRecords([name or "" for name in header], rows)
+
+
+def _classified(text: DataFrame) -> DataFrame:
+    """Whether each line `opens` a quote, and whether an open one `stays` so or `closes` in it."""
+    line = F.col("value")
+    has_quote, continued = line.contains('"'), F.concat(F.lit('"'), line)
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row"),
+        line.alias("line"),
+        (has_quote & line.rlike(dialect.ENDS_IN_OPEN_QUOTES)).alias("opens"),
+        (~has_quote | continued.rlike(dialect.ENDS_IN_OPEN_QUOTES)).alias("stays"),
+        (has_quote & continued.rlike(dialect.WELL_QUOTED)).alias("closes"),
     )
-    return counted.where(~is_piece & has_content).unionByName(joined)
 
 
-def _as_cells(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    cells = _numbered(header)
-    too_many = F.array_size(dialect.split_fields(F.col(RAGGED))) > len(header)
-    malformed = F.coalesce(too_many, F.lit(False)).alias("malformed")
-    renamed = records.toDF("file_name", "place", *cells, RAGGED)
-    return renamed.select("file_name", "place", malformed, F.array(*cells).alias("cells"))
+def _has_content() -> Column:
+    return ~F.col("line").isin("", "\r")
+
+
+def _flips() -> Column:
+    """A line that ends inside quotes exactly if it begins outside them."""
+    return F.col("opens") & F.col("closes")
 
 
-def _numbered(header: Sequence[str]) -> list[str]:
-    return [f"_{index}" for index in range(len(header))]
+def _settles() -> Column:
+    """A line that ends the same way however it begins."""
+    return F.when(F.col("opens"), ~F.col("closes")).otherwise(~F.col("stays"))
 
 
-def _schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*names, RAGGED)])
+def _summaries(lines: DataFrame, file_names: list[str]) -> list[Row]:
+    """One row per split, in the feed's order: no more than Spark itself keeps for its tasks."""
+    row = F.col("row")
+    splits = lines.groupBy(SPLIT).agg(
+        F.min(row).alias("first"),
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+        F.bool_or("opens").alias("opens"),
+        F.min(F.when(_has_content(), row)).alias("content"),
+        F.min(F.when(~F.col("stays"), row)).alias("ending"),
+        F.min(F.when(F.col("closes"), row)).alias("closing"),
+        F.max(F.when(_settles(), row).otherwise(-1)).alias("settling"),
+        F.max_by("opens", F.when(_settles(), row)).alias("settled"),
+        F.collect_list(F.when(_flips(), row)).alias("flips"),
+    )
+    later_flips = F.size(F.filter("flips", lambda flip: flip > F.col("settling")))
+    order = {name: number for number, name in enumerate(file_names)}
+    found = splits.withColumn("flips", later_flips).collect()
+    return sorted(found, key=lambda split: (order[split.file_name], split.split_start))
+
 
+def _contexts(splits: list[Row]) -> list[tuple]:
+    """What each split must know of the others.
 
-def _whereabouts() -> list[Column]:
-    """A task reads fewer rows than a split has bytes, so places never reach the next split's."""
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(ROW_IN_TASK)
-    place = F.col("_metadata.file_block_start") + row_in_task
-    return [F.col("_metadata.file_path").alias("file_name"), place.alias("place")]
+    That is the `shift` from its rows to line numbers, the line of its file's `header`, whether it
+    begins `inside` quotes, and the `closer`: the line that closes a quote which it leaves open.
+    If the split closes a quote that was open for too long, that line is `abandoned`.
+    """
+    known, line_no, file_name = [], 1, None
+    for split in splits:
+        if split.file_name != file_name:
+            file_name, header, inside = split.file_name, 0, False
+        shift = line_no - split.first
+        if not header and split.content is not None:
+            header = split.content + shift
+        known.append((shift, header, inside))
+        inside = (inside if split.settled is None else split.settled) != bool(split.flips % 2)
+        line_no += split.lines
+
+    ends, spanned, file_name = [], Counter(), None
+    for split, (shift, _, inside) in zip(reversed(splits), reversed(known), strict=True):
+        if split.file_name != file_name:
+            file_name, closer = split.file_name, UNCLOSED
+        leaves_to = closer
+        if split.ending is not None:
+            closer = split.ending + shift if split.ending == split.closing else UNCLOSED
+        elif inside:
+            spanned[closer] += split.bytes
+        ends.append((leaves_to, closer))
+
+    too_far = {closer for closer, size in spanned.items() if size > MAX_RECORD_BYTES}
+    return [
+        (split.file_name, split.split_start, *before)
+        + (UNCLOSED if later in too_far else later, own if own in too_far else UNCLOSED)
+        for split, before, (later, own) in zip(splits, known, reversed(ends), strict=True)
+    ]
+
+
+def _stitched(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record. One is `doubtful` if it began inside an unclosed quote."""
+    split = Window.partitionBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    earlier, later = split.orderBy("row"), split.orderBy(F.desc("row"))
+    stays, closes, line_no = F.col("stays"), F.col("closes"), F.col("line_no")
+
+    flipped = F.count_if(_flips()).over(earlier) % 2 == 1
+    settled = F.last(F.when(_settles(), F.col("opens") != F.col("flipped")), True).over(earlier)
+    goes_on = (F.coalesce(settled, "inside") != F.col("flipped")) & (stays | closes)
+    ending = F.last(F.when(closes, line_no).when(~stays, UNCLOSED), True).over(later)
+    linked = lines.withColumn("flipped", flipped).withColumns(
+        {"doubtful": goes_on, "closer": F.coalesce(ending, "closer")}
+    )
+
+    doubtful = F.col("doubtful")
+    last_line = F.when(doubtful & closes, line_no).when(doubtful | F.col("opens"), F.col("closer"))
+    last_line = F.when(last_line != F.col("abandoned"), last_line).otherwise(UNCLOSED)
+    pieces = linked.select(
+        "file_name", "header", last_line.alias("last_line"), line_no, doubtful, "line"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, "line")))["line"]
+    is_piece = F.col("last_line") != UNCLOSED
+    joined = pieces.where(is_piece).groupBy("file_name", "header", "last_line").agg(
+        F.min(line_no).alias("line_no"),
+        F.bool_and(doubtful).alias("doubtful"),
+        F.array_join(in_order, "\n").alias("line"),
+    )
+    return pieces.where(~is_piece).unionByName(joined)
 
 
-def _require(condition: Column, complaint: str) -> Column:
-    """True, or a failure that names the row's file."""
-    return F.assert_true(condition, F.concat("file_name", F.lit(f" {complaint}"))).isNull()
+def _cells(record: Column) -> Column:
+    fields = F.when(record.contains('"'), F.transform(dialect.split_fields(record), dialect.unquote))
+    return F.transform(fields.otherwise(F.split(record, ",")), lambda cell: F.when(cell != "", cell))

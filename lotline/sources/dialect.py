@@ -27,7 +27,9 @@ QUOTED = f'{OPEN_QUOTES}"'
 FIELD_IN_FILE = rf"(?:{QUOTED})?+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 RECORD = rf"(?!\r?\n|\z){FIELD_IN_FILE}(?:,{FIELD_IN_FILE})*+"
 FIELD_AFTER_COMMA = rf",((?:{QUOTED})?+[^,]*+)"
-ENDS_IN_OPEN_QUOTES = rf'\A(?:(?:{QUOTED}|(?!"))[^,]*+,)*+{OPEN_QUOTES}\z'
+SOUND_FIELD = rf'(?:{QUOTED}|(?!")[^,]*+)'
+ENDS_IN_OPEN_QUOTES = rf"\A(?:{SOUND_FIELD},)*+{OPEN_QUOTES}\z"
+WELL_QUOTED = rf"\A(?:{SOUND_FIELD},)*+{SOUND_FIELD}\r?\z"
 
 
 def split_records(text: Column) -> Column:

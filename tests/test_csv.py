@@ -16,7 +16,9 @@ from lotline.model.tables import TABLES
 from lotline.plans.feed.jobs import feed_files_scan, feed_files_shape
 from lotline.plans.loading import jobs as loading
 from lotline.plans.loading import steps
-from lotline.sources.csv_feed import WHOLE_FILE_BYTES, read_feed, write_feed
+from lotline.plans.loading.refresh import load_csv
+from lotline.sources.csv_feed import read_feed, write_feed
+from lotline.sources.dataset import RUN_TIME
 from lotline.sources.deliveries import read_folder, read_records
 from lotline.sources.dialect import BYTE_ORDER_MARK
 from lotline.specs import spec_sql
@@ -51,11 +53,10 @@ def test_a_feed_needs_a_file_and_a_title_column(spark, tmp_path, text):
         read_feed(spark, [str(tmp_path / "feed.csv")])
 
 
-@pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["whole", "stitched"])
 @pytest.mark.parametrize("header", ['"Zip",Property_Title,"No\ntes"', "Zip,Property_Title,Zip"])
-def test_cells_are_bound_by_header_and_left_untouched(spark, tmp_path, header, limit):
+def test_cells_are_bound_by_header_and_left_untouched(spark, tmp_path, header):
     text = f'{BYTE_ORDER_MARK}{header}\n\n007," a, ""b""\r\nc\\",x\n008\n009,long,x,\n'
-    feed = read_feed(spark, [write(tmp_path / "feed.csv", text)], whole_file_bytes=limit)
+    feed = read_feed(spark, [write(tmp_path / "feed.csv", text)])
     assert in_order(feed, "zip", "property_title", "city", "rehab_calculation", "malformed") == [
         ("007", ' a, "b"\r\nc\\', None, "0", False),
         ("008", None, None, "0", False),
@@ -69,7 +70,7 @@ def test_file_order_holds_across_splits_and_files(spark, tmp_path, settings):
     for name, numbers in {**parts, "c.csv.gz": range(900, 950)}.items():
         content = "".join(f"{line}\n" for line in ["Property_Title", *numbers]).encode()
         (tmp_path / name).write_bytes(content if name in parts else gzip.compress(content))
-    feed = read_feed(spark, [str(tmp_path)], multiline=False)
+    feed = read_feed(spark, [str(tmp_path)])
     assert in_order(feed, "property_title") == [(str(n),) for n in range(1200)]
     assert feed.rows.select("source_row").distinct().count() == 1200
 
@@ -86,7 +87,8 @@ def test_a_feed_keeps_its_order_through_many_written_files(spark, tmp_path, monk
 
 
 def test_a_big_file_with_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": 9_000, "spark.sql.adaptive.enabled": False})
+    settings({"spark.sql.files.maxPartitionBytes": 3_000, "spark.sql.adaptive.enabled": False})
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 32})
     dice = random.Random(0)
     pieces = ["a", ",", '"', "\n", "\r\n", "\n\n", "\r", "\nb,c\n"]
     rows = [(str(n), "".join(dice.choices(pieces, k=n % 7)) or None) for n in range(3000)]
@@ -94,24 +96,52 @@ def test_a_big_file_with_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_p
     with open(tmp_path / "feed.csv", "w", newline="") as file:
         for row in [("Property_Title", "City"), (), *rows]:
             csv.writer(file, lineterminator=dice.choice(["\n", "\r\n"])).writerow(row)
-    feed = read_feed(spark, [str(tmp_path)], whole_file_bytes=10_000)
+    feed = read_feed(spark, [str(tmp_path)])
     assert in_order(feed, "property_title", "city") == rows
     tasks = values(feed.rows.groupBy(F.spark_partition_id()).count(), "count")
     assert max(tasks)[0] < len(rows) / 4
 
 
-@pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["whole", "stitched"])
-def test_files_with_different_headers_are_not_read_as_one_feed(spark, tmp_path, limit):
+def test_files_with_different_headers_are_not_read_as_one_feed(spark, tmp_path):
     write(tmp_path / "a.csv", "Property_Title,City\nA,Aton\n")
     write(tmp_path / "b.csv", "City,Property_Title\nBeton,B\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="header"):
-        read_feed(spark, [str(tmp_path)], whole_file_bytes=limit).rows.collect()
+        read_feed(spark, [str(tmp_path)]).rows.collect()
 
 
-def test_a_stray_quote_in_a_big_file_stops_the_read(spark, tmp_path):
-    path = write(tmp_path / "a.csv", 'Property_Title\n5" pipe\nB\n')
-    with pytest.raises(PySparkException, match="a.csv has a stray quote"):
-        read_feed(spark, [path], whole_file_bytes=0).rows.collect()
+def test_line_endings_stray_quotes_and_leading_lines_change_no_title(warehouse, tmp_path):
+    texts = [
+        'Property_Title,City\r\n"a\r\nb",X\r\n"a\nb",X\r\n',
+        "Property_Title,City\r\nA,X\nB,Y\r\n",
+        "\n" * 101 + 'Property_Title,City\nA\r\n5" pipe,Z\nC,"cut\noff',
+    ]
+    for number, text in enumerate(texts):
+        write(tmp_path / "feed" / f"{number}.csv", text)
+    result = load_csv([str(tmp_path / "feed")], warehouse, RUN_TIME)
+    titles = sorted_values(result.release.tables.properties, "id", "property_id")
+    assert titles == list(enumerate(["a\r\nb", "a\nb", "A", "B", '5" pipe'], start=1))
+    assert result.rejected["malformed"] == 2
+
+
+@pytest.mark.parametrize("split_bytes", [7, 2**20])
+def test_broken_quoting_harms_only_its_own_line(spark, tmp_path, settings, split_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    text = 'Property_Title,City\nA,"open\nB,X\n\nC,"two\nlines"\nD,"shut"x\nE,"\n"\nF,"last\nG,Y\n'
+    feed = read_feed(spark, [write(tmp_path / "feed.csv", text)])
+    rows = in_order(feed, "property_title", "city", "malformed")
+    assert [title for title, _, malformed in rows if malformed] == ["A", "D", "F"]
+    sound = [("B", "X"), ("C", "two\nlines"), ("E", "\n"), ("G", "Y")]
+    assert [row[:2] for row in rows if not row[2]] == sound
+
+
+@pytest.mark.parametrize("ending", ["", 'Z,5"\n'], ids=["never closed", "closed far away"])
+def test_an_open_quote_does_not_gather_the_file(spark, tmp_path, settings, monkeypatch, ending):
+    settings({"spark.sql.files.maxPartitionBytes": 1_000})
+    monkeypatch.setattr("lotline.sources.csv_records.MAX_RECORD_BYTES", 5_000)
+    text = 'Property_Title,City\nA,"open\n' + "".join(f"{n},X\n" for n in range(2000)) + ending
+    feed = read_feed(spark, [write(tmp_path / "feed.csv", text)])
+    expected = [("A", True), *((str(n), False) for n in range(2000))] + [("Z", False)] * bool(ending)
+    assert in_order(feed, "property_title", "malformed") == expected
 
 
 def test_file_shapes_equal_those_from_pythons_reader(spark, data_dir):
