@@ -64,7 +64,7 @@ def build_parser() -> Parser:
 
     add(commands.extract, _database, _warehouse, _catalog)
     add(commands.upsert, _feed, _warehouse, _run_time, _catalog)
-    add(commands.append_prices, _feed, _warehouse, _run_time)
+    add(commands.append_prices, _feed, _warehouse, _run_time, _catalog)
 
     delete = add(commands.delete, _warehouse, _catalog)
     delete.add_argument("--where", required=True, help="a SQL condition on properties")
@@ -88,7 +88,7 @@ def build_parser() -> Parser:
     export = add(commands.export, _tables)
     export.add_argument("folder", help="a folder that does not exist yet")
 
-    stream = add(commands.stream, _warehouse)
+    stream = add(commands.stream, _warehouse, _catalog)
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder where Parquet files arrive")
     stream.add_argument("--properties", help="another warehouse to read properties from at start")
@@ -105,12 +105,6 @@ def build_parser() -> Parser:
 
 def _feed(parser: Parser) -> None:
     parser.add_argument("paths", nargs="+", help="CSV files or folders; the first found is read")
-    parser.add_argument(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="promise that no cell has a line break, which saves huge files a shuffle",
-    )
 
 
 def _warehouse(parser: Parser) -> None:
@@ -133,7 +127,7 @@ def _run_time(parser: Parser) -> None:
 
 
 def _catalog(parser: Parser) -> None:
-    parser.add_argument("--catalog", metavar="DATABASE", help="point this database at the result")
+    parser.add_argument("--catalog", metavar="DATABASE", help="show the tables there from now on")
 
 
 def _database(parser: Parser) -> None:

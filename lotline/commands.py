@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.errors import FeedError
-from lotline.model.tables import PROPERTIES
+from lotline.model.tables import PROPERTIES, Table
 from lotline.plans.loading import field_config, refresh, transfer
 from lotline.plans.loading.export import export_feed
 from lotline.plans.loading.reset import reset_database
@@ -48,7 +48,7 @@ STREAMS: dict[str, Callable[[Callable[[], DataFrame]], StreamJob]] = {
 def load(spark: SparkSession, given: Namespace) -> None:
     """Replace the four tables by a CSV feed."""
     warehouse = Warehouse(spark, given.warehouse)
-    result = refresh.load_csv(given.paths, warehouse, given.run_time, given.strict, given.multiline)
+    result = refresh.load_csv(given.paths, warehouse, given.run_time, given.strict)
     if not result.published:
         raise FeedError("the feed was refused, and the old tables stay in service")
     _update_catalog(warehouse, given)
@@ -67,7 +67,7 @@ def load_fields(spark: SparkSession, given: Namespace) -> None:
         targets = field_config.parse_config(files.read_text(spark, given.fields))
     else:
         targets = field_config.default_config()
-    feed = read_feed(spark, given.paths, field_config.feed_columns(targets), given.multiline)
+    feed = read_feed(spark, given.paths, field_config.feed_columns(targets))
     warehouse = Warehouse(spark, given.warehouse)
     release = field_config.load_configured(feed.rows, targets, warehouse, given.run_time)
     _print(field_config.fill_report(release, targets))
@@ -98,8 +98,9 @@ def upsert(spark: SparkSession, given: Namespace) -> None:
 
 def append_prices(spark: SparkSession, given: Namespace) -> None:
     """Add a CSV feed's prices to the valuation history under the run date."""
-    feed = materialize(_feed(spark, given))
-    append_feed_prices(feed, Warehouse(spark, given.warehouse), given.run_time)
+    warehouse = Warehouse(spark, given.warehouse)
+    append_feed_prices(materialize(_feed(spark, given)), warehouse, given.run_time)
+    _update_catalog(warehouse, given)
 
 
 def delete(spark: SparkSession, given: Namespace) -> None:
@@ -115,15 +116,22 @@ def delete(spark: SparkSession, given: Namespace) -> None:
 def reset(spark: SparkSession, given: Namespace) -> None:
     """Start over with four empty tables and the summary view."""
     warehouse = Warehouse(spark, given.warehouse)
-    database = _catalog(warehouse, given.catalog)
+    database = warehouse.database(given.catalog)
     reset_database(warehouse, database)
     _print(database.columns())
 
 
 def verify(spark: SparkSession, given: Namespace) -> None:
     """Write and print all standing reports."""
-    output = Warehouse(spark, given.reports)
-    sizes = verify_tables(_source(spark, given).location, output)
+    source, output = _source(spark, given), Warehouse(spark, given.reports)
+
+    def location(table: Table) -> str:
+        if isinstance(source, Release) and source.hides_rows(table.name):
+            scratch_copy = Warehouse.at(spark).replace({table.name: source.table(table.name)})
+            return scratch_copy.location(table)
+        return source.location(table)
+
+    sizes = verify_tables(location, output)
     written = output.current()
     for row in sizes.orderBy("position").collect():
         print(row.report)
@@ -156,6 +164,8 @@ def stream(spark: SparkSession, given: Namespace) -> None:
     home = Warehouse(spark, given.properties or given.warehouse)
     job = STREAMS[given.job](lambda: home.current().table(PROPERTIES.name))
     warehouse = Warehouse(spark, given.warehouse)
+    job.declare_outputs(warehouse)
+    _update_catalog(warehouse, given)
     job.start(given.inbox, warehouse, given.files_per_batch, given.interval).awaitTermination()
 
 
@@ -165,7 +175,7 @@ def run(spark: SparkSession, given: Namespace) -> None:
 
 
 def _feed(spark: SparkSession, given: Namespace) -> DataFrame:
-    return read_feed(spark, given.paths, multiline=given.multiline).rows
+    return read_feed(spark, given.paths).rows
 
 
 def _source(spark: SparkSession, given: Namespace) -> Dataset | Release:
@@ -179,13 +189,9 @@ def _database(spark: SparkSession, given: Namespace) -> Database:
     return Database(spark, given.url, given.user, password, given.connections)
 
 
-def _catalog(warehouse: Warehouse, name: str) -> CatalogDatabase:
-    return CatalogDatabase.create(warehouse.spark, name, f"{warehouse.root}/_catalog")
-
-
 def _update_catalog(warehouse: Warehouse, given: Namespace) -> None:
     if given.catalog:
-        _catalog(warehouse, given.catalog).register(warehouse.current().location)
+        warehouse.show_in(given.catalog)
 
 
 def _deliver(rows: DataFrame, given: Namespace) -> None:

@@ -18,9 +18,6 @@ from lotline.session import work_shares
 MIN_ROWS_PER_SLICE = 500
 SAMPLED_PER_SLICE = 30
 
-# Any key beyond the most frequent thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -40,6 +37,7 @@ class HotKeys:
     ) -> "HotKeys":
         """The keys with more rows than fit a slice, by default an even share of the table.
 
+        There are no more of them than slices, so their number follows the size of the cluster.
         A `row_count`, or an upper bound of it, saves counting the rows.
         """
         most_slices = work_shares(rows.sparkSession)
@@ -54,8 +52,7 @@ class HotKeys:
             .groupBy(key.alias("key"))
             .count()
             .where(F.col("key").isNotNull() & (F.col("count") > full_slice))
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .collect()
         )
         slices = {value: min(most_slices, ceil(count / full_slice)) for value, count in frequent}
         return cls(key, slices, rows_per_slice)

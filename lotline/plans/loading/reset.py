@@ -1,5 +1,7 @@
 """Starting over with four empty tables."""
 
+import hashlib
+
 from lotline.model.tables import TABLES
 from lotline.operators.reshape import small_frame
 from lotline.sources.catalog import CatalogDatabase
@@ -9,9 +11,16 @@ from lotline.sources.warehouse import Release, Warehouse
 def reset_database(warehouse: Warehouse, database: CatalogDatabase) -> Release:
     """Publish four empty, typed tables, and recreate their catalog entries and the summary view.
 
-    The view goes by table name, so it shows whatever is loaded or inserted later.
+    The view goes by table name and every later release repoints the tables, so it shows
+    whatever is loaded, appended or deleted afterwards.
     """
-    empty = {table.name: small_frame(warehouse.spark, [], table.schema) for table in TABLES}
-    release = warehouse.replace(empty)
-    database.register(release.location)
-    return release
+    draft = warehouse.draft()
+    draft.replace_all({each.name: small_frame(warehouse.spark, [], each.schema) for each in TABLES})
+    draft.register(database)
+    return draft.publish()
+
+
+def database_for(warehouse: Warehouse, name: str | None = None) -> CatalogDatabase:
+    """The named database, else the one that shows the warehouse, else one named after its root."""
+    derived = f"lotline_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
+    return warehouse.database(name or warehouse.current().catalog or derived)

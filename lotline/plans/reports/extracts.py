@@ -13,7 +13,7 @@ from lotline.plans.current import is_type
 from lotline.plans.maintenance.valuations import price_table
 from lotline.plans.quality.totals import AMOUNTS, child_rows_per_property
 from lotline.plans.reports import breakdowns, listings
-from lotline.plans.reports.search import OVERVIEW_VIEW, run_sql
+from lotline.plans.reports.search import run_sql
 from lotline.plans.reports.summary import Summary
 from lotline.sources.catalog import SUMMARY_VIEW
 from lotline.sources.dataset import Dataset
@@ -88,8 +88,8 @@ def child_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows SQL users find in each table and in the summary."""
-    counts = [f"SELECT '{table.name}', count(*) FROM {table.name}" for table in TABLES]
-    counts.append(f"SELECT '{SUMMARY_VIEW}', zeroifnull(sum(summary_rows)) FROM {OVERVIEW_VIEW}")
+    names = [*(table.name for table in TABLES), SUMMARY_VIEW]
+    counts = [f"SELECT '{name}', count(*) FROM {name}" for name in names]
     sizes = run_sql(Dataset(spark, data_dir).tables, " UNION ALL ".join(counts))
     return sizes.toDF("name", "row_count")
 

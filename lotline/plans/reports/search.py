@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lotline.model.tables import Tables
 from lotline.plans.reports.summary import Summary
-from lotline.sources.catalog import SUMMARY_VIEW, VIEWS_LOCK, publish_views
+from lotline.sources.catalog import VIEWS_LOCK, publish_views
 
 OVERVIEW_VIEW = "property_overview"
 
@@ -43,12 +43,9 @@ def run_sql(tables: Tables, text: str, parameters: Mapping[str, object] | None =
     The overview has each property once, with its prices and its number of summary rows. Values
     for `:name` markers are bound by Spark, never pasted into the text.
     """
-    summary = Summary.of(tables)
-    # Looking for properties with very many summary rows pays only if the text reads those.
-    spelled_out = summary.rows() if SUMMARY_VIEW in text.lower() else None
     with VIEWS_LOCK:
-        publish_views(tables, spelled_out)
-        summary.weighted().createOrReplaceTempView(OVERVIEW_VIEW)
+        publish_views(tables)
+        Summary.of(tables).weighted().createOrReplaceTempView(OVERVIEW_VIEW)
         return tables.properties.sparkSession.sql(text, args=dict(parameters or {}))
 
 

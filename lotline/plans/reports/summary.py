@@ -8,14 +8,14 @@ weigh one row per property instead, and rankings spell out the few leading prope
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.model.feed import SUMMARY_PRICES, Price
 from lotline.model.tables import KEY, Tables
 from lotline.operators.reshape import pin, pivot_max, top_per_key
-from lotline.operators.skew import HotKeys, join_pinned
-from lotline.session import in_parallel, task_slots
+from lotline.operators.skew import join_pinned
+from lotline.sources.catalog import spelled_out_sql
 from lotline.sources.scratch import materialize
 
 DETAILS = (
@@ -34,9 +34,6 @@ DETAILS = (
 DUES = {"dues": "hoa_dues", "frequency": "hoa_frequency"}
 ESTIMATE = {"estimate_amount": "rehab_estimate", "scope": "rehab_scope"}
 
-# A task pairs about this many of a property's dues with as many of its estimates.
-VERSIONS_PER_SLICE = 500
-
 
 def largest_prices(valuations: DataFrame, prices: Sequence[Price] = SUMMARY_PRICES) -> DataFrame:
     """Per property, its largest value of each type, whatever its sign or date."""
@@ -70,23 +67,12 @@ class Summary:
         """The same summary with its valuations read once, for running many reports on it."""
         return replace(self, priced=materialize(self.priced))
 
-    def rows(self, versions_per_slice: int = VERSIONS_PER_SLICE) -> DataFrame:
-        """All summary rows.
-
-        A property with very many dues or estimates is cut into a grid, dues along one side
-        and estimates along the other, and each cell of the grid is joined in its own task.
-        """
-        many_dues, many_estimates = in_parallel(
-            self.priced.sparkSession,
-            lambda child: HotKeys.find(child, F.col(KEY), versions_per_slice),
-            [self.hoa_details, self.rehab_estimates],
-        )
-        if many_dues or many_estimates:
-            joined = self._join_in_grid(many_dues, many_estimates)
-        else:
-            joined = self.priced.join(self.dues, KEY, "left").join(self.estimates, KEY, "left")
-        shown = self.priced.drop("created_at").columns
-        return joined.select(*shown, *DUES.values(), *ESTIMATE.values(), "created_at")
+    def rows(self) -> DataFrame:
+        """All summary rows, by the definition of the view."""
+        spark, parts = self.priced.sparkSession, vars(self)
+        prices = self.priced.drop(KEY, *DETAILS, "created_at").columns
+        markers = {name: f"{{{name}}}" for name in parts}
+        return spark.sql(spelled_out_sql(spark, prices, **markers), **parts)
 
     def weighted(self) -> DataFrame:
         """One row per property, with its numbers of dues, of estimates and of `summary_rows`."""
@@ -112,26 +98,6 @@ class Summary:
             .limit(limit)
         )
 
-    def _join_in_grid(self, many_dues: HotKeys, many_estimates: HotKeys) -> DataFrame:
-        def place(rows: DataFrame, across: Column, down: Column) -> DataFrame:
-            return rows.withColumn("_across", across).withColumn("_down", down)
-
-        every_across, every_down = many_dues.every_slice(), many_estimates.every_slice()
-        dues = place(self.dues, many_dues.one_slice(*DUES.values()), every_down)
-        own_down = many_estimates.one_slice(*ESTIMATE.values())
-        estimates = place(self.estimates, every_across, own_down)
-        cell = [KEY, "_across", "_down"]
-        # The cells are spread by hand, since a broadcast join would leave them all in one task.
-        grid = place(self.priced, every_across, every_down)
-        spread = grid.repartition(task_slots(grid.sparkSession), *cell)
-        # A hot property has children, so a slice that happens to be empty must not show as nulls.
-        return (
-            spread.join(dues.withColumn("_has_dues", F.lit(True)), cell, "left")
-            .where(F.col("_has_dues") | ~many_dues.is_hot)
-            .join(estimates.withColumn("_has_estimate", F.lit(True)), cell, "left")
-            .where(F.col("_has_estimate") | ~many_estimates.is_hot)
-        )
-
 
 def first_versions(versions: DataFrame, leaders: DataFrame, limit: int) -> DataFrame:
     """The `limit` lowest dues or estimates of each of the pinned `leaders`."""

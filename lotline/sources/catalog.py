@@ -1,7 +1,7 @@
 """The tables and the summary view by name, for people who work in SQL."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from importlib import resources
@@ -15,40 +15,62 @@ from pyspark.sql.types import StructType
 from lotline.errors import LotlineError
 from lotline.functions.numbers import rounded_quotient
 from lotline.model.feed import SUMMARY_PRICES
-from lotline.model.tables import TABLES, Table, Tables
+from lotline.model.tables import KEY, TABLES, Table, Tables
 from lotline.operators.reshape import as_rows, small_frame, union_all
-from lotline.session import in_parallel
+from lotline.session import in_parallel, task_slots
 from lotline.sources.scratch import scratch_folder
 
 SUMMARY_VIEW = "property_summary"
 BYTES_PER_MB = 1024 * 1024
 
+# A task pairs about this many of a property's dues with as many of its estimates.
+VERSIONS_PER_SLICE = 500
+
+# The session setting that names the warehouse which the temporary views follow, if any.
+VIEWS_SOURCE = "spark.lotline.views.source"
+
 # Hold this from publishing views until SQL on them is resolved, or another thread may swap them.
 VIEWS_LOCK = RLock()
 
 
-def summary_sql(qualify: Callable[[str], str] = str) -> str:
+def summary_sql(spark: SparkSession, qualify: Callable[[str], str] = str) -> str:
     """The summary view's definition, over tables whose names pass through `qualify`."""
-    template = resources.files(__package__).joinpath(f"{SUMMARY_VIEW}.sql").read_text("utf-8")
-    largest = (
+    largest = ", ".join(
         f"max(if(valuation_type = '{price.valuation_type}', estimated_value, NULL)) AS {price.name}"
         for price in SUMMARY_PRICES
     )
+    properties, *children, valuations = (qualify(table.name) for table in TABLES)
+    prices = f"(SELECT {KEY}, {largest} FROM {valuations} GROUP BY {KEY})"
+    priced = f"{properties} LEFT JOIN {prices} USING ({KEY})"
+    return spelled_out_sql(spark, [price.name for price in SUMMARY_PRICES], priced, *children)
+
+
+def spelled_out_sql(
+    spark: SparkSession, prices: Sequence[str], priced: str, hoa_details: str, rehab_estimates: str
+) -> str:
+    """The summary of the properties in the relation `priced`, which has the columns `prices`."""
+    template = resources.files(__package__).joinpath(f"{SUMMARY_VIEW}.sql").read_text("utf-8")
     return template.format(
-        price_names=", ".join(price.name for price in SUMMARY_PRICES),
-        largest_prices=", ".join(largest),
-        **{table.name: qualify(table.name) for table in TABLES},
+        price_names=", ".join(prices),
+        priced=priced,
+        hoa_details=hoa_details,
+        rehab_estimates=rehab_estimates,
+        versions_per_slice=VERSIONS_PER_SLICE,
+        tasks=task_slots(spark),
     )
 
 
-def publish_views(tables: Tables, summary: DataFrame | None = None) -> None:
-    """Name the four tables and their summary in this session, optionally a ready-made one."""
+def publish_views(tables: Tables, source: str = "") -> None:
+    """Name the four tables and their summary in this session.
+
+    If `source` is their warehouse's root, the views follow what this session publishes there.
+    """
+    spark = tables.properties.sparkSession
     with VIEWS_LOCK:
         for name, rows in tables.by_name().items():
             rows.createOrReplaceTempView(name)
-        if summary is None:
-            summary = tables.properties.sparkSession.sql(summary_sql())
-        summary.createOrReplaceTempView(SUMMARY_VIEW)
+        spark.sql(summary_sql(spark)).createOrReplaceTempView(SUMMARY_VIEW)
+        spark.conf.set(VIEWS_SOURCE, source)
 
 
 @dataclass(frozen=True)
@@ -86,8 +108,17 @@ class CatalogDatabase:
                 schema=StructType.fromDDL(table.schema),
                 description=table.description,
             )
-        view = self.qualify(SUMMARY_VIEW)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS\n{summary_sql(self.qualify)}")
+        view, definition = self.qualify(SUMMARY_VIEW), summary_sql(self.spark, self.qualify)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS\n{definition}")
+
+    def repoint(self, location_of: Callable[[Table], str]) -> None:
+        """Move the registered tables to other folders, with no moment in which one is missing."""
+        if not self.spark.catalog.tableExists(self.qualify(SUMMARY_VIEW)):
+            self.register(location_of)
+            return
+        for table in TABLES:
+            statement = f"ALTER TABLE {self.qualify(table.name)} SET LOCATION {{path}}"
+            self.spark.sql(statement, path=location_of(table))
 
     def base_tables(self) -> list[str]:
         """The sorted names of the database's tables, without views."""
@@ -120,8 +151,12 @@ class CatalogDatabase:
     def _analyze(self, name: str) -> tuple[str, str | None, int, int]:
         self.spark.sql(f"ANALYZE TABLE {self.qualify(name)} COMPUTE STATISTICS")
         entry = self._describe(self.qualify(name))
-        statistics = entry["statistics"]
-        return name, entry.get("comment"), statistics["num_rows"], statistics["size_in_bytes"]
+        rows, size = (entry["statistics"][figure] for figure in ("num_rows", "size_in_bytes"))
+        if rows and not size:
+            # Spark's statistics cannot measure a table whose location is a pattern of folders.
+            parts = self.table(name).select("_metadata.file_path", "_metadata.file_size").distinct()
+            (size,) = parts.agg(F.sum("file_size")).first()
+        return name, entry.get("comment"), rows, size
 
     def _describe(self, qualified_name: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {qualified_name} AS JSON").first()[0])

@@ -3,7 +3,8 @@
 Parquet has no transactions, and overwriting four tables in place would show readers a mix of
 two loads. So a job writes to new folders, and then publishes one small file that names the
 folders of every table. Readers follow the newest such release. Nothing is overwritten or
-removed, so a failed job harms no reader and earlier releases stay readable.
+removed, so a failed job harms no reader and earlier releases stay readable. A release may name a
+database of Spark's catalog, which every later publication then points at the new folders.
 
     <root>/<table>/7-<random name>/*.parquet
     <root>/_releases/0000000007.json
@@ -12,7 +13,7 @@ removed, so a failed job harms no reader and earlier releases stay readable.
 import json
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from uuid import uuid4
 
@@ -20,16 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.errors import LotlineError, PublishConflictError
-from lotline.model.tables import Table, Tables
+from lotline.model.tables import TABLES, Table, Tables
 from lotline.operators.reshape import last_per_key, small_frame
 from lotline.session import in_parallel
 from lotline.sources import files
+from lotline.sources.catalog import VIEWS_SOURCE, CatalogDatabase, publish_views
 from lotline.sources.scratch import scratch_folder
 
 # This many folders that hold equally many writes are merged into one. A table that grows by n
 # writes then has about log n folders, and each row is rewritten about log n times.
 MERGE_WIDTH = 8
 
+PART = "part"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -37,16 +41,20 @@ class Layout:
 
     A table with a `key` takes upserts: of the rows written for a key, the one that sorts last
     by the `precedence` expressions counts, and is shown if it meets the condition `live`.
+
+    With a `partition`, an integer expression with few values, each folder has a subfolder per
+    value, sorted by the key. Looking up some rows then opens only the subfolders they can be in.
     """
 
     schema: str
     key: Sequence[str] = ()
     precedence: Sequence[str] = ()
     live: str = "true"
+    partition: str | None = None
     folders: Mapping[str, int] = field(default_factory=dict)
 
     def stored_in(self, folders: Mapping[str, int]) -> "Layout":
-        return Layout(self.schema, self.key, self.precedence, self.live, folders)
+        return replace(self, folders=folders)
 
 
 @dataclass(frozen=True)
@@ -75,7 +83,7 @@ class Warehouse:
         """The tables as they were published, first under number 1."""
         content = json.loads(files.read_text(self.spark, self.release_path(number)))
         layouts = {name: Layout(**layout) for name, layout in content["tables"].items()}
-        return Release(self, number, layouts, content["counters"])
+        return Release(self, number, layouts, content["counters"], content.get("catalog"))
 
     def release_path(self, number: int) -> str:
         return f"{self.root}/_releases/{number:010d}.json"
@@ -89,6 +97,18 @@ class Warehouse:
         draft.replace_all(tables)
         return draft.publish()
 
+    def database(self, name: str) -> CatalogDatabase:
+        """The catalog's database of this name, created for this warehouse if there is none."""
+        return CatalogDatabase.create(self.spark, name, f"{self.root}/_catalog")
+
+    def show_in(self, database: str) -> "Release":
+        """Make a database of the catalog show the four tables and their summary from now on."""
+        draft = self.draft()
+        if draft.catalog == database:
+            return self.current()
+        draft.register(self.database(database))
+        return draft.publish()
+
     def obsolete_folders(self, keep: int = 1) -> list[str]:
         """The data folders that none of the newest `keep` releases uses.
 
@@ -118,6 +138,7 @@ class Release:
     number: int
     layouts: dict[str, Layout]
     counters: dict[str, int]
+    catalog: str | None = None
 
     @property
     def tables(self) -> Tables:
@@ -128,12 +149,18 @@ class Release:
         layout = self._layout(name)
         return self._read(layout, list(layout.folders), only).where(layout.live)
 
+    def hides_rows(self, name: str) -> bool:
+        """Whether a table's files may hold rows that later upserts have replaced."""
+        layout = self._layout(name)
+        return bool(layout.key) and len(layout.folders) > 1
+
     def location(self, table: Table) -> str:
-        """A single folder with exactly the table's rows, written first if there is none."""
+        """The table's folder, or a pattern that matches exactly its folders."""
+        if self.hides_rows(table.name):
+            raise LotlineError(f"the folders of {table.name} hold replaced rows too")
         folders = list(self._layout(table.name).folders)
-        if len(folders) != 1:
-            folders = [self._write(table.name, self.table(table.name))]
-        return f"{self.warehouse.root}/{folders[0]}"
+        relative = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
+        return f"{self.warehouse.root}/{relative}"
 
     def _layout(self, name: str) -> Layout:
         if name not in self.layouts:
@@ -144,30 +171,35 @@ class Release:
         self, layout: Layout, folders: Sequence[str], only: DataFrame | None = None
     ) -> DataFrame:
         spark, root = self.warehouse.spark, self.warehouse.root
-        if not folders:
+        paths = [f"{root}/{name}" for name in folders]
+        if paths and layout.partition and only is not None:
+            values = only.selectExpr(layout.partition).distinct().collect()
+            wanted = {f"{PART}={value}" for (value,) in values}
+            found = ((path, part) for path in paths for part in files.list_names(spark, path))
+            paths = [f"{path}/{part}" for path, part in found if part in wanted]
+        if not paths:
             return small_frame(spark, [], layout.schema)
-        rows = spark.read.schema(layout.schema).parquet(*(f"{root}/{name}" for name in folders))
+        rows = spark.read.schema(layout.schema).parquet(*paths, recursiveFileLookup=True)
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
         if layout.key and len(folders) > 1:
             return last_per_key(rows, layout.key, [F.expr(term) for term in layout.precedence])
         return rows
 
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{self._folder_prefix(name)}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{folder}")
-        return folder
-
-    def _folder_prefix(self, name: str) -> str:
-        return f"{name}/{self.number}"
-
 
 class Draft(Release):
     """The next release. Its author sees its changes at once, and others after `publish`."""
 
     def __init__(self, base: Release, resume_as: str | None = None) -> None:
-        super().__init__(base.warehouse, base.number + 1, dict(base.layouts), dict(base.counters))
-        self._resume_as = resume_as
+        layouts, counters = dict(base.layouts), dict(base.counters)
+        super().__init__(base.warehouse, base.number + 1, layouts, counters, base.catalog)
+        self._base, self._resume_as = base, resume_as
+
+    def register(self, database: CatalogDatabase) -> None:
+        """Recreate the four tables and their view in a database that is to follow the releases."""
+        self._fit_for_catalog()
+        database.register(self.location)
+        self.catalog = database.name
 
     def recover(self, name: str) -> bool:
         """Take over a table that a stopped draft with this number and `resume_as` finished."""
@@ -211,7 +243,8 @@ class Draft(Release):
 
         Returns the rows as read back, including any columns that the table does not show.
         """
-        layout, folder = self._layout(name), self._write(name, rows)
+        layout = self._layout(name)
+        folder = self._write_as(name, rows, layout)
         self.layouts[name] = self._merged(name, layout.stored_in({**layout.folders, folder: 1}))
         return self._read(Layout(_schema_of(rows)), [folder])
 
@@ -229,21 +262,50 @@ class Draft(Release):
             if rows.where(unwanted).isEmpty():
                 folders[folder] = writes
             elif not (kept := rows.where(~unwanted.eqNullSafe(True))).isEmpty():
-                folders[self._write(name, kept)] = writes
+                folders[self._write_as(name, kept, layout)] = writes
         self.layouts[name] = layout.stored_in(folders)
 
     def publish(self) -> Release:
+        """Make the changes visible, also through the catalog and this session's views."""
+        warehouse = self.warehouse
+        if self.catalog:
+            self._fit_for_catalog()
         tables = {name: asdict(layout) for name, layout in self.layouts.items()}
-        content = json.dumps({"tables": tables, "counters": self.counters}, indent=2)
-        path = self.warehouse.release_path(self.number)
+        content = {"tables": tables, "counters": self.counters, "catalog": self.catalog}
+        path = warehouse.release_path(self.number)
         try:
-            files.create_text(self.warehouse.spark, path, content)
+            files.create_text(warehouse.spark, path, json.dumps(content, indent=2))
         except FileExistsError as error:
             raise PublishConflictError(f"another job has published {path}") from error
-        return Release(self.warehouse, self.number, dict(self.layouts), dict(self.counters))
+
+        if self.catalog:
+            warehouse.database(self.catalog).repoint(self.location)
+        changed = any(self.layouts.get(t.name) != self._base.layouts.get(t.name) for t in TABLES)
+        if changed and warehouse.spark.conf.get(VIEWS_SOURCE, None) == warehouse.root:
+            publish_views(self.tables, warehouse.root)
+        layouts, counters = dict(self.layouts), dict(self.counters)
+        return Release(warehouse, self.number, layouts, counters, self.catalog)
+
+    def _fit_for_catalog(self) -> None:
+        """A catalog entry needs a folder even for no rows, and cannot resolve upserts."""
+        for name in (table.name for table in TABLES):
+            if not (layout := self._layout(name)).folders or self.hides_rows(name):
+                self.layouts[name] = layout.stored_in({self._write(name, self.table(name)): 1})
+
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+        folder = f"{self._folder_prefix(name)}-{uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{folder}")
+        return folder
+
+    def _write_as(self, name: str, rows: DataFrame, layout: Layout) -> str:
+        if not layout.partition:
+            return self._write(name, rows)
+        # Rebalancing gives each part few files, yet spreads a large one over many tasks.
+        parted = rows.withColumn(PART, F.expr(layout.partition)).hint("rebalance", PART)
+        return self._write(name, parted.sortWithinPartitions(PART, *layout.key), PART)
 
     def _folder_prefix(self, name: str) -> str:
-        prefix = super()._folder_prefix(name)
+        prefix = f"{name}/{self.number}"
         return f"{prefix}-{self._resume_as}" if self._resume_as else prefix
 
     def _merged(self, name: str, layout: Layout) -> Layout:
@@ -253,7 +315,7 @@ class Draft(Release):
             newest = list(folders)[-MERGE_WIDTH:]
             if folders[newest[0]] > folders[newest[-1]]:
                 break
-            merged = self._write(name, self._read(layout, newest))
+            merged = self._write_as(name, self._read(layout, newest), layout)
             folders[merged] = sum(folders.pop(folder) for folder in newest)
         return layout.stored_in(folders)
 

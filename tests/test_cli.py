@@ -1,5 +1,7 @@
 """The command line, from arguments to exit status."""
 
+from pathlib import Path
+
 import pytest
 
 from lotline.cli import main
@@ -44,10 +46,14 @@ def test_sql_takes_typed_parameters(spark, lotline, loaded, tmp_path):
     assert lotline("sql", "SELECT nothing FROM properties", *loaded) == 1
 
 
-def test_verify_prints_the_reports_and_show_prints_one(lotline, loaded, tmp_path, capsys):
-    sentence = "Database contains 4 properties across 3 states with 8 total valuations"
+def test_verify_only_reads_and_show_prints_a_report(lotline, loaded, warehouse, tmp_path, capsys):
+    (tmp_path / "next.csv").write_text("Property_Title,List_Price\nB,6\n")
+    assert lotline("append-prices", tmp_path / "next.csv", *loaded) == 0
+    before = set(Path(warehouse.root).rglob("*"))
+    sentence = "Database contains 4 properties across 3 states with 9 total valuations"
     assert lotline("verify", *loaded, "--reports", tmp_path / "reports") == 0
     assert sentence in capsys.readouterr().out
+    assert set(Path(warehouse.root).rglob("*")) == before
     assert lotline("show", "dataset_summary", "--warehouse", tmp_path / "reports") == 0
     assert sentence in capsys.readouterr().out
 

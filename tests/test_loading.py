@@ -13,6 +13,7 @@ from lotline.plans.loading import field_config, jobs
 from lotline.plans.loading.export import export_feed, wide_rows
 from lotline.plans.loading.refresh import FeedLoad, load_csv, load_feed
 from lotline.plans.loading.reset import reset_database
+from lotline.plans.maintenance.valuations import append_feed_prices
 from lotline.sources.catalog import scratch_database
 from lotline.sources.csv_feed import read_feed
 from lotline.sources.dataset import RUN_TIME
@@ -135,12 +136,27 @@ def test_a_reset_replaces_foreign_tables_and_its_view_shows_later_loads(spark, w
         assert values(database.columns()) == first and len(first) == 47
         assert database.table("property_summary").isEmpty()
 
-        loaded = load_feed(frame(spark, "feed", ROWS), warehouse, RUN_TIME).release
-        database.register(loaded.location)
+        load_feed(frame(spark, "feed", ROWS), warehouse, RUN_TIME)
         assert database.table("property_summary").count() == 2
     assert spark.read.parquet(str(tmp_path / "other")).count() == 3
 
 
+def test_the_created_view_follows_loads_and_appends_by_itself(spark, awkward_dir, warehouse):
+    jobs.schema_create(spark, awkward_dir, warehouse.root)
+    views = [f"{warehouse.current().catalog}.property_summary", "property_summary"]
+    assert spark.table(views[0]).isEmpty()
+
+    def listed(price):
+        return frame(spark, "feed", [{"property_title": "A", "list_price": price}])
+
+    load_feed(listed("5"), warehouse, RUN_TIME)
+    assert [values(spark.table(view), "list_price") for view in views] == [[(5,)]] * 2
+    append_feed_prices(listed("6"), warehouse, RUN_TIME + timedelta(days=1))
+    assert [values(spark.table(view), "list_price") for view in views] == [[(6,)]] * 2
+    in_use = " ".join(spark.table(views[0]).inputFiles())
+    assert [folder for folder in warehouse.obsolete_folders() if folder in in_use] == []
+
+
 def test_a_reset_never_drops_a_table_that_owns_its_files(spark, warehouse):
     with scratch_database(spark) as database:
         spark.range(3).write.saveAsTable(database.qualify("properties"))
