@@ -2,27 +2,31 @@
 
 Comparing each house only with itself keeps a changing mix of houses out of the trend. Spark
 reduces all pairs of listings to a count and a sum for each two quarters. Those are all that
-least squares needs, and their number depends on the calendar alone.
+least squares needs, and their number depends on the calendar alone. The normal equations are
+solved by conjugate gradients, with one number per quarter held outside Spark.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.errors import LotlineError
 from lotline.functions.numbers import ratio
 from lotline.model.feed import LIST_PRICE
 from lotline.model.tables import KEY
-from lotline.operators.reshape import small_frame
+from lotline.operators.reshape import as_rows, small_frame
 from lotline.plans.current import latest_value, usable_valuations
+from lotline.sources.scratch import materialize
 
 BASE_INDEX = 100.0
 
-# The size to which the equations may grow: every two quarters of 250 years.
-MAX_QUARTERS = 1_000
-MAX_MOVES = MAX_QUARTERS * (MAX_QUARTERS - 1) // 2
+# Up to so many links between quarters are multiplied in memory, and more by a Spark join.
+LOCAL_LINKS = 4_000_000
+TOLERANCE = 1e-13
+
+Vector = np.ndarray
 
 
 def repeat_listing_index(valuations: DataFrame) -> DataFrame:
@@ -30,11 +34,16 @@ def repeat_listing_index(valuations: DataFrame) -> DataFrame:
 
     The index is 100 in the first quarter, and null where no chain of pairs leads from there.
     """
-    moves = _moves(valuations).take(MAX_MOVES + 1)
-    quarters = sorted({move.start for move in moves} | {move.end for move in moves})
-    if len(quarters) > MAX_QUARTERS:
-        raise LotlineError("the listings fill centuries of quarters; correct their dates first")
-    fitted = _fit(quarters, moves) if moves else []
+    start, end, change = F.col("start"), F.col("end"), F.col("change")
+    ends = [(start, end, -change), (end, start, change)]
+    both_ways = as_rows(dict(zip(("quarter", "other", "gain"), one, strict=True)) for one in ends)
+    links = materialize(_moves(valuations).select("pairs", both_ways))
+    totals = links.groupBy("quarter").agg(F.sum("pairs"), F.sum("gain"), F.count("*")).toArrow()
+    quarters, pairs, gains, degrees = (each.to_numpy() for each in totals.sort_by("quarter"))
+
+    logs = _solve(_neighbour_sums(links, quarters, degrees.sum()), pairs, gains)
+    levels = [None if np.isnan(log) else BASE_INDEX * np.exp(log) for log in logs]
+    fitted = zip(quarters.tolist(), pairs.tolist(), levels, strict=True)
     index = small_frame(valuations.sparkSession, fitted, "day int, pairs bigint, index double")
     return index.select(
         F.date_from_unix_date("day").alias("quarter_start"),
@@ -60,26 +69,41 @@ def _moves(valuations: DataFrame) -> DataFrame:
     )
 
 
-def _fit(quarters: Sequence[int], moves: Sequence[Row]) -> list[tuple[int, int, float | None]]:
-    """Solve the normal equations, whose matrix is the Laplacian of the graph of quarters."""
-    place = {quarter: index for index, quarter in enumerate(quarters)}
-    links, net_change = np.zeros((len(quarters), len(quarters))), np.zeros(len(quarters))
-    for move in moves:
-        start, end = place[move.start], place[move.end]
-        links[start, end] = links[end, start] = move.pairs
-        net_change[[start, end]] += (-move.change, move.change)
-    pairs = links.sum(axis=1)
+def _neighbour_sums(links: DataFrame, quarters: Vector, size: int) -> Callable[[Vector], Vector]:
+    """A function that sums, for each quarter, the values at the other ends of its pairs."""
+    if size <= LOCAL_LINKS:
+        held = links.toArrow()
+        own, other = (np.searchsorted(quarters, held[end]) for end in ("quarter", "other"))
+        weights = held["pairs"].to_numpy()
+        return lambda values: np.bincount(own, weights * values[other])
+
+    def by_join(values: Vector) -> Vector:
+        vector = links.sparkSession.createDataFrame(pa.table({"other": quarters, "value": values}))
+        total = F.sum(F.col("pairs") * F.col("value")).alias("total")
+        sums = links.join(vector, "other").groupBy("quarter").agg(total)
+        return sums.toArrow().sort_by("quarter")["total"].to_numpy()
+
+    return by_join
 
-    free = _reachable_from_first(links)[1:]
-    laplacian = np.diag(pairs) - links
-    logs = np.linalg.solve(laplacian[np.ix_(free, free)], net_change[free])
-    levels = {0: BASE_INDEX, **dict(zip(free, BASE_INDEX * np.exp(logs), strict=True))}
-    return [(quarter, int(pairs[at]), levels.get(at)) for quarter, at in place.items()]
 
+def _solve(neighbour_sums: Callable[[Vector], Vector], pairs: Vector, gains: Vector) -> Vector:
+    """Each quarter's log level: 0 for the first, and NaN for one that is not linked to it.
 
-def _reachable_from_first(links: np.ndarray) -> np.ndarray:
-    reached = frontier = np.arange(len(links)) == 0
+    The equations' matrix is the Laplacian of the graph of quarters, scaled by its diagonal.
+    """
+    first = reached = frontier = np.arange(len(pairs)) == 0
     while frontier.any():
-        frontier = links[frontier].any(axis=0) & ~reached
+        frontier = (neighbour_sums(frontier.astype(float)) > 0) & ~reached
         reached = reached | frontier
-    return np.flatnonzero(reached)
+
+    free = reached & ~first
+    logs, residual = np.zeros(len(pairs)), gains * free
+    direction = residual / pairs
+    error = initial_error = residual @ direction
+    while error > TOLERANCE**2 * initial_error:
+        image = (pairs * direction - neighbour_sums(direction)) * free
+        step = error / (direction @ image)
+        logs, residual = logs + step * direction, residual - step * image
+        error, previous_error = residual @ (residual / pairs), error
+        direction = residual / pairs + error / previous_error * direction
+    return np.where(reached, logs, np.nan)

@@ -1,4 +1,9 @@
-"""Guessing a property's type from its size, age and parking."""
+"""Guessing a property's type from its size, age and parking.
+
+A decision tree sorts the properties into leaves, and each leaf predicts the commonest type among
+its training rows. So every row is learned from and any type can be predicted, however many
+spellings there are. Only in the search for splits do those beyond a thousand share classes.
+"""
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame
@@ -6,34 +11,51 @@ from pyspark.sql import functions as F
 
 from lotline.functions.text import is_blank
 from lotline.model.tables import KEY
+from lotline.operators.reshape import pin, top_per_key
+from lotline.operators.skew import join_pinned
 from lotline.plans.models.evaluation import Evaluation, Scored, held_out
 from lotline.plans.models.features import PLAUSIBLE, plausible, with_features
 from lotline.sources.scratch import materialize
 
-# The model tells the commonest types apart. Rarer text is misspelling, and never the best guess.
-MAX_TYPES = 32
-TREE_DEPTH = 8
+OWN_CLASSES, SHARED_CLASSES = 1_000, 24
 MIN_LEAF = 5
+SPLIT_CANDIDATES = 64
+
+# The tree may grow this much deeper than it takes to give every class a leaf.
+SPARE_DEPTH = 4
 
 
 def predict_types(properties: DataFrame) -> Scored:
-    """Every property with its `known_type`, if any, and the `predicted_type` of a decision tree."""
+    """Every property with its `known_type`, if any, and the `predicted_type` of its leaf."""
     stated, known = F.col("property_type"), F.col("known_type")
     rows = properties.select("*", held_out(), F.when(~is_blank(stated), stated).alias("known_type"))
-    frequencies = rows.where(~F.col("held_out") & known.isNotNull()).groupBy(known).count()
-    types = [row.known_type for row in frequencies.orderBy(F.desc("count"), known).take(MAX_TYPES)]
-    names = F.lit(types).cast("array<string>")
+    trains, commonest_first = ~F.col("held_out") & known.isNotNull(), [F.desc("count"), known]
+    frequencies = rows.where(trains).groupBy(known).count().orderBy(*commonest_first)
+    common = [row.known_type for row in frequencies.take(OWN_CLASSES)]
+    names = F.lit(common).cast("array<string>")
 
-    if len(types) > 1:
+    if len(common) > 1:
         rows = with_features(rows, list(map(plausible, PLAUSIBLE)), ["parking"])
-        training = rows.where(~F.col("held_out") & known.isin(types))
-        training = training.withColumn("label", F.array_position(names, known) - 1)
-        tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, minInstancesPerNode=MIN_LEAF, seed=0)
-        rows = tree.fit(training).transform(rows)
+        own, shared = F.array_position(names, known), F.pmod(F.hash(known), F.lit(SHARED_CLASSES))
+        label = F.when(own > 0, own - 1).otherwise(OWN_CLASSES + shared)
+        classes = len(common) + SHARED_CLASSES * (len(common) == OWN_CLASSES)
+        label = label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+        tree = DecisionTreeClassifier(
+            impurity="entropy",
+            maxDepth=len(common).bit_length() + SPARE_DEPTH,
+            maxBins=SPLIT_CANDIDATES,
+            minInstancesPerNode=MIN_LEAF,
+            leafCol="leaf",
+            seed=0,
+        )
+        rows = tree.fit(rows.where(trains).select("features", label)).transform(rows)
     else:
-        rows = rows.withColumn("prediction", F.lit(0))
-    guess = F.get(names, F.col("prediction").cast("int")).alias("predicted_type")
-    scored = materialize(rows.select(KEY, "held_out", known, guess))
+        rows = rows.withColumn("leaf", F.lit(0))
+    placed = materialize(rows.select(KEY, "held_out", known, "leaf"))
+    votes = placed.where(trains).groupBy("leaf", known).count()
+    guesses = top_per_key(votes, ["leaf"], commonest_first, 1)
+    guesses = pin(guesses.select("leaf", known.alias("predicted_type")))
+    scored = join_pinned(placed, guesses, ["leaf"], "left").drop("leaf")
 
     hits = (F.avg((known == one).cast("int")) for one in (F.col("predicted_type"), F.get(names, 0)))
     figures = scored.where("held_out").agg(F.count(known), *hits).first()

@@ -69,7 +69,26 @@ def test_the_index_equals_least_squares_over_all_pairs(spark, request, dataset):
     assert [row[2] for row in found] == pytest.approx(100 * np.exp(logs), rel=1e-9)
 
 
-def test_quarters_without_a_chain_to_the_first_have_no_index(spark):
+def test_the_index_spans_any_number_of_quarters(spark):
+    dice, rows, design, changes = random.Random(0), [], [], []
+    spans = [(n, n + 1) for n in range(1000)] + [sorted(dice.sample(range(1001), 2)) for _ in "ab" * 20]
+    for key, span in enumerate(spans):
+        prices = dice.randint(90, 110), dice.randint(90, 110)
+        rows += [
+            {"property_id": str(key), "valuation_type": "List Price", "estimated_value": price}
+            | {"valuation_date": date(1800 + quarter // 4, quarter % 4 * 3 + 1, 9)}
+            for quarter, price in zip(span, prices, strict=True)
+        ]
+        design.append([(quarter == span[1]) - (quarter == span[0]) for quarter in range(1, 1001)])
+        changes.append(math.log(prices[1] / prices[0]))
+    index = sorted_values(repeat_listing_index(frame(spark, "valuations", rows)))
+    expected = [100, *100 * np.exp(np.linalg.lstsq(design, changes)[0])]
+    assert [level for *_, level in index] == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("local_links", [0, 100], ids=["joined", "in memory"])
+def test_quarters_without_a_chain_to_the_first_have_no_index(spark, monkeypatch, local_links):
+    monkeypatch.setattr("lotline.plans.analytics.price_index.LOCAL_LINKS", local_links)
     listings = [("A", 1, 100), ("A", 10, 120), ("B", 4, 50), ("B", 7, 60), ("C", 12, 5)]
     rows = [
         {"property_id": key, "valuation_type": "List Price", "estimated_value": Decimal(price)}

@@ -17,6 +17,15 @@ from lotline.sources.dataset import RUN_TIME, Dataset
 from tests.support.datasets import frame, read_rows, sorted_values, values
 
 
+def latest_amounts(data_dir, label):
+    dated = [
+        (row["valuation_date"], row["id"], row["property_id"], row["estimated_value"])
+        for row in read_rows(data_dir, "valuations")
+        if row["valuation_type"] == label and (row["estimated_value"] or 0) > 0
+    ]
+    return {key: value for _, _, key, value in sorted(row for row in dated if None not in row)}
+
+
 @pytest.mark.parametrize(("predict", "share"), [(predict_list_prices, 0.6), (predict_rents, 0.5)])
 def test_amounts_beat_the_median_on_held_out_properties(spark, sample_dir, predict, share):
     data = Dataset(spark, sample_dir)
@@ -46,13 +55,27 @@ def test_held_out_amounts_influence_no_prediction(spark, sample_dir, predict, la
     assert after == pytest.approx(before, rel=1e-9)
 
 
-@pytest.mark.parametrize("job", [jobs.list_price_model, jobs.rent_imputation])
-def test_every_property_gets_a_finite_positive_amount(spark, data_dir, job):
+@pytest.mark.parametrize(
+    ("job", "label", "table"),
+    [
+        (jobs.list_price_model, "List Price", "predicted_prices"),
+        (jobs.rent_imputation, "Monthly Rent", "predicted_rents"),
+    ],
+)
+def test_every_property_gets_its_latest_amount_and_a_guess(
+    spark, data_dir, warehouse, job, label, table
+):
+    latest = latest_amounts(data_dir, label)
     stored = {row["property_id"]: row["id"] % 5 == 0 for row in read_rows(data_dir, "properties")}
-    scored = values(job(spark, data_dir))
-    assert sorted(row[:2] for row in scored) == sorted(stored.items())
+    scored = sorted_values(job(spark, data_dir, warehouse.root))
+    expected = [(key, held, latest.get(key)) for key, held in sorted(stored.items())]
+    assert [row[:3] for row in scored] == expected
     assert all(0 < guess < math.inf for *_, guess in scored)
 
+    errors = [abs(guess / float(known) - 1) for _, held, known, guess in scored if held and known]
+    written = values(warehouse.current().table(f"{table}_evaluation"), "held_out", "model")
+    assert written == [(len(errors), pytest.approx(statistics.median_low(errors or [None])))]
+
 
 @pytest.mark.parametrize("priced", [0, 1, 2])
 def test_prices_are_predicted_from_next_to_nothing(spark, priced):
@@ -80,8 +103,22 @@ def test_types_beat_the_commonest_on_held_out_properties(spark, sample_dir):
     assert [row[-1] for row in again] == [row[-1] for row in rows]
 
 
-def test_every_property_gets_a_type_seen_in_training(spark, data_dir):
-    rows = values(jobs.property_type_imputation(spark, data_dir))
+@pytest.mark.parametrize("types", [40, 120])
+def test_the_rarest_of_many_types_can_be_predicted(spark, types):
+    sizes = [n for n in range(types) for _ in range(10 if n == 7 else 20)]
+    rows = [
+        {"property_id": str(at), "property_type": f"T{n}", "bedrooms": n % 12, "bathrooms": n // 12}
+        for at, n in enumerate(sizes)
+    ]
+    scored = predict_types(frame(spark, "properties", rows)).rows
+    assert all(known == guess for known, guess in values(scored, "known_type", "predicted_type"))
+
+
+def test_every_property_gets_a_type_seen_in_training(spark, data_dir, warehouse):
+    rows = values(jobs.property_type_imputation(spark, data_dir, warehouse.root))
+    hits = [known == guess for _, held, known, guess in rows if held and known]
+    written = values(warehouse.current().table("predicted_types_evaluation"), "held_out", "model")
+    assert written == [(len(hits), pytest.approx(statistics.mean(hits)) if hits else None)]
     assert len(rows) == len(read_rows(data_dir, "properties"))
     seen = {known for _, held, known, _ in rows if not held and known is not None}
     assert {guess for *_, guess in rows} <= seen and all(known.strip(" ") for known in seen)
@@ -95,7 +132,14 @@ def test_types_are_predicted_from_next_to_nothing(spark, stated):
 
 
 def test_segments_are_compact_and_settled(spark, sample_dir):
-    rows = np.array([row[1:] for row in values(jobs.market_segments(spark, sample_dir))], float)
+    segmented = jobs.market_segments(spark, sample_dir)
+    prices, rents = (latest_amounts(sample_dir, label) for label in ("List Price", "Monthly Rent"))
+    sizes = {row["property_id"]: row["sqft_total"] for row in read_rows(sample_dir, "properties")}
+    complete = sorted(key for key in sizes.keys() & prices & rents.keys() if (sizes[key] or 0) > 0)
+    shown = sorted_values(segmented, "property_id", "list_price", "monthly_rent", "sqft_total")
+    assert shown == [(key, prices[key], rents[key], sizes[key]) for key in complete]
+
+    rows = np.array([row[1:] for row in values(segmented)], float)
     logs, segments = np.log(rows[:, :3]), rows[:, 3].astype(int)
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     assert set(segments) == set(range(8))
