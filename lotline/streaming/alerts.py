@@ -14,6 +14,9 @@ from lotline.streaming.runner import StreamJob
 DAILY_PRICES = "daily_list_prices"
 PRICE_CUTS = "price_cuts"
 
+# A batch opens only the buckets of the price history that hold its properties.
+KEY_BUCKETS = 32
+
 DAY = [KEY, "valuation_date"]
 ALERT = [*DAY, "previous_date", "previous_price", "new_price"]
 
@@ -22,6 +25,7 @@ OUTPUTS = {
         f"{KEY} string, valuation_date date, id bigint, new_price decimal(12,2)",
         key=DAY,
         precedence=["id"],
+        partition=f"pmod(xxhash64({KEY}), {KEY_BUCKETS})",
     ),
     PRICE_CUTS: Layout(
         f"{KEY} string, valuation_date date, previous_date date, previous_price decimal(12,2),"

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.literals import is_one_of
 from lotline.functions.numbers import money_total
 from lotline.model.feed import PRICES
 from lotline.model.tables import KEY, VALUATION_IDENTITY, VALUATIONS
@@ -21,16 +20,18 @@ LATEST = "latest_valuations"
 MONTHLY = "monthly_valuations"
 
 MONEY = VALUATIONS["estimated_value"].type
+MONTH = "year(valuation_date) * 100 + month(valuation_date)"
 
 
 def intake(properties: DataFrame) -> StreamJob:
     """Accept each sound valuation once, and quarantine the others with their `outcome`.
 
     Copies may come years apart, so remembering them in Spark's state would duplicate the whole
-    table. A batch is checked against the accepted rows of its own dates instead.
+    table. Accepted rows are stored by month instead. A batch opens its own months, and is
+    compared with the rows of its own properties and days there.
     """
     outputs = {
-        ACCEPTED: Layout(VALUATIONS.schema),
+        ACCEPTED: Layout(VALUATIONS.schema, partition=MONTH),
         REJECTED: Layout(f"{VALUATIONS.schema}, outcome string"),
     }
 
@@ -41,8 +42,7 @@ def intake(properties: DataFrame) -> StreamJob:
         outcomes = checked.select(*batch.columns, F.coalesce("problem", flaw).alias("outcome"))
         with cached(outcomes):
             sound = outcomes.where("outcome IS NULL")
-            days = sound.agg(F.collect_set(day.cast("string"))).first()[0]
-            known = draft.table(ACCEPTED).where(is_one_of("valuation_date", days, "date"))
+            known = draft.table(ACCEPTED, only=sound.select(KEY, day).distinct())
             # Accepted rows enter without an id, and so show up as copies that have none.
             grouped = union_all([sound, known.select(*VALUATION_IDENTITY)])
             unseen = (F.count("id") == F.count("*")).alias("unseen")

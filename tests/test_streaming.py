@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -132,3 +133,28 @@ def test_a_table_is_not_replayed_twice_into_one_warehouse(spark, warehouse):
     replay(rows, job, warehouse)
     with pytest.raises(LotlineError, match="already"):
         replay(rows, job, warehouse)
+
+
+@pytest.mark.parametrize("table", [valuations.ACCEPTED, alerts.DAILY_PRICES])
+def test_a_small_batch_opens_only_its_own_part_of_the_history(spark, deliver, monkeypatch, table):
+    def listing(number, key, month, day, price):
+        row = {"id": number, "property_id": key, "valuation_type": "List Price"}
+        return row | {"valuation_date": date(2023, month, day), "estimated_value": price}
+
+    stored = frame(spark, "properties", [{"property_id": str(key)} for key in range(50)])
+    job = valuations.intake(stored) if table == valuations.ACCEPTED else alerts.price_cuts()
+    history = [listing(n, str(n // 12), n % 12 + 1, 1, 100) for n in range(600)]
+    written = deliver(job, "valuations", history).table(table).inputFiles()
+
+    opened, read = [], Draft.table
+
+    def recording(draft, name, only=None):
+        rows = read(draft, name, only)
+        opened.extend(path for path in rows.inputFiles() if path in written)
+        return rows
+
+    monkeypatch.setattr(Draft, "table", recording)
+    late = [listing(600, "7", 2, 1, 100), listing(601, "7", 2, 9, 50)]
+    assert deliver(job, "valuations", late).table(table).count() == 601
+    assert len({Path(path).parent for path in written}) >= 12
+    assert len({Path(path).parent for path in opened}) == 1
