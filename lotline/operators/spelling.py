@@ -6,7 +6,8 @@ length; d edits can spoil at most d of them, so a candidate within distance d co
 any d + 1 chunks (Qin, Wang, Lu, Xiao and Lin, "Efficient Exact Edit Similarity Query Processing
 with the Asymmetric Signature Scheme", 2011). Each text looks up its rarest chunks: first two,
 which settles everything within distance 1, and then only as many as it takes to rule out a
-better match than the one in hand.
+better match than the one in hand. A candidate is compared only if the gram lies where those
+edits could have moved the chunk to, counted from the start and from the end.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,19 +54,21 @@ def nearest_spelling(
 
 
 def _search_crowded(texts: DataFrame, spellings: DataFrame, max_distance: int) -> list[DataFrame]:
-    grams = F.array_union(_grams(F.col("spelling"), step=1), F.array(F.lit(WHOLE_BLOCK)))
-    postings = spellings.select("block", "match_id", "spelling", F.explode(grams).alias("gram"))
+    grams = F.array_append(_grams(F.col("spelling"), step=1), WHOLE_BLOCK)
+    listings = F.posexplode(grams).alias("found_at", "gram")
+    postings = spellings.select("block", "match_id", "spelling", listings)
     counts = materialize(postings.groupBy(*POSTING).agg(F.count("*").alias("listed")))
     index = lookup_join(postings, counts, POSTING, spread_by=["match_id"])
     index = index.withColumn("slice", F.pmod(F.hash("match_id"), _slices())).drop("listed")
 
     blocks = counts.where(F.col("gram") == WHOLE_BLOCK)
     blocks = blocks.select("block", F.col("listed").alias("block_rows"))
-    chunks = lookup_join(texts, blocks, ["block"]).withColumn(
-        "gram", F.explode_outer(_grams(F.col("text"), step=GRAM_LENGTH))
+    chunks = lookup_join(texts, blocks, ["block"]).select(
+        "*", F.posexplode_outer(_grams(F.col("text"), step=GRAM_LENGTH)).alias("number", "gram")
     )
-    rarity = F.row_number().over(Window.partitionBy("id").orderBy("listed", "gram"))
-    chunk = F.when(F.col("gram").isNotNull(), F.struct("listed", "gram"))
+    rarity = F.row_number().over(Window.partitionBy("id").orderBy("listed", "gram", "number"))
+    place = (F.col("number") * GRAM_LENGTH).alias("cut_at")
+    chunk = F.when(F.col("gram").isNotNull(), F.struct("listed", "gram", place))
     searches = materialize(
         lookup_join(chunks, counts, POSTING, "left")
         .fillna({"listed": 0})
@@ -87,18 +90,25 @@ def _probe(searches: DataFrame, index: DataFrame, reach: Column, max_distance: i
     chunks = F.slice("rarest", 1, reach + 1)
     listed = F.aggregate(chunks["listed"], F.lit(0).cast("bigint"), lambda total, n: total + n)
     selective = (F.size(chunks) > reach) & (listed < F.col("block_rows"))
-    whole_block = F.struct(F.col("block_rows").alias("listed"), F.lit(WHOLE_BLOCK).alias("gram"))
+    whole_block = F.struct(
+        F.col("block_rows").alias("listed"),
+        F.lit(WHOLE_BLOCK).alias("gram"),
+        F.lit(None).cast("int").alias("cut_at"),
+    )
     lookups = F.inline(F.when(selective, chunks).otherwise(F.array(whole_block)))
     probes = (
-        searches.select("id", "block", "text", lookups)
+        searches.select("id", "block", "text", reach.alias("reach"), lookups)
         .where("listed > 0")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), _slices() - 1)))
     )
     # Comparing costs far more than the rows' size suggests, so Spark must not merge the tasks.
     cell = [*POSTING, "slice"]
     tasks = task_slots(searches.sparkSession)
-    pairs = probes.repartition(tasks, *cell).join(index.repartition(tasks, *cell), cell)
-    return _compare(pairs, max_distance)
+    probes = probes.withColumn("text_length", F.length("text")).repartition(tasks, *cell)
+    index = index.withColumn("length", F.length("spelling")).repartition(tasks, *cell)
+    shift = F.zeroifnull(F.col("found_at") - F.col("cut_at"))
+    least_edits = F.abs(shift) + F.abs(F.col("length") - F.col("text_length") - shift)
+    return _compare(probes.join(index, cell).where(least_edits <= F.col("reach")), max_distance)
 
 
 def _grams(text: Column, step: int) -> Column:
