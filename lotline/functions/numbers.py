@@ -50,11 +50,9 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int = 0) -> Colu
     return F.round(scaled.cast("decimal(19,0)") / spare, places).cast(f"decimal(18,{places})")
 
 
-def rounded_mean(amount: Column, weight: Column | None = None) -> Column:
+def rounded_mean(amount: Column) -> Column:
     """The exact mean of the non-null amounts in a group, rounded to a whole number."""
-    if weight is None:
-        return rounded_quotient(F.sum(amount), F.count(amount))
-    return rounded_quotient(F.sum(amount * weight), F.sum(F.when(amount.isNotNull(), weight)))
+    return rounded_quotient(F.sum(amount), F.count(amount))
 
 
 def money_total(amount: Column | str) -> Column:

@@ -65,7 +65,9 @@ def lower_ascii(text: Column) -> Column:
 
 def plain_form(text: Column) -> Column:
     """A text's letters and digits in lower case; null if it has none."""
-    return F.nullif(F.regexp_replace(F.lower(text), r"[^\p{L}\p{Nd}]+", ""), F.lit(""))
+    # A sigma's lower case depends on its neighbours, so the rest goes first. Lowering İ adds a dot.
+    lowered = F.lower(F.regexp_replace(text, r"[^\p{L}\p{Nd}]+", ""))
+    return F.nullif(F.replace(lowered, F.lit("\N{COMBINING DOT ABOVE}")), F.lit(""))
 
 
 def fold_case_and_accents(text: Column) -> Column:

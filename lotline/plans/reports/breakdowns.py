@@ -1,48 +1,66 @@
-"""Counts and means by state, type and decade."""
+"""Counts and means by state, type and decade.
 
-from pyspark.sql import DataFrame
+Text is grouped exactly. With `case_blind`, spellings that differ only in case or accents form one
+group instead, which is shown under the spelling that most of its properties have.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.display import decade, thousands
 from lotline.functions.numbers import ratio, rounded_mean, rounded_quotient
-from lotline.functions.text import has_text
+from lotline.functions.text import fold_case_and_accents, has_text
 from lotline.model.feed import LIST_PRICE
 from lotline.model.tables import KEY
+from lotline.operators.reshape import as_rows
 from lotline.plans.current import is_type
 from lotline.plans.reports.summary import Summary
 
+MARKET_DIMENSIONS = ("state", "property_type")
+
 
-def state_means(summary: Summary, min_rows: int = 5) -> DataFrame:
+def state_means(summary: Summary, min_rows: int = 5, case_blind: bool = False) -> DataFrame:
     """Each named state with enough summary rows, and their mean price and rent in whole dollars."""
-    weight = F.col("summary_rows")
-    states = (
-        summary.weighted()
-        .where(has_text(F.col("state")))
-        .groupBy("state")
-        .agg(
-            F.sum(weight).alias("property_count"),
-            rounded_mean(F.col("list_price"), weight).alias("avg_list_price"),
-            rounded_mean(F.col("expected_rent"), weight).alias("avg_rent"),
-        )
+    states = _sums_by_text(summary.weighted(), ["state"], _price_sums(), case_blind).select(
+        "state",
+        F.col("summary_rows").alias("property_count"),
+        rounded_quotient(F.col("list_price"), F.col("list_price_rows")).alias("avg_list_price"),
+        rounded_quotient(F.col("expected_rent"), F.col("expected_rent_rows")).alias("avg_rent"),
     )
     return states.where(F.col("property_count") >= min_rows)
 
 
-def state_market(summary: Summary, limit: int = 10, min_rows: int = 5) -> DataFrame:
+def state_market(
+    summary: Summary, limit: int = 10, min_rows: int = 5, case_blind: bool = False
+) -> DataFrame:
     """The states with the most summary rows, with their mean price and rent as text."""
-    biggest = state_means(summary, min_rows).orderBy(F.desc("property_count"), "state").limit(limit)
+    states = state_means(summary, min_rows, case_blind)
+    biggest = states.orderBy(F.desc("property_count"), "state").limit(limit)
     return biggest.withColumns(
         {name: thousands(F.col(name)) for name in ("avg_list_price", "avg_rent")}
     )
 
 
-def share_of_rows(rows: DataFrame, column: str) -> DataFrame:
+def share_of_rows(rows: DataFrame, column: str, case_blind: bool = False) -> DataFrame:
     """Each non-empty text's `count`, and its `percentage` of all rows, empty ones included."""
-    total = rows.agg(F.count("*")).scalar()
-    counts = rows.where(has_text(F.col(column))).groupBy(column).count()
-    shares = counts.withColumn("percentage", rounded_quotient(F.col("count") * 100, total, 2))
-    shares = shares.withColumn("percentage", F.col("percentage").cast("decimal(5,2)"))
-    return shares.orderBy(F.desc("count"), column)
+    counts = _sums_by_text(rows, [column], {}, case_blind)
+    return counts.select(column, "count", _percentage(rows)).orderBy(F.desc("count"), column)
+
+
+def market_mix(summary: Summary, properties: DataFrame) -> DataFrame:
+    """Every case-blind state and type, with its spellings, its share and its unrounded means."""
+    stated = as_rows({"dimension": name, "label": F.col(name)} for name in MARKET_DIMENSIONS)
+    rows = summary.weighted().select("*", stated)
+    return _sums_by_text(rows, ["dimension", "label"], _price_sums(), case_blind=True).select(
+        "dimension",
+        "label",
+        "spellings",
+        F.col("count").alias("property_count"),
+        _percentage(properties),
+        "summary_rows",
+        ratio(F.col("list_price"), F.col("list_price_rows")).alias("avg_list_price"),
+        ratio(F.col("expected_rent"), F.col("expected_rent_rows")).alias("avg_rent"),
+    )
 
 
 def decade_distribution(properties: DataFrame) -> DataFrame:
@@ -100,3 +118,33 @@ def avg_price_by_state(properties: DataFrame, valuations: DataFrame) -> DataFram
         .agg(F.sum("listings").alias("properties"), mean.alias("avg_price"))
         .orderBy(F.desc("properties"), "state")
     )
+
+
+def _price_sums() -> dict[str, Column]:
+    """What to sum over weighted properties for the means over their summary rows."""
+    weight = F.col("summary_rows")
+    sums = {"summary_rows": weight}
+    for name in ("list_price", "expected_rent"):
+        sums |= {name: F.col(name) * weight, f"{name}_rows": F.when(F.isnotnull(name), weight)}
+    return sums
+
+
+def _sums_by_text(
+    rows: DataFrame, keys: list[str], sums: dict[str, Column], case_blind: bool
+) -> DataFrame:
+    """The `count` and `sums` by keys of which the last is text; empty text is left out."""
+    *others, text = keys
+    sums = {"count": F.lit(1), **sums}
+    named = rows.where(has_text(F.col(text)))
+    exact = named.groupBy(keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    if not case_blind:
+        return exact
+    groups = exact.groupBy(*others, fold_case_and_accents(F.col(text)).alias("folded"))
+    commonest = F.min_by(text, F.struct(-F.col("count"), text)).alias(text)
+    totals = (F.sum(name).alias(name) for name in sums)
+    return groups.agg(commonest, F.count("*").alias("spellings"), *totals).drop("folded")
+
+
+def _percentage(whole: DataFrame) -> Column:
+    share = rounded_quotient(F.col("count") * 100, whole.agg(F.count("*")).scalar(), 2)
+    return share.cast("decimal(5,2)").alias("percentage")

@@ -70,14 +70,21 @@ def top_rehab_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.top_rehab_estimates(data.properties, data.rehab_estimates)
 
 
-def state_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_market(spark: SparkSession, data_dir: str, case_blind: bool = False) -> DataFrame:
     """The ten biggest states, with their mean list price and rent."""
-    return breakdowns.state_market(_summary(spark, data_dir, *PRICE_AND_RENT))
+    return breakdowns.state_market(_summary(spark, data_dir, *PRICE_AND_RENT), case_blind=case_blind)
 
 
-def property_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_type_share(spark: SparkSession, data_dir: str, case_blind: bool = False) -> DataFrame:
     """The properties of each type, and their share of all properties."""
-    return breakdowns.share_of_rows(Dataset(spark, data_dir).properties, "property_type")
+    properties = Dataset(spark, data_dir).properties
+    return breakdowns.share_of_rows(properties, "property_type", case_blind)
+
+
+def case_blind_market_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States and types as a database that ignores case and accents would group them."""
+    summary = _summary(spark, data_dir, *PRICE_AND_RENT)
+    return breakdowns.market_mix(summary, Dataset(spark, data_dir).properties)
 
 
 def decade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,16 @@ def test_thousands_round_halves_away_from_zero(evaluate):
     assert evaluate(display.thousands, [*amounts, None], "decimal(12,2)") == [*expected, None]
 
 
+def test_only_an_amount_that_is_negative_after_rounding_has_a_minus(evaluate):
+    amounts = [Decimal("-0.40"), Decimal("-0.50")]
+    assert evaluate(display.thousands, amounts, "decimal(12,2)") == ["0", "-1"]
+
+
+def test_a_plain_form_does_not_depend_on_what_is_stripped(evaluate):
+    forms = evaluate(text.plain_form, ["ΟΔΟΣ Α", "ΟΔΟΣΑ", "İz-1", "- -"], "string")
+    assert forms == ["οδοσα", "οδοσα", "iz1", None]
+
+
 def test_dollars_print_a_doubles_exact_value(evaluate):
     dice = random.Random(0)
     amounts = [mills / 1000 for mills in range(-2000, 2000, 5)]

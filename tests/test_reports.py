@@ -8,40 +8,55 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline.model.tables import TABLES
+from lotline.plans.loading.refresh import load_feed
 from lotline.plans.quality.jobs import table_overview
 from lotline.plans.reports import breakdowns, jobs, listings, search
 from lotline.plans.reports.summary import Summary
 from lotline.registry import dataset_jobs
-from lotline.sources.catalog import publish_views
-from lotline.sources.dataset import Dataset
+from lotline.sources.catalog import publish_views, scratch_database
+from lotline.sources.dataset import RUN_TIME, Dataset
 from lotline.specs import spec_sql
 from tests.support.comparison import assert_same_rows, query, states_an_order
-from tests.support.datasets import read_rows, tables, values
+from tests.support.datasets import frame, read_rows, tables, values, write_dataset
 from tests.support.plans import plan_of
 
 
-def test_the_sql_view_and_the_grid_join_give_the_same_summary(spark, awkward_dir):
+@pytest.mark.parametrize("versions_per_slice", [1, 500])
+def test_the_summary_is_the_same_however_it_is_cut(
+    spark, awkward_dir, monkeypatch, versions_per_slice
+):
+    monkeypatch.setattr("lotline.sources.catalog.VERSIONS_PER_SLICE", versions_per_slice)
     stored = Dataset(spark, awkward_dir).tables
     expected = query(awkward_dir, spec_sql(jobs.property_summary))
     publish_views(stored)
-    assert_same_rows(spark.table("property_summary").toArrow(), expected)
-    in_grid = Summary.of(stored).rows(versions_per_slice=1)
-    assert "_across" in plan_of(in_grid)
-    assert in_grid.columns == spark.table("property_summary").columns
-    assert_same_rows(in_grid.toArrow(), expected)
-
-
-def test_the_rows_of_one_property_are_spelled_out_by_many_tasks(spark):
-    amounts = list(map(Decimal, range(100)))
-    stored = tables(
-        spark,
-        properties=[{"property_id": "A"}],
-        hoa_details=[{"property_id": "A", "dues": amount} for amount in amounts],
-        rehab_estimates=[{"property_id": "A", "estimate_amount": amount} for amount in amounts],
-    )
-    rows = Summary.of(stored).rows(versions_per_slice=10)
-    tasks = [size for _, size in values(rows.groupBy(F.spark_partition_id()).count())]
-    assert sum(tasks) == 10_000 and max(tasks) < 3_000
+    for rows in (spark.table("property_summary"), Summary.of(stored).rows()):
+        assert rows.columns == expected.column_names
+        assert_same_rows(rows.toArrow(), expected)
+
+
+def test_the_rows_of_one_property_are_spelled_out_by_many_tasks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("lotline.sources.catalog.VERSIONS_PER_SLICE", 10)
+    amounts = map(str, range(1, 101))
+    feed = [{"property_title": "A", "hoa": each, "underwriting_rehab": each} for each in amounts]
+    load_feed(frame(spark, "feed", feed), warehouse, RUN_TIME)
+    with scratch_database(spark) as database:
+        warehouse.show_in(database.name)
+        for rows in (spark.table("property_summary"), database.table("property_summary")):
+            tasks = [size for _, size in values(rows.groupBy(F.spark_partition_id()).count())]
+            assert sum(tasks) == 10_000 and max(tasks) < 3_000
+
+
+def test_spellings_are_merged_only_when_asked(spark, tmp_path):
+    spellings = ["tx", "TX", "TX", "T\N{LATIN CAPITAL LETTER X WITH DIAERESIS}", "TX "] * 5
+    rows = [
+        {"property_id": str(n), "state": text, "property_type": text}
+        for n, text in enumerate(spellings)
+    ]
+    data_dir = write_dataset(tmp_path, properties=rows)
+    for job in (jobs.state_market, jobs.property_type_share):
+        assert [row[1] for row in values(job(spark, data_dir))] == [10, 5, 5, 5]
+        merged = values(job(spark, data_dir, case_blind=True))
+        assert [row[:2] for row in merged] == [("TX", 20), ("TX ", 5)]
 
 
 def test_reports_do_not_spell_out_a_huge_summary(spark):
