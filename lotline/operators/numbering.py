@@ -16,12 +16,29 @@ class Numbered(NamedTuple):
     next_id: int
 
 
+def count_ranges(
+    rows: DataFrame, order: Ranges, series: Mapping[str, Column]
+) -> dict[str, list[int]]:
+    """For each condition, how many rows of every range meet it."""
+    counts = (F.count_if(member).alias(name) for name, member in series.items())
+    sizes = {name: [0] * len(order) for name in series}
+    for row in rows.groupBy(order.index().alias("_range")).agg(*counts).collect():
+        for name in series:
+            sizes[name][row["_range"]] = row[name]
+    return sizes
+
+
 def number_rows(
-    rows: DataFrame, order: Ranges, first_id: int = 1, series: Mapping[str, Column] | None = None
+    rows: DataFrame,
+    order: Ranges,
+    first_id: int = 1,
+    series: Mapping[str, Column] | None = None,
+    sizes: Mapping[str, list[int]] | None = None,
 ) -> Numbered:
     """Add an `id` that counts up from `first_id` along the unique column of `order`.
 
-    One pass counts each range; then every range numbers its own rows from its offset.
+    One pass counts each range, unless `sizes` has those counts already; then every range numbers
+    its own rows from its offset.
 
     `series` asks for several id columns instead, each for the rows that meet a condition and
     null elsewhere. Each series goes on where the one before it ended, so a wide row can be
@@ -29,10 +46,7 @@ def number_rows(
     """
     series = series or {"id": F.lit(True)}
     ranged = rows.withColumn("_range", order.index())
-    counted = ranged.groupBy("_range").agg(
-        *(F.count_if(member).alias(name) for name, member in series.items())
-    )
-    sizes = {row["_range"]: row for row in counted.collect()}
+    sizes = sizes or count_ranges(rows, order, series)
 
     so_far = (
         Window.partitionBy("_range")
@@ -41,8 +55,7 @@ def number_rows(
     )
     ids, last_id = {}, first_id - 1
     for name, member in series.items():
-        counts = (sizes[index][name] if index in sizes else 0 for index in range(len(order)))
-        *offsets, last_id = accumulate(counts, initial=last_id)
+        *offsets, last_id = accumulate(sizes[name], initial=last_id)
         offset = array_of(offsets, "bigint")[F.col("_range")]
         ids[name] = F.when(member, offset + F.count_if(member).over(so_far))
     return Numbered(ranged.withColumns(ids).drop("_range"), last_id + 1)

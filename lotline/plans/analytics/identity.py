@@ -31,13 +31,14 @@ def identity_clusters(properties: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("oldest"), F.count("*").alias("count"))
         .where("count > 1")
     )
-    links = lookup_join(signatures, shared, ["signature"])
+    row_count = signatures.count()
+    links = lookup_join(signatures, shared, ["signature"], row_count=row_count)
     followers = connected_components(links, "id", "oldest").toDF("id", "cluster_id")
 
     canonical = properties.select(F.col("id").alias("cluster_id"), F.col(KEY).alias("canonical"))
     clusters = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("size"))
     clusters = materialize(clusters.join(canonical, "cluster_id"))
-    members = lookup_join(followers, clusters, ["cluster_id"]).unionByName(
+    members = lookup_join(followers, clusters, ["cluster_id"], row_count=row_count).unionByName(
         clusters.withColumn("id", F.col("cluster_id"))
     )
     return properties.join(members, "id", "left").select(

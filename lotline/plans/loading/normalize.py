@@ -4,10 +4,9 @@ Only properties are deduplicated. A repeated title adds dues, estimates and valu
 since a property may have many of each. Ids follow the order of the feed.
 """
 
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.display import dollars, sentence
@@ -21,15 +20,25 @@ from lotline.model.tables import (
     VALUATIONS,
     Table,
 )
-from lotline.operators.numbering import Numbered, number_rows
+from lotline.operators.numbering import Numbered, count_ranges, number_rows
 from lotline.operators.ranges import Ranges
 from lotline.operators.reshape import as_rows
 from lotline.plans.feed.records import first_records, loadable_records
 
+DAY = "valuation_date"
+
+
+def has_dues() -> Column:
+    return F.isnotnull("dues")
+
+
+def has_estimate() -> Column:
+    return F.isnotnull("estimate_amount") | F.isnotnull("calculation_amount")
+
 
 def dues_records(records: DataFrame) -> DataFrame:
     """The records with association dues."""
-    return records.select(POSITION, KEY, "dues", "frequency").dropna(subset="dues")
+    return records.where(has_dues()).select(POSITION, KEY, "dues", "frequency")
 
 
 def rehab_records(records: DataFrame) -> DataFrame:
@@ -38,8 +47,25 @@ def rehab_records(records: DataFrame) -> DataFrame:
     underwriting = dollars(F.col(UNDERWRITING_REHAB.name))
     calculation = dollars(F.col(REHAB_CALCULATION.name))
     scope = sentence("Underwriting: ", underwriting, ", Calculation: ", calculation)
-    estimated = records.dropna("all", subset=amounts)
-    return estimated.select(POSITION, KEY, *amounts, scope.alias("scope"))
+    return records.where(has_estimate()).select(POSITION, KEY, *amounts, scope.alias("scope"))
+
+
+def price_records(records: DataFrame, run_time: datetime) -> DataFrame:
+    """One labelled row per record and price.
+
+    Records may bring the ids in `<price>_id`, and a `valuation_date` other than the run's.
+    """
+    labelled = as_rows(
+        {
+            "id": F.col(name) if (name := f"{price.name}_id") in records.columns else None,
+            "valuation_type": price.valuation_type,
+            "estimated_value": F.col(price.name),
+            "source": price.source,
+        }
+        for price in PRICES
+    )
+    day = DAY if DAY in records.columns else timestamp(run_time).cast("date").alias(DAY)
+    return records.select(KEY, day, labelled).dropna(subset="estimated_value")
 
 
 # The tables that take at most one row per record.
@@ -58,41 +84,32 @@ def as_stored(rows: DataFrame, table: Table, run_time: datetime) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class Normalizer:
-    """Builds numbered tables from loadable records, which it reads twice for each table."""
+    """Builds numbered tables from loadable records. One pass counts the rows of all children."""
 
-    records: DataFrame
-    order: Ranges
-    run_time: datetime
+    def __init__(self, records: DataFrame, order: Ranges, run_time: datetime) -> None:
+        self._records, self._order, self._run_time = records, order, run_time
+        self._prices = {f"{price.name}_id": F.isnotnull(price.name) for price in PRICES}
+        children = {HOA_DETAILS.name: has_dues(), REHAB_ESTIMATES.name: has_estimate()}
+        self._sizes = count_ranges(records, order, children | self._prices)
 
     @classmethod
     def of(cls, feed: DataFrame, run_time: datetime) -> "Normalizer":
         (order,) = Ranges.measure(feed, POSITION)
         return cls(loadable_records(feed), order, run_time)
 
-    def table(self, table: Table) -> DataFrame:
-        """The table's rows, with ids from 1 without gaps."""
+    def table(self, table: Table, first_id: int = 1) -> DataFrame:
+        """The table's rows, with ids from `first_id` without gaps."""
         if table is VALUATIONS:
-            return self.valuations().rows
-        numbered = number_rows(RECORDS_OF[table](self.records), self.order)
-        return as_stored(numbered.rows, table, self.run_time)
+            return self.valuations(first_id).rows
+        sizes = None if table is PROPERTIES else {"id": self._sizes[table.name]}
+        numbered = number_rows(RECORDS_OF[table](self._records), self._order, first_id, sizes=sizes)
+        return as_stored(numbered.rows, table, self._run_time)
 
     def valuations(self, first_id: int = 1) -> Numbered:
-        """One row per record and price, dated by the run and numbered column after column."""
+        """One row per record and price, numbered column after column."""
         names = [price.name for price in PRICES]
-        prices = self.records.select(POSITION, KEY, *names).dropna("all", subset=names)
-        series = {f"{name}_id": F.col(name).isNotNull() for name in names}
-        wide, next_id = number_rows(prices, self.order, first_id, series)
-        labelled = as_rows(
-            {
-                "id": F.col(f"{price.name}_id"),
-                "valuation_type": price.valuation_type,
-                "estimated_value": F.col(price.name),
-                "source": price.source,
-            }
-            for price in PRICES
-        )
-        run_date = timestamp(self.run_time).cast("date").alias("valuation_date")
-        long = wide.select(KEY, run_date, labelled).dropna(subset="id")
-        return Numbered(as_stored(long, VALUATIONS, self.run_time), next_id)
+        prices = self._records.dropna("all", subset=names)
+        wide, next_id = number_rows(prices, self._order, first_id, self._prices, self._sizes)
+        long = price_records(wide, self._run_time)
+        return Numbered(as_stored(long, VALUATIONS, self._run_time), next_id)

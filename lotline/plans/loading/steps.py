@@ -16,14 +16,14 @@ from lotline.model.feed import (
     TITLE,
     USED_COLUMNS,
 )
-from lotline.model.tables import ATTRIBUTES, KEY, PROPERTIES, VALUATIONS
+from lotline.model.tables import ATTRIBUTES, KEY, PROPERTIES
 from lotline.operators.numbering import number_rows
 from lotline.operators.ranges import Ranges
 from lotline.operators.reshape import first_per_key
 from lotline.plans.feed.cells import cleaned
 from lotline.plans.feed.cleaning import clean_feed, loadable, titled
 from lotline.plans.feed.records import first_records, loadable_records
-from lotline.plans.loading.normalize import Normalizer, as_stored, dues_records, rehab_records
+from lotline.plans.loading.normalize import as_stored, dues_records, price_records, rehab_records
 from lotline.sources.csv_feed import bind_columns, read_feed, write_feed
 from lotline.sources.dataset import RUN_TIME, Dataset
 from lotline.sources.scratch import materialize, scratch_folder
@@ -115,7 +115,7 @@ def stamped_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many valuations each property gets, and the one date that they all carry."""
-    valuations = Normalizer.of(Dataset(spark, data_dir).feed, RUN_TIME).table(VALUATIONS)
+    valuations = price_records(loadable_records(Dataset(spark, data_dir).feed), RUN_TIME)
     return valuations.groupBy(KEY, "valuation_date").agg(F.count("*").alias("valuation_rows"))
 
 
