@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.literals import timestamp
-from lotline.model.tables import ATTRIBUTES, KEY, VALUATION_IDENTITY, VALUATIONS
-from lotline.plans.maintenance import deletes, merge, valuations
+from lotline.functions.numbers import money_total
+from lotline.model.tables import ATTRIBUTES, KEY, VALUATION_IDENTITY, VALUATIONS, Tables
+from lotline.operators.reshape import pin, union_all
+from lotline.plans.loading.refresh import load_feed
+from lotline.plans.loading.reset import database_for, reset_database
+from lotline.plans.maintenance import deletes, intake, merge, repairs, valuations
 from lotline.plans.maintenance.history import version_history
+from lotline.plans.quality.totals import child_rows_per_property
+from lotline.sources.catalog import SUMMARY_VIEW
 from lotline.sources.dataset import RUN_TIME, Dataset
 from lotline.sources.scratch import scratch_folder
 from lotline.sources.warehouse import Warehouse
 
 STAMPS = ("created_at", "updated_at")
+CHILD_COUNTS = ("hoa_rows", "rehab_rows", "valuation_rows")
 HISTORY_TABLE = "property_versions"
 PRICE_TABLE = "summary_prices"
 
@@ -94,3 +101,93 @@ def summary_incremental_refresh(
     first = warehouse.replace({PRICE_TABLE: valuations.price_table(data.properties, earlier)})
     refreshed = valuations.refresh_prices(first.table(PRICE_TABLE), data.valuations.where(is_new))
     return warehouse.replace({PRICE_TABLE: refreshed}).table(PRICE_TABLE)
+
+
+def summary_view_lifecycle(
+    spark: SparkSession, data_dir: str, target: str | None = None, catalog: str | None = None
+) -> DataFrame:
+    """A drill: reset, fill, append, delete and reload, and total the named view after each step."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, target)
+    database, doomed = database_for(warehouse, catalog), data.changes.where("change_type = 'delete'")
+
+    def delete() -> None:
+        draft = warehouse.draft()
+        deletes.cascade_delete(draft.tables, doomed, draft)
+
+    steps = {
+        "created": lambda: reset_database(warehouse, database),
+        "filled": lambda: warehouse.replace(data.tables.by_name()),
+        "appended": lambda: valuations.append_feed_prices(data.feed, warehouse, RUN_TIME),
+        "deleted": delete,
+        "reloaded": lambda: load_feed(data.feed, warehouse, RUN_TIME),
+    }
+    readings = []
+    for number, (name, step) in enumerate(steps.items(), start=1):
+        step()
+        reading = database.table(SUMMARY_VIEW).agg(
+            F.lit(number).alias("step_no"),
+            F.lit(name).alias("step"),
+            F.count("*").alias("summary_rows"),
+            F.count_distinct(KEY).alias("properties"),
+            money_total("list_price").alias("list_price_total"),
+            money_total("expected_rent").alias("rent_total"),
+            money_total("hoa_dues").alias("dues_total"),
+            money_total("rehab_estimate").alias("rehab_total"),
+        )
+        readings.append(pin(reading))
+    return union_all(readings)
+
+
+def valuation_outlier_screen(
+    spark: SparkSession, data_dir: str, target: str | None = None, factor: int = 5
+) -> DataFrame:
+    """Quarantine the valuations that are far from their property's own median; returns them."""
+    stored, draft = Dataset(spark, data_dir).valuations, Warehouse.at(spark, target).draft()
+    outliers = repairs.screen_outliers(stored, draft, factor).table(repairs.OUTLIERS)
+    return outliers.select("id", KEY, "valuation_type", "estimated_value", "outlier.*")
+
+
+def orphan_relink(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Repair the child rows whose key only respells a property's; returns every orphan's fate."""
+    tables, draft = Dataset(spark, data_dir).tables, Warehouse.at(spark, target).draft()
+    return repairs.relink_orphans(tables, draft).table(repairs.ORPHANS)
+
+
+def duplicate_property_merge(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Merge the properties that are one house; returns the survivors with what they now hold."""
+    tables, draft = Dataset(spark, data_dir).tables, Warehouse.at(spark, target).draft()
+    release = repairs.merge_duplicates(tables, draft)
+    absorbed = release.table(repairs.MERGED_KEYS).groupBy(repairs.NEW_KEY).count().toDF(KEY, "count")
+    survivors = _with_child_counts(release.tables).join(absorbed, KEY, "left")
+    merged = F.zeroifnull("count").alias("merged_properties")
+    return survivors.select("id", KEY, *ATTRIBUTES, merged, *CHILD_COUNTS)
+
+
+def delivery_incremental_load(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Apply the deliveries to the stored tables in two runs; returns the properties they set."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, target)
+    if not warehouse.current().layouts:
+        warehouse.replace(data.tables.by_name())
+    halfway = data.deliveries.agg(F.percentile_approx("delivered_at", 0.5).cast("string")).first()
+    earlier = data.deliveries.where(F.col("delivered_at") <= F.lit(*halfway).cast("timestamp_ntz"))
+    intake.take_deliveries(earlier, warehouse, RUN_TIME)
+    release = intake.take_deliveries(data.deliveries, warehouse, RUN_TIME)
+
+    stored = data.properties.select(KEY, F.lit(False).alias("is_new"))
+    valued = release.tables.valuations.groupBy(KEY).agg(F.max("valuation_date").alias("last_valued"))
+    return (
+        release.table(intake.ORIGINS)
+        .join(_with_child_counts(release.tables), KEY)
+        .join(stored, KEY, "left")
+        .join(valued, KEY, "left")
+        .fillna({"is_new": True})
+        .select(KEY, "is_new", "file_id", *ATTRIBUTES, *CHILD_COUNTS, "last_valued")
+    )
+
+
+def _with_child_counts(tables: Tables) -> DataFrame:
+    return tables.properties.join(child_rows_per_property(tables).select(KEY, *CHILD_COUNTS), KEY)

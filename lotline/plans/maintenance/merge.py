@@ -44,7 +44,12 @@ def upsert_properties(feed: DataFrame, properties: DataFrame, run_time: datetime
     Stored rows keep their id, creation time and hand-kept columns. New ones are numbered in
     feed order from above the highest stored id.
     """
-    paired = materialize(properties.join(_offers(feed), KEY, "full"))
+    return upsert_records(first_records(loadable_records(feed)), properties, run_time)
+
+
+def upsert_records(records: DataFrame, properties: DataFrame, run_time: datetime) -> DataFrame:
+    """The same merge for records of which each title has one."""
+    paired = materialize(properties.join(records.select(KEY, POSITION, _as_offer()), KEY, "full"))
     kept = _take_offers(paired.dropna(subset="id"), run_time)
     outcome = F.when(F.col("modified"), "updated").otherwise("unchanged").alias("outcome")
 
