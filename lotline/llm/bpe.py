@@ -51,14 +51,13 @@ def decode(packed_ids: Column, tokenizer_file: str) -> Column:
     return per_text(packed_ids, "string", built_in_worker(_decoder, _definition(tokenizer_file)))
 
 
-def id_array(packed_ids: Column) -> Column:
-    """Packed ids as an array of integers; an empty one for null."""
+def round_trip(text: Column, tokenizer_file: str, packed: bool = False) -> Column:
+    """`encode` and `decode` in one pass: a struct of the `ids` and the text `decoded` from them.
 
-    def unpack(packed: Texts) -> pa.Array:
-        ids = np.frombuffer(packed.data, ID).astype(np.int32)
-        return pa.ListArray.from_arrays(packed.offsets // ID.itemsize, ids)
-
-    return per_text(packed_ids, "array<int>", unpack)
+    The ids are an array of integers, unless they are to stay `packed`.
+    """
+    both = built_in_worker(_round_tripper, _definition(tokenizer_file), packed)
+    return per_text(text, f"ids {'binary' if packed else 'array<int>'}, decoded string", both)
 
 
 class Merges:
@@ -120,6 +119,20 @@ def _definition(tokenizer_file: str) -> str:
     return text
 
 
+def _round_tripper(definition: str, packed: bool) -> TextFunction:
+    encode_texts, decode_texts = _encoder(definition), _decoder(definition)
+
+    def both(texts: Texts) -> pa.Array:
+        ids = encode_texts(texts)
+        flat = Texts.of(ids)
+        if not packed:
+            numbers = np.frombuffer(flat.data, ID).astype(np.int32)
+            ids = pa.ListArray.from_arrays(flat.offsets // ID.itemsize, numbers)
+        return pa.StructArray.from_arrays([ids, decode_texts(flat)], ["ids", "decoded"])
+
+    return both
+
+
 def _encoder(text: str) -> TextFunction:
     definition = json.loads(text)
     model = definition["model"]

@@ -104,11 +104,12 @@ def bpe_round_trip(
     """Encode every document and decode its ids again."""
     tokenizer = tokenizer_file(BYTE_BPE, tokenizer_dir)
     docs = Corpus(spark, data_dir).documents
-    return docs.select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids")).select(
+    both = bpe.round_trip(F.col("text"), tokenizer, packed=True).alias("both")
+    return docs.select("doc_id", both).select(
         "doc_id",
-        (F.length("ids") / ID.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+        (F.length("both.ids") / ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -89,7 +89,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     found = free_name(docs, "measures")
     schema = ", ".join(f"{name} long" for name in MEASURES)
-    rows = docs.withColumn(found, per_text(F.col("text"), schema, _measures))
+    rows = docs.withColumn(found, per_text(F.col("text"), schema, _measures, once=True))
     rows = rows.withColumns({name: F.col(found)[name] for name in MEASURES}).drop(found)
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)

@@ -75,7 +75,8 @@ def judge_urls(
         F.col("site").alias(key), F.struct("bad_share", "bad_share_bound").alias(found)
     )
     located = pages.withColumns({"host": host, "path": path}).withColumn(key, _site(F.col("host")))
-    rated = lookup_join(located, reputation, [key], "left", spread_by=["url"])
+    telling = [name for name in ("url", "page_id") if name in pages.columns]
+    rated = lookup_join(located, reputation, [key], "left", spread_by=telling)
     ruled = rated.withColumn(rule, _longest_rule(rules, F.col("host"), F.col("path")))
     bound = F.col(found)["bad_share_bound"]
     by_reputation = F.when(bound > max_bad_share, BLOCK).otherwise(ALLOW)

@@ -43,15 +43,19 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
-def per_text(text: Column, result_type: str, compute: TextFunction) -> Column:
-    """A column with one value of `compute` for each text. A null text is an empty one."""
+def per_text(text: Column, result_type: str, compute: TextFunction, once: bool = False) -> Column:
+    """A column with one value of `compute` for each text. A null text is an empty one.
+
+    `once` keeps Spark from computing it again inside the filters that it pushes down.
+    """
     ship_library(SparkSession.active())
 
     def in_slices(column: pa.Array) -> pa.Array:
         parts = even_slices(column, SLICE_BYTES)
         return pa.concat_arrays([compute(Texts.of(column[part])) for part in parts])
 
-    return F.arrow_udf(in_slices, result_type)(text.cast("binary"))
+    function = F.arrow_udf(in_slices, result_type)
+    return (function.asNondeterministic() if once else function)(text.cast("binary"))
 
 
 def built_in_worker(build: Callable[..., TextFunction], *arguments: Hashable) -> TextFunction:

@@ -89,9 +89,9 @@ def test_bpe_is_exact_on_random_mixtures_of_awkward_pieces(spark, tokenizer):
     pieces += map(chr, chance.sample(range(0xE000, 0x20000), 10))
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(3000)]
     texts += [symbol * size for symbol in "-=. 0a\n" for size in range(1, 80)]
-    ids = bpe.id_array(bpe.encode(F.col("text"), tokenizer_file(BYTE_BPE)))
+    ids = bpe.encode(F.col("text"), tokenizer_file(BYTE_BPE))
     found = sorted_values(documents(spark, enumerate(texts)).select("doc_id", ids))
-    assert found == [(at, ids_of(tokenizer, text)) for at, text in enumerate(texts)]
+    assert found == [(at, packed(ids_of(tokenizer, text))) for at, text in enumerate(texts)]
 
 
 @pytest.mark.parametrize("seed", range(30))
