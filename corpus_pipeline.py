@@ -38,12 +38,13 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, their number, and whether they decode to its text again."""
-    tokenizer = tokenizer_file(BYTE_BPE)
-    encoded = docs.select("doc_id", "text", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    lossless = bpe.decode(F.col("ids"), tokenizer) == F.coalesce("text", F.lit(""))
-    token_ids = bpe.id_array(F.col("ids")).alias("token_ids")
-    rows = encoded.select("doc_id", token_ids, lossless.alias("lossless"))
-    return rows.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    both = bpe.round_trip(F.col("text"), tokenizer_file(BYTE_BPE)).alias("both")
+    return docs.select("doc_id", "text", both).select(
+        "doc_id",
+        F.col("both.ids").alias("token_ids"),
+        (F.col("both.decoded") == F.coalesce("text", F.lit(""))).alias("lossless"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+    )
 
 
 STAGES = [
