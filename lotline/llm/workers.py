@@ -3,10 +3,11 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 from weakref import WeakSet
 
 import numpy as np
@@ -28,6 +29,16 @@ _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
 
+class Recipe(NamedTuple):
+    """A text function with large tables, which travels as the instructions to build it."""
+
+    build: Callable[..., TextFunction]
+    arguments: tuple[Hashable, ...]
+
+    def __call__(self, texts: Texts) -> pa.Array:
+        return _built(self)(texts)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let executors import the library, whether or not it is installed on them."""
     with _shipping:
@@ -50,17 +61,24 @@ def per_text(text: Column, result_type: str, compute: TextFunction, once: bool =
     """
     ship_library(SparkSession.active())
 
-    def in_slices(column: pa.Array) -> pa.Array:
-        parts = even_slices(column, SLICE_BYTES)
-        return pa.concat_arrays([compute(Texts.of(column[part])) for part in parts])
+    def in_slices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if isinstance(compute, Recipe):
+            ready = _built(compute)
+        else:
+            ready = compute
+            _built.cache_clear()
+        for column in columns:
+            for part in even_slices(column, SLICE_BYTES):
+                yield ready(Texts.of(column[part]))
+        pa.default_memory_pool().release_unused()
 
     function = F.arrow_udf(in_slices, result_type)
     return (function.asNondeterministic() if once else function)(text.cast("binary"))
 
 
 def built_in_worker(build: Callable[..., TextFunction], *arguments: Hashable) -> TextFunction:
-    """The function `build(*arguments)`, made where it is first needed and kept for later tasks."""
-    return lambda texts: _built(build, *arguments)(texts)
+    """The function `build(*arguments)`, made in each worker and kept until it turns to other work."""
+    return Recipe(build, arguments)
 
 
 def even_slices(texts: pa.Array, size: int) -> list[slice]:
@@ -71,6 +89,6 @@ def even_slices(texts: pa.Array, size: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([0, *cuts, len(texts)])]
 
 
-@lru_cache(maxsize=2)
-def _built(build: Callable[..., TextFunction], *arguments: Hashable) -> TextFunction:
-    return build(*arguments)
+@lru_cache(maxsize=1)
+def _built(recipe: Recipe) -> TextFunction:
+    return recipe.build(*recipe.arguments)
