@@ -18,7 +18,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lotline.errors import LotlineError

@@ -161,10 +161,14 @@ def _estimates(
     return bucket, estimates
 
 
-def _learn_weights(held: DataFrame, replies: DataFrame, trained: Training, order: int) -> np.ndarray:
+def _learn_weights(
+    held: DataFrame, replies: DataFrame, trained: Training, order: int
+) -> np.ndarray:
     """A row of weights per bucket. One without held-out tokens takes the nearest one's."""
     sizes = _sums(held)
-    rest = Training(trained.texts - sizes["texts"], trained.tokens - sizes["tokens"], trained.vocabulary)
+    rest = Training(
+        trained.texts - sizes["texts"], trained.tokens - sizes["tokens"], trained.vocabulary
+    )
 
     def every_order(content: pa.RecordBatch) -> tuple[np.ndarray, None]:
         return np.concatenate(_ngrams(content, order)), None

@@ -188,6 +188,7 @@ def _choose_cutoffs(
     best = np.lexsort((np.indices(shape).sum(axis=0).ravel(), gain))[-1]
     choices = zip(rules, np.unravel_index(best, shape), strict=True)
     errors, all_off = good_rejected[best], best == len(gain) - 1
+    bound = [0.0] if all_off else 1 - beta_quantile(level, [n_good - errors], [errors + 1])
     return pa.table(
         {
             "stratum": cells["stratum"][:1],
@@ -196,7 +197,7 @@ def _choose_cutoffs(
             "good_rejected": [errors],
             "n_bad": [n_bad],
             "bad_rejected": [bad_rejected[best]],
-            "risk_bound": [0.0] if all_off else 1 - beta_quantile(level, [n_good - errors], [errors + 1]),
+            "risk_bound": bound,
         }
     )
 

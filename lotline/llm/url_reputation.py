@@ -111,8 +111,8 @@ def host_reputation(
     for height, (level, parent) in enumerate(pairwise(LEVELS), start=1):
         correlation = _correlation(nodes, parent)
         below.append((nodes, level, parent, correlation))
-        evidence = (F.sum(_discounted(name, correlation)).alias(name) for name in ("labelled", "bad"))
-        nodes = nodes.groupBy(*LEVELS[height:]).agg(*evidence)
+        sums = (F.sum(_discounted(name, correlation)).alias(name) for name in ("labelled", "bad"))
+        nodes = nodes.groupBy(*LEVELS[height:]).agg(*sums)
 
     posterior = _updated(nodes, mean=F.lit(0.5), strength=F.lit(2.0))
     for nodes, level, parent, correlation in reversed(below):
@@ -185,11 +185,11 @@ def _updated(nodes: DataFrame, mean: Column, strength: Column) -> DataFrame:
 
 
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
-    fitting = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
+    def if_fitting(rule: Rule) -> Column:
+        on_host = (host == rule.host) | host.endswith(f".{rule.host}")
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        found = F.struct(name.alias("name"), verdict.alias("verdict"))
+        return F.when(on_host & path.startswith(rule.path), found)
+
+    fitting = map(if_fitting, sorted(rules, key=lambda rule: -len(rule.host + rule.path)))
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))

@@ -77,7 +77,7 @@ def per_text(text: Column, result_type: str, compute: TextFunction, once: bool =
 
 
 def built_in_worker(build: Callable[..., TextFunction], *arguments: Hashable) -> TextFunction:
-    """The function `build(*arguments)`, made in each worker and kept until it turns to other work."""
+    """The function `build(*arguments)`, which each worker keeps until it turns to other work."""
     return Recipe(build, arguments)
 
 

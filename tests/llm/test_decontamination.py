@@ -33,7 +33,7 @@ def test_the_job_returns_what_its_sql_states(spark, corpus_dir):
 def test_overlapping_items_of_any_length_equal_brute_force(spark, coverage, bytes_per_pass):
     chance = random.Random(3)
     items = [(at, "".join(chance.choices("abc", k=chance.randint(3, 14)))) for at in range(25)]
-    docs = [(at, "".join(chance.choices("aaabbbcccx", k=chance.randrange(60)))) for at in range(150)]
+    docs = [(n, "".join(chance.choices("aaabbbcccx", k=chance.randrange(60)))) for n in range(150)]
     expected = []
     for doc_id, text in docs:
         hit, leaked = set(), set()

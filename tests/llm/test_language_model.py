@@ -28,7 +28,7 @@ def chain_text(chance):
     """Twenty words, each of which mostly follows from the two before it."""
     words = chance.choices(range(20), k=2)
     while len(words) < 20:
-        words.append((words[-1] + words[-2]) % 20 if chance.random() < 0.8 else chance.randrange(25))
+        words.append(sum(words[-2:]) % 20 if chance.random() < 0.8 else chance.randrange(25))
     return " ".join(f"W{word}" for word in words)
 
 

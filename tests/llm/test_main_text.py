@@ -25,7 +25,7 @@ LAYOUTS = {
     "named": f"<div class='post'><h1>Title</h1><div class=post-body><p>{A}<p>{B}<p>{C}</div></div>",
     "nameless": f"<div><div><h2>Title</h2><p>{A}</p><p>{B}</p><p>{C}</p></div></div>",
     "breaks": f"<table><tr><td>{LINKS}<td>Title<br>{A}<br/><br>{B}<hr>{C}</table>",
-    "siblings": f"<div><h1>Title</h1><div class=x><p>{A}<p>{B}</div><div class=x><p>{C}</div></div>",
+    "siblings": f"<div><h1>Title</h1><div class=x><p>{A}<p>{B}</div><div class=x>{C}</div></div>",
     "sections": f"<main><h1>Title</h1><section><p>{A}<p>{B}</section><ul><li>{C}</ul></main>",
     "wrapped": f"<form><div class='has-sidebar'><main>Title<p>{A}<p>{B}<p>{C}</main></div></form>",
     "interrupted": f"""<article><h1 id="related">Title</h1><p>{A}</p><div class="ad-slot">{NOISE}
@@ -36,7 +36,8 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_told_from_its_surroundings(layout):
-    page = f"<!DOCTYPE html><head><title>x</title></head><body>{FURNITURE}{LAYOUTS[layout]}{FURNITURE}"
+    body = FURNITURE + LAYOUTS[layout] + FURNITURE
+    page = f"<!DOCTYPE html><head><title>x</title></head><body>{body}"
     assert extract(page) == f"Title {A} {B} {C}"
 
 
@@ -55,7 +56,9 @@ def test_small_and_broken_pages(page, text):
     assert extract(page) == text
 
 
-@pytest.mark.parametrize("unit", ["<div>x ", "<b>x </i>", "<a href='", "<!--", "<script>", "<", "<li>x"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x ", "<b>x </i>", "<a href='", "<!--", "<script>", "<", "<li>x"]
+)
 def test_hostile_pages_take_linear_time(unit):
     start = time.process_time()
     assert extract(unit * 30_000).count("x") == unit.count("x") * 30_000
@@ -72,6 +75,7 @@ def test_the_job_returns_the_article_element_of_the_sample_pages(spark, sample_d
 
 
 def test_the_job_keeps_odd_rows(spark, odd_corpus, empty_corpus):
-    texts = [text for _, text in sorted_values(jobs.page_texts(spark, odd_corpus), "page_id", "text")]
+    pages = jobs.page_texts(spark, odd_corpus)
+    texts = [text for _, text in sorted_values(pages, "page_id", "text")]
     assert texts == ["<", "", "", "plain text", "twice", "twice", "", "a b", "&"]
     assert jobs.page_texts(spark, empty_corpus).collect() == []

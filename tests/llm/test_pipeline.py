@@ -21,7 +21,8 @@ def test_planted_cases_are_caught_stage_by_stage(spark, tmp_path, tokenizer):
     }
     labels = [(at, int(at < 300), 0) for at in range(301)]
     folder = write_corpus(tmp_path, labels=labels, benchmark=[(1, item)])
-    docs = with_clashes(documents(spark, (clean | planted).items()), "lang", "n_chars", "ids", "kept")
+    docs = documents(spark, (clean | planted).items())
+    docs = with_clashes(docs, "lang", "n_chars", "both", "kept")
 
     texts, changes = clean | planted, []
     for name, stage in corpus_pipeline.STAGES[:-1]:

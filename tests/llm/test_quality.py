@@ -83,7 +83,7 @@ def test_no_stratum_is_given_more_risk_than_promised(spark):
 def test_strata_differ_and_those_with_few_labels_share_a_pool(spark):
     rows = [("prose", 0, 1)] * 300 + [("prose", 90, 0)] * 9 + [("code", 90, 1)] * 300
     rows += [(lang, 0, 1) for lang in ("x", "y", None)] * 70 + [("x", 95, 0)]
-    probes = [(lang, symbols, None) for lang in ("prose", "code", "new") for symbols in (89, 94, 95)]
+    probes = [(lang, count, None) for lang in ("prose", "code", "new") for count in (89, 94, 95)]
     measured, calibration = calibrated(spark, probes + rows)
     cutoffs = {row.stratum: row.cutoffs[0] for row in calibration.collect()}
     assert cutoffs == {"prose": 0.89, "code": math.inf, None: 0.94}

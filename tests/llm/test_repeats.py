@@ -19,7 +19,7 @@ from tests.support.datasets import sorted_values, values
 
 def by_brute_force(docs, size):
     """Each document's id, spans and kept bytes."""
-    rows = [(math.inf if number is None else number, (text or "").encode()) for number, text in docs]
+    rows = [(math.inf if at is None else at, (text or "").encode()) for at, text in docs]
     earliest = {}
     for rank, data in sorted(rows):
         for start in range(len(data) - size + 1):
@@ -39,8 +39,8 @@ def found_in(spark, docs, size, **options):
 
 
 def test_the_job_equals_brute_force(spark, corpus_dir):
-    expected = []
-    for doc_id, spans, kept in by_brute_force(read_rows(corpus_dir, "documents", "doc_id", "text"), 50):
+    docs, expected = read_rows(corpus_dir, "documents", "doc_id", "text"), []
+    for doc_id, spans, kept in by_brute_force(docs, 50):
         removed = sum(end - start for start, end in spans)
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))

@@ -46,7 +46,8 @@ def test_the_job_equals_brute_force(spark, corpus_dir):
 
 
 @pytest.mark.parametrize(
-    "distance, segments, tile", [(4, None, 2048), (4, 3, 16), (4, 2, 2048), (7, None, 64), (0, None, 8)]
+    "distance, segments, tile",
+    [(4, None, 2048), (4, 3, 16), (4, 2, 2048), (7, None, 64), (0, None, 8)],
 )
 def test_no_close_pair_is_missed_and_pairs_are_not_spelled_out(spark, distance, segments, tile):
     chance, prints = random.Random(distance), set()

@@ -126,7 +126,9 @@ def test_bpe_refuses_a_tokenizer_of_another_kind(spark):
 def test_forgetting_chunks_changes_no_id(monkeypatch, tokenizer):
     monkeypatch.setattr(chunks, "REMEMBERED_CHUNKS", 20)
     definition = json.loads(tokenizer.to_str())
-    encoder = chunks.ChunkEncoder(definition, lambda some: [packed(ids_of(tokenizer, c)) for c in some])
+    encoder = chunks.ChunkEncoder(
+        definition, lambda some: [packed(ids_of(tokenizer, chunk)) for chunk in some]
+    )
     for seed in (1, 2, 1, 3, 2):
         data = prose(seed, 50).encode()
         found = encoder(Texts(data, np.array([0, len(data)])))
