@@ -19,7 +19,6 @@ from lotline.plans.reports.search import run_sql
 from lotline.plans.reports.suite import verify_tables
 from lotline.registry import dataset_jobs
 from lotline.sources import files
-from lotline.sources.catalog import CatalogDatabase
 from lotline.sources.csv_feed import read_feed
 from lotline.sources.database import Database
 from lotline.sources.dataset import Dataset

@@ -59,7 +59,9 @@ def take_deliveries(files: DataFrame, warehouse: Warehouse, run_time: datetime)
     (order,) = Ranges.measure(accepted, POSITION)
     dated = accepted.withColumn("valuation_date", F.col("delivered_at").cast("date"))
     tables = Normalizer(dated, order, run_time)
-    added = {each.name: tables.table(each, next_id(draft.table(each.name))) for each in CHILD_TABLES}
+    added = {
+        child.name: tables.table(child, next_id(draft.table(child.name))) for child in CHILD_TABLES
+    }
     draft.declare(QUARANTINE, Layout(rejected.schema.toDDL()))
     draft.append_all({**added, QUARANTINE: rejected})
     return draft.publish()

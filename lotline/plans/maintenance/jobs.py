@@ -108,7 +108,8 @@ def summary_view_lifecycle(
 ) -> DataFrame:
     """A drill: reset, fill, append, delete and reload, and total the named view after each step."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.at(spark, target)
-    database, doomed = database_for(warehouse, catalog), data.changes.where("change_type = 'delete'")
+    database = database_for(warehouse, catalog)
+    doomed = data.changes.where("change_type = 'delete'")
 
     def delete() -> None:
         draft = warehouse.draft()
@@ -159,8 +160,8 @@ def duplicate_property_merge(
     """Merge the properties that are one house; returns the survivors with what they now hold."""
     tables, draft = Dataset(spark, data_dir).tables, Warehouse.at(spark, target).draft()
     release = repairs.merge_duplicates(tables, draft)
-    absorbed = release.table(repairs.MERGED_KEYS).groupBy(repairs.NEW_KEY).count().toDF(KEY, "count")
-    survivors = _with_child_counts(release.tables).join(absorbed, KEY, "left")
+    absorbed = release.table(repairs.MERGED_KEYS).groupBy(repairs.NEW_KEY).count()
+    survivors = _with_child_counts(release.tables).join(absorbed.toDF(KEY, "count"), KEY, "left")
     merged = F.zeroifnull("count").alias("merged_properties")
     return survivors.select("id", KEY, *ATTRIBUTES, merged, *CHILD_COUNTS)
 
@@ -178,7 +179,8 @@ def delivery_incremental_load(
     release = intake.take_deliveries(data.deliveries, warehouse, RUN_TIME)
 
     stored = data.properties.select(KEY, F.lit(False).alias("is_new"))
-    valued = release.tables.valuations.groupBy(KEY).agg(F.max("valuation_date").alias("last_valued"))
+    last_valued = F.max("valuation_date").alias("last_valued")
+    valued = release.tables.valuations.groupBy(KEY).agg(last_valued)
     return (
         release.table(intake.ORIGINS)
         .join(_with_child_counts(release.tables), KEY)

@@ -61,7 +61,8 @@ def relink_orphans(tables: Tables, draft: Draft) -> Release:
 
     looked_up = _with_new_keys(tables, repairs)
     outcome = F.when(candidates == 1, "relinked").when(candidates > 1, "ambiguous")
-    orphans = stack_labelled(looked_up, "table_name").where(F.isnull(KEY) | F.isnotnull("candidates"))
+    is_orphan = F.isnull(KEY) | F.isnotnull("candidates")
+    orphans = stack_labelled(looked_up, "table_name").where(is_orphan)
     outcomes = orphans.select(
         "table_name",
         "id",
@@ -94,7 +95,7 @@ def merge_duplicates(tables: Tables, draft: Draft) -> Release:
     draft.replace_all({PROPERTIES.name: survivors, **children, MERGED_KEYS: moves})
     for name, before in tables.children().items():
         if draft.table(name).count() != before.count():
-            raise ConstraintError(f"nothing was published, since the merge changed the size of {name}")
+            raise ConstraintError(f"nothing was published, since the size of {name} changed")
     return draft.publish()
 
 

@@ -72,7 +72,8 @@ def top_rehab_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_market(spark: SparkSession, data_dir: str, case_blind: bool = False) -> DataFrame:
     """The ten biggest states, with their mean list price and rent."""
-    return breakdowns.state_market(_summary(spark, data_dir, *PRICE_AND_RENT), case_blind=case_blind)
+    summary = _summary(spark, data_dir, *PRICE_AND_RENT)
+    return breakdowns.state_market(summary, case_blind=case_blind)
 
 
 def property_type_share(spark: SparkSession, data_dir: str, case_blind: bool = False) -> DataFrame:

@@ -201,5 +201,6 @@ def _stitched(lines: DataFrame) -> DataFrame:
 
 
 def _cells(record: Column) -> Column:
-    fields = F.when(record.contains('"'), F.transform(dialect.split_fields(record), dialect.unquote))
-    return F.transform(fields.otherwise(F.split(record, ",")), lambda cell: F.when(cell != "", cell))
+    unquoted = F.transform(dialect.split_fields(record), dialect.unquote)
+    fields = F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+    return F.transform(fields, lambda cell: F.when(cell != "", cell))

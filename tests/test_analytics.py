@@ -71,7 +71,8 @@ def test_the_index_equals_least_squares_over_all_pairs(spark, request, dataset):
 
 def test_the_index_spans_any_number_of_quarters(spark):
     dice, rows, design, changes = random.Random(0), [], [], []
-    spans = [(n, n + 1) for n in range(1000)] + [sorted(dice.sample(range(1001), 2)) for _ in "ab" * 20]
+    spans = [(n, n + 1) for n in range(1000)]
+    spans += [sorted(dice.sample(range(1001), 2)) for _ in range(40)]
     for key, span in enumerate(spans):
         prices = dice.randint(90, 110), dice.randint(90, 110)
         rows += [

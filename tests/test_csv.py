@@ -140,7 +140,8 @@ def test_an_open_quote_does_not_gather_the_file(spark, tmp_path, settings, monke
     monkeypatch.setattr("lotline.sources.csv_records.MAX_RECORD_BYTES", 5_000)
     text = 'Property_Title,City\nA,"open\n' + "".join(f"{n},X\n" for n in range(2000)) + ending
     feed = read_feed(spark, [write(tmp_path / "feed.csv", text)])
-    expected = [("A", True), *((str(n), False) for n in range(2000))] + [("Z", False)] * bool(ending)
+    expected = [("A", True), *((str(n), False) for n in range(2000))]
+    expected += [("Z", False)] if ending else []
     assert in_order(feed, "property_title", "malformed") == expected
 
 

@@ -157,15 +157,16 @@ def test_the_nearest_spelling_is_exact_in_small_and_crowded_blocks(spark, max_di
 
 def test_a_crowded_block_is_searched_without_comparing_most_pairs(spark, monkeypatch):
     dice, compared, compare = random.Random(0), [], spelling._compare
-    stored = [(n, "one", "".join(dice.choices("abcd", k=dice.randint(20, 50)))) for n in range(1000)]
-    texts = [(n, "one", f"x{text[:9]}x{text[10:]}") for n, _, text in stored[:100]]
+    stored = [(n, "b", "".join(dice.choices("abcd", k=dice.randint(20, 50)))) for n in range(1000)]
+    texts = [(n, "b", f"x{text[:9]}x{text[10:]}") for n, _, text in stored[:100]]
 
     def counting(pairs, max_distance):
         compared.append(pairs.count())
         return compare(pairs, max_distance)
 
     monkeypatch.setattr(spelling, "_compare", counting)
-    sides = (small_frame(spark, rows, "id long, block string, text string") for rows in (texts, stored))
+    schema = "id bigint, block string, text string"
+    sides = (small_frame(spark, rows, schema) for rows in (texts, stored))
     assert sorted_values(nearest_spelling(*sides, 2)) == [(n, 2, n) for n in range(100)]
     assert sum(compared) < 0.05 * len(texts) * len(stored)
 
