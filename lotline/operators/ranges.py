@@ -10,6 +10,9 @@ from lotline.session import work_shares
 
 SAMPLED_PER_RANGE = 30
 
+# Evenly spaced cuts may give a range up to this many times its share of the rows.
+MOST_SPREAD = 3
+
 
 @dataclass(frozen=True)
 class Ranges:
@@ -40,6 +43,15 @@ class Ranges:
             for (name, column_type), cuts in zip(sample.dtypes, found, strict=True)
         ]
 
+    @classmethod
+    def of_positions(cls, rows: DataFrame, column: str, count: int, span: range) -> "Ranges":
+        """The ranges of `count` unique bigints in `span`. With few gaps they need no sample."""
+        width, ranges = span.stop - span.start, work_shares(rows.sparkSession)
+        if width > MOST_SPREAD * count:
+            return cls.measure(rows, column, row_count=count)[0]
+        cuts = (str(span.start + width * step // ranges) for step in range(1, ranges))
+        return cls(column, "bigint", tuple(dict.fromkeys(cuts)))
+
     def __len__(self) -> int:
         return len(self.cuts) + 1
 
