@@ -7,6 +7,7 @@ Aho-Corasick automaton lists the tokens that are suffixes of each prefix, and th
 tokens lead back from the end. See Berglund and van der Merwe, "Formalizing BPE Tokenization".
 """
 
+import codecs
 import json
 import re
 import struct
@@ -29,6 +30,10 @@ REMEMBERED_PAIRS = 1 << 18
 
 # The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)), start=0x100))
+
+# These are letters in every version of Unicode, so such a word is one piece without being split.
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
 
 UNSUPPORTED_OPTIONS = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
 
@@ -142,12 +147,16 @@ def _encoder(text: str) -> TextFunction:
     around_specials = re.compile(f"({longest_first or '(?!)'})").split
     # The pattern's letters and digits must be those of the Unicode version that `tokenizers` has.
     pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    hidden = {byte: symbol for symbol, byte in HIDDEN_BYTES.items()}
+    symbols = "".join(chr(hidden.get(byte, byte)) for byte in range(256))
 
     def encode_chunk(chunk: str) -> bytes:
         ids = []
         for part in around_specials(chunk):
             if part in specials:
                 ids.append(specials[part])
+            elif LATIN_WORD.fullmatch(part):
+                ids += merges.encode(codecs.charmap_decode(part.encode(), "strict", symbols)[0])
             else:
                 for piece, _ in pieces(part):
                     ids += merges.encode(piece)
@@ -159,12 +168,10 @@ def _encoder(text: str) -> TextFunction:
 
 def _decoder(text: str) -> TextFunction:
     definition = json.loads(text)
-    hidden = (byte for byte in range(256) if byte not in PRINTABLE_BYTES)
-    to_latin = dict(enumerate(hidden, start=0x100))
     spelled = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
     for token, number in definition["model"]["vocab"].items():
         if number not in spelled:
-            spelled[number] = token.translate(to_latin).encode("latin-1")
+            spelled[number] = token.translate(HIDDEN_BYTES).encode("latin-1")
     unknown = max(spelled) + 1
     table = pa.array([spelled.get(number, b"") for number in range(unknown + 1)], pa.large_binary())
 

@@ -1,11 +1,12 @@
 """Encoding each distinct word once, however often it occurs.
 
 A byte-level tokenizer first splits a text by a fixed pattern and never merges across the splits.
-One split is certain: the last white-space character before a visible one starts a new piece, and
-unless it is a space it is a whole piece. Texts are cut there into *chunks*, whose ids in a row
-are exactly the ids of the text.
+Two splits are certain. The last white-space character before a visible one starts a new piece, and
+unless it is a space it is a whole piece. And a punctuation mark after a letter starts a new piece.
+Texts are cut there into *chunks*, whose ids in a row are exactly the ids of the text.
 """
 
+import string
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -21,6 +22,7 @@ REMEMBERED_BYTES = 40
 
 # The first UTF-8 bytes of the Unicode white space beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+LETTERS, MARKS = string.ascii_letters.encode(), string.punctuation.encode()
 
 
 def splits_like_bytes(definition: dict) -> bool:
@@ -49,9 +51,12 @@ class ChunkEncoder:
     def __init__(self, definition: dict, encode: Callable[[list[str]], Iterable[bytes]]):
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
-        specials = b"".join(token["content"].encode()[:1] for token in definition["added_tokens"])
-        visible = all_but(WHITE_SPACE + WIDE_SPACE_LEADS + specials)
-        self._cut_before = visible if splits_like_bytes(definition) else b""
+        self._visible = self._marks = b""
+        if splits_like_bytes(definition):
+            specials = [token["content"].encode() for token in definition["added_tokens"]]
+            special_leads = b"".join(special[:1] for special in specials)
+            self._visible = all_but(WHITE_SPACE + WIDE_SPACE_LEADS + special_leads)
+            self._marks = MARKS.translate(None, delete=b"".join(specials))
 
     def __call__(self, texts: Texts) -> Texts:
         bounds = self._bounds(texts)
@@ -62,9 +67,10 @@ class ChunkEncoder:
     def _bounds(self, texts: Texts) -> np.ndarray:
         cut = np.zeros(len(texts.data) + 1, bool)
         cut[texts.offsets] = True
-        last_blank = texts.is_in(WHITE_SPACE)[:-1] & texts.is_in(self._cut_before)[1:] & ~cut[1:-1]
+        last_blank = texts.is_in(WHITE_SPACE)[:-1] & texts.is_in(self._visible)[1:] & ~cut[1:-1]
         cut[:-2] |= last_blank
         cut[1:-1] |= last_blank & ~texts.is_in(b" ")[:-1]
+        cut[1:-1] |= texts.is_in(LETTERS)[:-1] & texts.is_in(self._marks)[1:]
         return np.flatnonzero(cut)
 
     def _look_up(self, chunks: list[bytes]) -> pa.Array:

@@ -123,6 +123,27 @@ def test_bpe_refuses_a_tokenizer_of_another_kind(spark):
         bpe.encode(F.col("text"), tokenizer_file(WORD_BPE))
 
 
+def test_every_latin_character_next_to_a_letter_is_split_as_the_library_does(spark, tokenizer):
+    texts = [f"a{sign} {sign}b c{sign}s{sign}{sign}é{sign}" for sign in map(chr, range(0x250))]
+    ids = bpe.encode(F.col("text"), tokenizer_file(BYTE_BPE))
+    found = sorted_values(documents(spark, enumerate(texts), partitions=1).select("doc_id", ids))
+    assert found == [(at, packed(ids_of(tokenizer, text))) for at, text in enumerate(texts)]
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows_it(tokenizer):
+    asked = []
+
+    def encode(some: list[str]) -> list[bytes]:
+        asked.extend(some)
+        return [packed(ids_of(tokenizer, chunk)) for chunk in some]
+
+    data = b" word, word. word's text<|endoftext|>"
+    encoder = chunks.ChunkEncoder(json.loads(tokenizer.to_str()), encode)
+    found = encoder(Texts(data, np.array([0, len(data)])))
+    assert asked == [" word", ",", ".", "'s", " text<|endoftext|>"]
+    assert list(found) == [packed(ids_of(tokenizer, data.decode()))]
+
+
 def test_forgetting_chunks_changes_no_id(monkeypatch, tokenizer):
     monkeypatch.setattr(chunks, "REMEMBERED_CHUNKS", 20)
     definition = json.loads(tokenizer.to_str())
