@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.operators.reshape import small_frame
+from lotline.session import task_slots
 from lotline.sources import dialect, files
 from lotline.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ MAX_RECORD_BYTES = 2**29
 UNCLOSED = -1
 SPLIT = ["file_name", "split_start"]
 CONTEXT = (
-    "file_name string, split_start long, shift long, header long, inside boolean,"
+    "file_name string, split_start long, split_no int, shift long, header long, inside boolean,"
     " closer long, abandoned long"
 )
 
@@ -53,7 +54,9 @@ def read_records(spark: SparkSession, path: str) -> CsvRecords:
     placed = lines.join(small_frame(spark, _contexts(splits), CONTEXT), SPLIT)
     placed = placed.withColumn("line_no", F.col("row") + F.col("shift"))
     if any(split.opens for split in splits):
-        records = _stitched(placed)
+        # Hashing would give some tasks several splits and others none.
+        tasks = min(len(splits), task_slots(spark))
+        records = _stitched(placed.repartitionById(tasks, "split_no"))
     else:
         records = placed.withColumn("doubtful", F.lit(False))
 
@@ -163,16 +166,17 @@ def _contexts(splits: list[Row]) -> list[tuple]:
         ends.append((leaves_to, closer))
 
     too_far = {closer for closer, size in spanned.items() if size > MAX_RECORD_BYTES}
+    surrounded = zip(splits, known, reversed(ends), strict=True)
     return [
-        (split.file_name, split.split_start, *before)
+        (split.file_name, split.split_start, number, *before)
         + (UNCLOSED if later in too_far else later, own if own in too_far else UNCLOSED)
-        for split, before, (later, own) in zip(splits, known, reversed(ends), strict=True)
+        for number, (split, before, (later, own)) in enumerate(surrounded)
     ]
 
 
 def _stitched(lines: DataFrame) -> DataFrame:
     """Join the lines of each record. One is `doubtful` if it began inside an unclosed quote."""
-    split = Window.partitionBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    split = Window.partitionBy("split_no").rowsBetween(Window.unboundedPreceding, -1)
     earlier, later = split.orderBy("row"), split.orderBy(F.desc("row"))
     stays, closes, line_no = F.col("stays"), F.col("closes"), F.col("line_no")
 
