@@ -15,15 +15,26 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 
 
 def distinct_integers(rows: DataFrame, column: str) -> DataFrame:
-    """One row with the exact number of `distinct` values in a bigint column.
+    """One row with the exact number of `distinct` values in a bigint column."""
+    return distinct_integers_per_table({"distinct": rows}, column)
+
+
+def distinct_integers_per_table(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """One row with each table's exact number of distinct bigints, under the table's name.
 
     Each value sets one bit of a word, so dense ids shuffle 64 times fewer rows than they would
     for `count_distinct`, and sparse ones no more.
     """
-    value = F.col(column)
+    value, table = F.col(column), F.col("_table")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
-    words = rows.groupBy(F.shiftright(value, 6)).agg(F.bit_or(bit).alias("bits"))
-    return words.agg(F.zeroifnull(F.sum(F.bit_count("bits"))).alias("distinct"))
+    words = _stacked(tables, column).groupBy(table, F.shiftright(value, 6))
+    words = words.agg(F.bit_count(F.bit_or(bit)).alias("bits"))
+    return words.agg(
+        *(
+            F.zeroifnull(F.sum(F.when(table == index, words["bits"]))).alias(name)
+            for index, name in enumerate(tables)
+        )
+    )
 
 
 def null_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -49,9 +60,13 @@ def rows_per_key(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 
     One pre-aggregated shuffle answers all questions about unique, required and parent keys.
     """
-    keys = union_all(
-        rows.select(key, F.lit(index).alias("_table")) for index, rows in enumerate(tables.values())
-    )
-    return keys.groupBy(key).agg(
+    return _stacked(tables, key).groupBy(key).agg(
         *(F.count_if(F.col("_table") == index).alias(name) for index, name in enumerate(tables))
     )
+
+
+def _stacked(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    return union_all(
+        rows.select(column, F.lit(index).alias("_table"))
+        for index, rows in enumerate(tables.values())
+    )

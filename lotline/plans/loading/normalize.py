@@ -5,6 +5,7 @@ since a property may have many of each. Ids follow the order of the feed.
 """
 
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,8 +91,7 @@ class Normalizer:
     def __init__(self, records: DataFrame, order: Ranges, run_time: datetime) -> None:
         self._records, self._order, self._run_time = records, order, run_time
         self._prices = {f"{price.name}_id": F.isnotnull(price.name) for price in PRICES}
-        children = {HOA_DETAILS.name: has_dues(), REHAB_ESTIMATES.name: has_estimate()}
-        self._sizes = count_ranges(records, order, children | self._prices)
+        self._counting, self._counted = Lock(), None
 
     @classmethod
     def of(cls, feed: DataFrame, run_time: datetime) -> "Normalizer":
@@ -102,7 +102,7 @@ class Normalizer:
         """The table's rows, with ids from `first_id` without gaps."""
         if table is VALUATIONS:
             return self.valuations(first_id).rows
-        sizes = None if table is PROPERTIES else {"id": self._sizes[table.name]}
+        sizes = None if table is PROPERTIES else {"id": self._sizes()[table.name]}
         numbered = number_rows(RECORDS_OF[table](self._records), self._order, first_id, sizes=sizes)
         return as_stored(numbered.rows, table, self._run_time)
 
@@ -110,6 +110,14 @@ class Normalizer:
         """One row per record and price, numbered column after column."""
         names = [price.name for price in PRICES]
         prices = self._records.dropna("all", subset=names)
-        wide, next_id = number_rows(prices, self._order, first_id, self._prices, self._sizes)
+        wide, next_id = number_rows(prices, self._order, first_id, self._prices, self._sizes())
         long = price_records(wide, self._run_time)
         return Numbered(as_stored(long, VALUATIONS, self._run_time), next_id)
+
+    def _sizes(self) -> dict[str, list[int]]:
+        """Counted when the first child table asks, so that the properties need not wait."""
+        with self._counting:
+            if self._counted is None:
+                children = {HOA_DETAILS.name: has_dues(), REHAB_ESTIMATES.name: has_estimate()}
+                self._counted = count_ranges(self._records, self._order, children | self._prices)
+            return self._counted

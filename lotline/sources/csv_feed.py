@@ -73,8 +73,8 @@ def write_feed(feed: DataFrame, folder: str) -> None:
 
     `orderBy` would read all columns once more just to sample the positions.
     """
-    row_count = feed.count()
-    (order,) = Ranges.measure(feed, POSITION, row_count=row_count)
+    row_count, first, last = feed.agg(F.count("*"), F.min(POSITION), F.max(POSITION)).first()
+    order = Ranges.of_positions(feed, POSITION, row_count, range(first or 0, (last or 0) + 1))
     tasks = min(len(order), 1 + row_count // MIN_ROWS_PER_FILE)
     dealt = feed.repartitionById(tasks, (order.index() / len(order) * tasks).cast("int"))
     write_csv(dealt.sortWithinPartitions(POSITION).drop(POSITION), folder)
