@@ -25,7 +25,7 @@ from lotline.functions.literals import array_of
 from lotline.llm.texts import Texts
 from lotline.llm.workers import per_text, ship_library
 from lotline.operators.components import connected_components
-from lotline.operators.reshape import free_name, pin, union_all
+from lotline.operators.reshape import pin, union_all
 from lotline.operators.skew import join_pinned, lookup_join
 from lotline.session import work_shares
 from lotline.sources.scratch import materialize
@@ -84,15 +84,21 @@ def drop_near_duplicates(
 
     Null ids come last, and a hash of the text chooses among rows of one id.
     """
-    name, place = free_name(docs, "identity"), free_name(docs, "place")
-    identity = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")).alias(name)
+    identity = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")).alias("identity")
     prints = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    groups = _grouped(docs.select(identity, prints), name, max_distance)
-    survivors = groups.groupBy("group").agg(F.min(name).alias(name))
-    # Spark keeps one row per task before the shuffle, should a whole row be repeated very often.
-    among_repeats = F.row_number().over(Window.partitionBy(name).orderBy("doc_id"))
-    once = docs.select("*", identity).withColumn(place, among_repeats).where(F.col(place) == 1)
-    return once.join(survivors, name, "left_semi").drop(name, place)
+    groups = _grouped(docs.select(identity, prints), "identity", max_distance)
+    tickets = groups.groupBy("group").agg(F.min("identity").alias("identity")).drop("group")
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    queue = union_all([tickets, rows]).withColumn("is_ticket", F.isnull("row"))
+
+    # A row stays if it comes right after a ticket. Unlike a join and a ranking, this shuffles the
+    # texts once, and Spark sends only two per task of a row that is repeated very often.
+    so_far = Window.partitionBy("identity").orderBy(F.desc("is_ticket"))
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = queue.withColumns(
+        {"place": F.row_number().over(so_far), "admitted": F.max("is_ticket").over(so_far)}
+    )
+    return placed.where("place = 2 AND admitted").select("row.*")
 
 
 def hamming_links(

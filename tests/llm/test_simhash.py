@@ -1,6 +1,7 @@
 """Fingerprints and groups equal those of comparing every pair."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from lotline.llm.simhash import drop_near_duplicates, fingerprint, hamming_links
 from lotline.operators.reshape import small_frame
 from tests.llm.samples import documents, in_order, prose, read_rows, with_clashes
 from tests.support.datasets import sorted_values, values
+from tests.support.plans import plan_of
 
 
 def plain_fingerprint(text):
@@ -70,13 +72,24 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     long = prose(1, 3000)
     rows = [(7, long + " end"), (3, long), (9, long), (None, long), (4, None), (5, " ")]
     rows += [(6, prose(2, 60))] * 3 + [(6, prose(3, 60)), (None, prose(4, 60))]
-    docs = with_clashes(documents(spark, rows), "identity", "place", "fingerprint", "group")
+    clashes = "identity", "place", "fingerprint", "group", "row", "is_ticket", "admitted"
+    docs = with_clashes(documents(spark, rows), *clashes)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(3, long), (4, None), *rows[-3:]]
     assert sorted_values(kept) == in_order((*row, *docs.columns[2:]) for row in expected)
 
 
+def test_texts_are_shuffled_once_and_repeats_are_thinned_before(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = small_frame(spark, [(1, "often")] * 50 + [(None, None)], "doc_id long, text string")
+    kept = drop_near_duplicates(docs)
+    with_texts = [step for step in plan_of(kept).split("\n\n") if re.search(r"\b(row|text)#", step)]
+    assert sum(") Exchange" in step for step in with_texts) == 1
+    assert any(") WindowGroupLimit" in step and "Partial" in step for step in with_texts)
+    assert sorted_values(kept) == [(None, None), (1, "often")]
+
+
 def test_a_text_of_more_shingles_than_are_hashed_at_once(spark):
     text = prose(5, 70_000)
     ((found,),) = values(documents(spark, [(1, text)]).select(fingerprint(F.col("text"))))
