@@ -12,11 +12,11 @@ never see what a lost executor left behind.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate, batched
+from itertools import accumulate, batched, groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 from uuid import uuid4
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotline.llm.chunks import ID, ChunkEncoder
-from lotline.llm.texts import Texts
+from lotline.llm.texts import Texts, changes
 from lotline.llm.workers import (
     SLICE_BYTES,
     TextFunction,
@@ -44,6 +44,7 @@ from lotline.sources import files
 MANIFEST = "manifest.json"
 OFFSET, DOCUMENT_ID = np.dtype("<u8"), np.dtype("<i8")
 
+SHARD_TOKENS = 1 << 26
 CHUNKS_PER_CALL = 4096
 TOKENS_PER_READ = 1 << 20
 
@@ -72,23 +73,41 @@ class Shard:
     def __getitem__(self, document: int) -> np.ndarray:
         return self.tokens[self.offsets[document] : self.offsets[document + 1]]
 
+    def part(self, first: int, end: int) -> "Shard":
+        """The documents from `first` up to `end`, as a shard of their own."""
+        bounds = self.offsets[first : end + 1]
+        tokens = self.tokens[bounds[0] : bounds[-1]]
+        return Shard(tokens, bounds - bounds[0], self.doc_ids[first:end])
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
+
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_tokens: int = SHARD_TOKENS
+) -> None:
     """Encode every text with a `tokenizers` definition, add `end_id`, and write all by `doc_id`.
 
     A null or empty text is the end id alone. Every row is a document: rows of one id follow
     each other in an order fixed by their texts, and those without an id come last. An empty
     table gives a manifest without shards. A folder that has a manifest already is refused.
+
+    No document is split, and a shard has fewer than `shard_tokens` before its last one. So a
+    reader that must fetch a shard needs the same memory however large the corpus is.
     """
     spark = docs.sparkSession
+    if shard_tokens < 1:
+        raise ValueError("a shard must hold at least one token")
     if files.exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder}/{MANIFEST}")
     ship_library(spark)
     definition = Path(tokenizer_file).read_text("utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     dtype = "<u2" if largest_id < 1 << 16 else "<u4"
-    encode = built_in_worker(_library_encoder, definition)
-    write = partial(_write_shard, files.full_uri(spark, folder), encode, end_id, dtype)
+    encode, uri = built_in_worker(_library_encoder, definition), files.full_uri(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbered = _by_shard(_encoded(batches, encode, end_id, dtype), shard_tokens)
+        for number, parts in groupby(numbered, key=itemgetter(0)):
+            name = f"shard-{TaskContext.get().partitionId():010}-{number:010}-{uuid4().hex}"
+            yield _write_shard(uri, name, (part for _, part in parts))
 
     order = F.asc_nulls_last("doc_id"), F.asc("digest")
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("digest"))
@@ -135,12 +154,32 @@ def _library_encoder(definition: str) -> TextFunction:
     return lambda texts: encoder(texts).to_arrow()
 
 
-def _write_shard(
-    folder: str, encode: TextFunction, end_id: int, dtype: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _encoded(
+    batches: Iterator[pa.RecordBatch], encode: TextFunction, end_id: int, dtype: str
+) -> Iterator[Shard]:
+    """A task's documents, a few megabytes at a time."""
+    for batch in batches:
+        for rows in even_slices(batch["text"], SLICE_BYTES):
+            packed = Texts.of(encode(Texts.of(batch["text"][rows])))
+            bounds = packed.offsets // ID.itemsize
+            tokens = np.insert(np.frombuffer(packed.data, ID).astype(dtype), bounds[1:], end_id)
+            doc_ids = batch["doc_id"][rows].drop_null().to_numpy()
+            yield Shard(tokens, bounds + np.arange(len(bounds)), doc_ids)
+
+
+def _by_shard(parts: Iterable[Shard], shard_tokens: int) -> Iterator[tuple[int, Shard]]:
+    """Runs of documents, each with the number of the stretch of tokens that they start in."""
+    before = 0
+    for part in parts:
+        numbers = (before + part.offsets[:-1]) // shard_tokens
+        for first, end in pairwise([*np.flatnonzero(changes(numbers)), len(part)]):
+            yield int(numbers[first]), part.part(first, end)
+        before += len(part.tokens)
+
+
+def _write_shard(folder: str, name: str, parts: Iterable[Shard]) -> pa.RecordBatch:
     system, path = _file_system(folder)
     system.create_dir(path)
-    name = f"shard-{TaskContext.get().partitionId():010}-{uuid4().hex}"
     documents = tokens = 0
     with ExitStack() as stack:
         token_file, offset_file, id_file = (
@@ -148,17 +187,12 @@ def _write_shard(
             for suffix in ("bin", "idx", "ids")
         )
         offset_file.write(np.zeros(1, OFFSET))
-        for batch in batches:
-            for part in even_slices(batch["text"], SLICE_BYTES):
-                packed = Texts.of(encode(Texts.of(batch["text"][part])))
-                ends = packed.offsets[1:] // ID.itemsize
-                ids = np.insert(np.frombuffer(packed.data, ID).astype(dtype), ends, end_id)
-                token_file.write(ids)
-                offset_file.write((tokens + ends + np.arange(1, len(ends) + 1)).astype(OFFSET))
-                tokens += len(ids)
-            id_file.write(batch["doc_id"].drop_null().to_numpy().astype(DOCUMENT_ID))
-            documents += len(batch)
-    yield pa.RecordBatch.from_pylist([{"name": name, "documents": documents, "tokens": tokens}])
+        for part in parts:
+            token_file.write(part.tokens)
+            offset_file.write((tokens + part.offsets[1:]).astype(OFFSET))
+            id_file.write(part.doc_ids.astype(DOCUMENT_ID))
+            documents, tokens = documents + len(part), tokens + len(part.tokens)
+    return pa.RecordBatch.from_pylist([{"name": name, "documents": documents, "tokens": tokens}])
 
 
 def _documents(shard: Shard, base: int) -> Iterator[pa.RecordBatch]:

@@ -74,6 +74,25 @@ def test_shards_are_flat_arrays_that_numpy_can_map(spark, settings, tmp_path, na
         write_token_files(docs, str(folder), tokenizer_file(name), end_id)
 
 
+@pytest.mark.parametrize("shard_tokens", [1, 700])
+def test_one_task_writes_many_shards_of_bounded_size(
+    spark, settings, tmp_path, tokenizer, shard_tokens
+):
+    settings({"spark.sql.shuffle.partitions": 1, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    rows = [*enumerate([*ODD_TEXTS, *(prose(seed, 20) for seed in range(30))])]
+    rows += [(None, prose(1, 30))] * 9
+    folder = str(tmp_path)
+    write_token_files(documents(spark, rows), folder, tokenizer_file(BYTE_BPE), 0, shard_tokens)
+
+    manifest = json.loads((tmp_path / MANIFEST).read_text())
+    shards = [Shard.open(folder, shard["name"], manifest["dtype"]) for shard in manifest["shards"]]
+    assert len(shards) > 5 and all(shard.offsets[-2] < shard_tokens for shard in shards)
+    encoded = [[*ids_of(tokenizer, text), 0] for _, text in rows]
+    starts = np.cumsum([0, *map(len, encoded)])[:-1].tolist()
+    stored = sorted_values(read_token_files(spark, folder), "start", "doc_id", "packed_ids")
+    assert stored == list(zip(starts, (row[0] for row in rows), map(packed, encoded), strict=True))
+
+
 def test_bpe_gives_the_ids_and_texts_of_the_library(spark, corpus_dir, tokenizer):
     expected = []
     for doc_id, text in read_rows(corpus_dir, "documents", "doc_id", "text"):
