@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,9 @@ from lotline.sources.scratch import materialize
 BLOCK_BYTES = 8 << 20
 KEYS_PER_BUCKET = 1 << 20
 
+# Blocks and buckets hold about ten megabytes each.
+GROUPS_PER_TASK = 12
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _settling = threading.Lock()
@@ -96,6 +99,18 @@ def from_parcels(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> np.nda
     return np.frombuffer(Texts.of(column).data, dtype)
 
 
+def by_address(rows: DataFrame, address: str, addresses: int) -> GroupedData:
+    """Group rows by one of so many blocks or buckets, in enough tasks that each gets only a few.
+
+    A task's sort, and what is redone if its executor is lost, then stay small as a corpus grows,
+    whatever number of shuffle partitions the session has.
+    """
+    tasks = ceil(addresses / GROUPS_PER_TASK)
+    if tasks > task_slots(rows.sparkSession):
+        rows = rows.repartition(tasks, address)
+    return rows.groupBy(address)
+
+
 def deliver(
     blocks: DataFrame,
     parcels: DataFrame,
@@ -114,8 +129,9 @@ def deliver(
         ]
         return pa.Table.from_batches(made) if made else nothing
 
-    contents = blocks.select("block", "content").groupBy("block")
-    return contents.cogroup(parcels.groupBy("block")).applyInArrow(meet, schema)
+    block_count = blocks.count()
+    contents = by_address(blocks.select("block", "content"), "block", block_count)
+    return contents.cogroup(by_address(parcels, "block", block_count)).applyInArrow(meet, schema)
 
 
 def tally(
@@ -158,7 +174,7 @@ def tally(
         ask, "bucket long, keys binary, counts binary, block long"
     )
     replies = "block long, bucket long, totals binary, distinct long"
-    return settle(questions.groupBy("bucket").applyInArrow(answer, replies))
+    return settle(by_address(questions, "bucket", buckets).applyInArrow(answer, replies))
 
 
 def totals_of(keys: np.ndarray, replies: pa.Table) -> np.ndarray:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.blocks import (
     BLOCK_BYTES,
+    by_address,
     deliver,
     from_parcels,
     pack,
@@ -97,12 +98,13 @@ def _cut_repeats(
     suffixes = settle(deliver(blocks, lead_counts, shared, "content binary, size long"))
 
     splitters = docs.sparkSession.sparkContext.broadcast(_splitters(windows, suffixes))
-    buckets = suffixes.mapInArrow(partial(_deal, windows, splitters), "bucket long, records binary")
+    dealt = suffixes.mapInArrow(partial(_deal, windows, splitters), "bucket long, records binary")
+    buckets = by_address(dealt, "bucket", len(splitters.value) + 1)
 
     def sort(parcels: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_sort_bucket(windows, splitters.value, parcels))
 
-    findings = settle(buckets.groupBy("bucket").applyInArrow(sort, FINDINGS))
+    findings = settle(buckets.applyInArrow(sort, FINDINGS))
     schema = docs.withColumn("spans", F.lit(None).cast(SPANS)).schema
     cut = partial(_cut_block, whole_characters)
     return deliver(blocks, _across_boundaries(findings), cut, schema)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from lotline.functions.literals import array_of
+from lotline.llm.blocks import by_address
 from lotline.llm.texts import Texts
 from lotline.llm.workers import per_text, ship_library
 from lotline.operators.components import connected_components
@@ -125,8 +126,8 @@ def hamming_links(
     def link(rows: pa.Table) -> pa.Table:
         return _spanning_links(rows, max_distance)
 
-    dealt = tiles.withColumn("bucket", F.pmod("tile", F.lit(buckets))).groupBy("bucket")
-    return dealt.applyInArrow(link, "one long, other long")
+    dealt = tiles.withColumn("bucket", F.pmod("tile", F.lit(buckets)))
+    return by_address(dealt, "bucket", buckets).applyInArrow(link, "one long, other long")
 
 
 def _fingerprints(shingle_words: int, texts: Texts) -> pa.Array:
