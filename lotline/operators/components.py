@@ -5,19 +5,46 @@ and Beyond" (2014). The number of edges never grows, and a chain of n nodes need
 passes where handing labels from neighbour to neighbour would need n.
 """
 
-from collections.abc import Callable
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.reshape import as_rows
-from lotline.operators.skew import lookup_join
+from lotline.operators.skew import even_share, lookup_join
 from lotline.sources.scratch import materialize
 
 ENDS = ("node", "other")
 
 
+class Shape(NamedTuple):
+    """A graph's size, whether a node has too many edges for one task, and whether it is finished.
+
+    It is `all_stars` if every node with a lower neighbour has no other neighbour.
+    """
+
+    edge_count: int
+    has_hub: bool
+    all_stars: bool
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "Shape":
+        degree, lowest = F.count("*").alias("degree"), F.min("other").alias("lowest")
+        nodes = _both_ways(edges).groupBy("node").agg(degree, lowest)
+        ends, top_degree, unsettled = nodes.agg(
+            F.zeroifnull(F.sum("degree")),
+            F.zeroifnull(F.max("degree")),
+            F.count_if((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)),
+        ).first()
+        return cls(ends // 2, top_degree > even_share(edges.sparkSession, ends // 2), not unsettled)
+
+    def join(self, edges: DataFrame, nodes: DataFrame, end: str, how: str = "inner") -> DataFrame:
+        """Join edges to the node at one `end`. Only a graph with a hub is searched for hot keys."""
+        if not self.has_hub:
+            return edges.join(nodes, end, how)
+        return lookup_join(edges, nodes, [end], how, spread_by=ENDS, row_count=self.edge_count)
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each linked `node` with its `component`, the lowest node that it can reach.
 
@@ -25,14 +52,17 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     sit out the passes and then follow that node, so a flood of copies does not slow them.
     """
     edges = materialize(_downward(links, F.col(left), F.col(right)))
-    join = partial(lookup_join, spread_by=ENDS, row_count=edges.count())
+    whole = Shape.of(edges)
+    if whole.all_stars:
+        return edges.toDF("node", "component")
     inner = _both_ways(edges).groupBy("node").count().where("count > 1")
-    edges = materialize(join(edges, inner, ["node"], "left"))
+    edges = materialize(whole.join(edges, inner, "node", "left"))
     leaves, core = (edges.where(f"count {test}").drop("count") for test in ("IS NULL", "> 1"))
 
-    while not _all_stars(core):
-        core = materialize(_small_star(materialize(_large_star(core, join)), join))
-    attached = join(leaves, core.toDF("other", "root"), ["other"], "left")
+    while not (shape := Shape.of(core)).all_stars:
+        # A large-star step gives no node more lower neighbours, so one shape serves both steps.
+        core = materialize(_small_star(materialize(_large_star(core, shape)), shape))
+    attached = whole.join(leaves, core.toDF("other", "root"), "other", "left")
     followers = attached.select("node", F.coalesce("root", "other"))
     return materialize(core.union(followers).toDF("node", "component"))
 
@@ -52,22 +82,15 @@ def _lowest_nearby(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("lowest"))
 
 
-def _large_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _large_star(edges: DataFrame, shape: Shape) -> DataFrame:
     """Link every node's higher neighbours to the lowest node next to it."""
     lowest = _lowest_nearby(_both_ways(edges)).withColumnRenamed("node", "other")
-    moved = join(edges, lowest, ["other"])
+    moved = shape.join(edges, lowest, "other")
     return _downward(moved, F.col("node"), F.col("lowest"))
 
 
-def _small_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+def _small_star(edges: DataFrame, shape: Shape) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    moved = join(edges, _lowest_nearby(edges), ["node"])
+    moved = shape.join(edges, _lowest_nearby(edges), "node")
     source = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
     return _downward(moved, source, F.col("lowest"))
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other neighbour."""
-    unsettled = (F.min("other") < F.col("node")) & (F.count("*") > 1)
-    nodes = _both_ways(edges).groupBy("node").agg(unsettled.alias("unsettled"))
-    return nodes.where("unsettled").isEmpty()

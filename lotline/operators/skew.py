@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import chain
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.reshape import free_name
@@ -19,6 +19,11 @@ MIN_ROWS_PER_SLICE = 500
 SAMPLED_PER_SLICE = 30
 
 
+def even_share(spark: SparkSession, row_count: int) -> int:
+    """How many of a table's rows one key may have before it is worth splitting."""
+    return max(MIN_ROWS_PER_SLICE, row_count // work_shares(spark))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Into how many slices the rows of each frequent value of `key` are cut."""
@@ -43,7 +48,7 @@ class HotKeys:
         most_slices = work_shares(rows.sparkSession)
         if rows_per_slice is None:
             row_count = rows.count() if row_count is None else row_count
-            rows_per_slice = max(MIN_ROWS_PER_SLICE, row_count // most_slices)
+            rows_per_slice = even_share(rows.sparkSession, row_count)
             if row_count <= rows_per_slice:
                 return cls(key, {}, rows_per_slice)
         full_slice = min(SAMPLED_PER_SLICE, rows_per_slice)

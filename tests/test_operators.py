@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators import reshape, spelling
 from lotline.operators.clipping import sigma_clip
-from lotline.operators.components import connected_components
+from lotline.operators.components import Shape, connected_components
 from lotline.operators.numbering import number_rows
 from lotline.operators.ranges import Ranges
 from lotline.operators.reshape import pin, small_frame
@@ -130,6 +130,23 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     assert sorted_values(found) == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    "links, has_hub, all_stars",
+    [
+        ([], False, True),
+        ([(n, n % 10) for n in range(10, 200)], False, True),
+        ([(n, hub) for hub in (1, 2) for n in range(10, 900)] + [(2, 0)], True, False),
+        ([(9999, n) for n in range(1000, 1900)] + [(n + 1000, n) for n in range(900)], True, False),
+    ],
+    ids=["nothing", "stars", "low hubs", "high hub"],
+)
+def test_components_notice_hubs_and_finished_graphs(spark, links, has_hub, all_stars):
+    edges = small_frame(spark, links, "node bigint, other bigint")
+    assert Shape.of(edges) == (len(links), has_hub, all_stars)
+    expected = [pair for pair in lowest_reachable(links).items() if pair[0] != pair[1]]
+    assert sorted_values(connected_components(edges, "node", "other")) == sorted(expected)
+
+
 @pytest.mark.parametrize("max_distance", [0, 2, 5])
 def test_the_nearest_spelling_is_exact_in_small_and_crowded_blocks(spark, max_distance):
     dice = random.Random(max_distance)
