@@ -9,6 +9,7 @@ or names mark them as page furniture pass no points on and are left out.
 import re
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -33,15 +34,23 @@ FRAME_WORDS = frozenset(
     """aside banner foot footer header masthead menu nav navbar navigation search side sidebar
     toolbar topbar widget""".split()
 )
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+ARTICLE_TAGS = frozenset({"article", "main"})
+ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+CONTENT_WORDS = ARTICLE_WORDS | {"body", "content", "main", "text"}
 
-# Class names that describe a page's layout or topics, not the element that has them.
-MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Class names that describe a page's layout, state or topics, not the element that has them.
+MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled|free)(?!\S))"
+)
+COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader )?(?:comments?|replies|responses)(?: \(\d+\))?:?", re.IGNORECASE
+)
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "figcaption"}
 ENTRIES = frozenset({"li", "dt", "dd"})
+SUBHEADINGS = HEADINGS - {"h1"}
 FLOW = PARAGRAPHS | {"ul", "ol", "dl", "table", "figure"}
 
 PLAIN, CONTENT, FRAME, UNWANTED = range(4)
@@ -51,6 +60,7 @@ FULL_PARAGRAPH_CHARS = 25
 CONTENT_BONUS = 25
 FRAMED_SHARE = 0.2
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
+STORY_PARAGRAPHS = 2
 PROSE_LINK_DENSITY, MENU_LINK_DENSITY = 0.25, 0.7
 
 
@@ -80,8 +90,18 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0
+    headings: int = 0
+    headlines: int = 0
+    paragraphs: int = 0
     kept: bool = False
 
+    @property
+    def is_candidate(self) -> bool:
+        """Inside furniture a name is not enough, since sidebars have boxes of "content" too."""
+        is_marked = self.in_content and (self.in_article or self.headings > 0)
+        is_story = self.headlines > 0 and self.paragraphs >= STORY_PARAGRAPHS
+        return self.points > 0 and (not self.frame or is_marked or is_story)
+
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
@@ -104,6 +124,7 @@ class Block:
 
 def extract(html: str) -> str:
     elements, blocks = _parse(html)
+    blocks = _without_comments(elements, blocks)
     for block in blocks:
         _award(block)
     for element in reversed(elements[1:]):
@@ -111,7 +132,7 @@ def extract(html: str) -> str:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
 
-    candidates = [each for each in elements if each.points and (each.in_content or not each.frame)]
+    candidates = [each for each in elements if each.is_candidate]
     if not candidates:
         return ""
     best = _whole_article(max(candidates, key=lambda element: element.score))
@@ -119,6 +140,7 @@ def extract(html: str) -> str:
     for element in elements[1:]:
         joins = element.parent.kept or (element.parent is best.parent and _continues(element, best))
         element.kept |= joins and element.frame == best.frame
+    _keep_headline(blocks)
     return " ".join(block.text for block in blocks if block.owner.kept and not _is_menu(block))
 
 
@@ -146,16 +168,35 @@ def _parse(html: str) -> tuple[list[Element], list[Block]]:
     return elements, [block for block in blocks if block.text]
 
 
+def _without_comments(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Leave out a container that starts with a heading like "3 Comments" and holds only boxes.
+
+    A section of the article with such a heading has paragraphs of its own, and stays.
+    """
+    headings = (block for block in blocks if block.owner.tag in SUBHEADINGS)
+    announcing = {block.owner for block in headings if COMMENTS_HEADING.fullmatch(block.text)}
+    if not announcing:
+        return blocks
+    with_prose = {block.owner.parent for block in blocks if block.owner.tag == "p"}
+    for element, following in pairwise(elements):
+        if following in announcing and following.parent is element and element not in with_prose:
+            element.kind = UNWANTED
+        if following.parent.kind == UNWANTED and following.tag != "main":
+            following.kind = UNWANTED
+    return [block for block in blocks if block.owner.kind != UNWANTED]
+
+
 def _child(parent: Element, tag: str, attributes: str, number: int) -> Element:
+    """What lies in an unwanted element is unwanted too, but for the page's `main` element."""
     kind, names = _classify(tag, attributes, parent.in_article)
     return Element(
         tag,
         names,
-        UNWANTED if parent.kind == UNWANTED else kind,
+        UNWANTED if parent.kind == UNWANTED and tag != "main" else kind,
         parent,
         frame=number if kind == FRAME else parent.frame,
         in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
-        in_article=parent.in_article or tag == "article",
+        in_article=parent.in_article or tag in ARTICLE_TAGS,
         in_content=kind == CONTENT or (parent.in_content and kind != FRAME),
     )
 
@@ -168,7 +209,9 @@ def _classify(tag: str, attributes: str, in_article: bool) -> tuple[int, str]:
     # The id of a heading is an anchor made of its text, and says nothing of its role.
     names = f"{classes} {values.get('role', '')} {'' if tag in HEADINGS else values.get('id', '')}"
     words = {word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", names))}
-    frames = ({tag} & FRAME_TAGS | words & FRAME_WORDS) - ({"header"} if in_article else set())
+    frames = {tag} & FRAME_TAGS | words & FRAME_WORDS
+    if (in_article and "site" not in words) or words & ARTICLE_WORDS:
+        frames -= {"header"}
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
     if tag in ("html", "body"):
         return PLAIN, classes
@@ -176,9 +219,9 @@ def _classify(tag: str, attributes: str, in_article: bool) -> tuple[int, str]:
         return UNWANTED, classes
     if tag in UNWANTED_TAGS or (words & UNWANTED_WORDS and tag != "main"):
         return UNWANTED, classes
-    if frames and tag not in ("article", "main"):
+    if frames and tag not in ARTICLE_TAGS:
         return FRAME, classes
-    is_content = tag in ("article", "main") or (words & CONTENT_WORDS and tag not in INLINE)
+    is_content = tag in ARTICLE_TAGS or (words & CONTENT_WORDS and tag not in INLINE)
     return CONTENT if is_content else PLAIN, classes
 
 
@@ -189,6 +232,9 @@ def _award(block: Block) -> None:
     points = min(size / FULL_PARAGRAPH_CHARS, 1) + block.text.count(",") + min(size // 100, 3)
     if element.tag in PARAGRAPHS or element.tag in ENTRIES:
         element = element.parent
+        element.headings += block.owner.tag in HEADINGS
+        element.headlines += _is_headline(block)
+        element.paragraphs += block.owner.tag == "p" and size >= FULL_PARAGRAPH_CHARS
     for share in ANCESTOR_SHARES:
         if element is None or element.frame != block.owner.frame:
             break
@@ -205,7 +251,29 @@ def _whole_article(best: Element) -> Element:
     articles = [each for each in around if each.tag == "article"]
     marked = [each for each in around if each.kind == CONTENT]
     containers = [each for each in around if each.tag not in FLOW and each.tag not in INLINE]
-    return (articles or marked or containers or around)[0]
+    return (articles or marked or _headed(containers) or containers or around)[0]
+
+
+def _headed(containers: list[Element]) -> list[Element]:
+    """The container with the headline, if the best one is a part that lies in bare wrappers there.
+
+    Site builders wrap each paragraph like that, so that its siblings are out of reach.
+    """
+    fuller = [each for each in containers if each.chars > containers[0].chars]
+    is_wrapped = len(containers) - len(fuller) > 1 and not containers[0].headlines
+    return [each for each in fuller[:1] if is_wrapped and each.headlines and each.tag == "div"]
+
+
+def _keep_headline(blocks: list[Block]) -> None:
+    """An article that starts without a heading takes the headline that comes right before it."""
+    start = next((place for place, block in enumerate(blocks) if block.owner.kept), 0)
+    before, first = blocks[start - 1], blocks[start].owner
+    if start and first.tag not in HEADINGS and before.owner.frame == first.frame:
+        before.owner.kept = _is_headline(before)
+
+
+def _is_headline(block: Block) -> bool:
+    return block.owner.tag == "h1" and not block.link_chars
 
 
 def _continues(sibling: Element, best: Element) -> bool:
@@ -213,14 +281,14 @@ def _continues(sibling: Element, best: Element) -> bool:
         return False
     alike = (sibling.tag, sibling.names) == (best.tag, best.names)
     strong = sibling.points >= max(SIBLING_POINTS, SIBLING_SHARE * best.points)
-    if best.tag in ("article", "main"):
+    if best.tag in ARTICLE_TAGS:
         return sibling.tag == "h1" or (alike and strong)
     return sibling.tag in FLOW or strong or (alike and (bool(best.names) or best.tag == "section"))
 
 
 def _is_menu(block: Block) -> bool:
-    """Whether a block outside the running text is mostly links, or is in a list that is."""
-    if block.owner.tag in ENTRIES:
+    """Whether a block outside the running text is mostly links, or is in or over such a list."""
+    if block.owner.tag in ENTRIES or block.owner.tag in SUBHEADINGS:
         return block.owner.parent.link_density > MENU_LINK_DENSITY
     mostly_links = block.link_chars > MENU_LINK_DENSITY * len(block.text)
     return mostly_links and block.owner.tag not in PARAGRAPHS

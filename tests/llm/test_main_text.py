@@ -20,6 +20,10 @@ FURNITURE = f"""
     <section id="comments">{f"<article><p>{NOISE}</p></article>" * 9}</section>
     <footer><p>{NOISE}</p></footer>"""
 
+TITLE, BODY = "<h1>Title</h1>", f"<p>{A}<p>{B}<p>{C}</p>"
+STORY, REMARKS = TITLE + BODY, f"<div><a href=/me>me</a><p>{NOISE}</div>" * 9
+BOXES = "".join(f"<div><div><p>{text}</div></div>" for text in (A, B, C))
+
 LAYOUTS = {
     "article": f"<article><header><h1>Title</h1></header><p>{A}<p>{B}<p>{C}</article>",
     "named": f"<div class='post'><h1>Title</h1><div class=post-body><p>{A}<p>{B}<p>{C}</div></div>",
@@ -28,6 +32,17 @@ LAYOUTS = {
     "siblings": f"<div><h1>Title</h1><div class=x><p>{A}<p>{B}</div><div class=x>{C}</div></div>",
     "sections": f"<main><h1>Title</h1><section><p>{A}<p>{B}</section><ul><li>{C}</ul></main>",
     "wrapped": f"<form><div class='has-sidebar'><main>Title<p>{A}<p>{B}<p>{C}</main></div></form>",
+    "state names": f"<div class=ad-free><article class=comments-open>{STORY}</article></div>",
+    "misnamed wrapper": f"<div class=social-site><main>{STORY}</main></div>",
+    "page in a form": f"<form><div>{STORY}</div><div class=footer>{NOISE}</div></form>",
+    "sidebar layout": f"<div class=sidebar-right><div>{STORY}</div><div class=side>x</div></div>",
+    "nameless comments": f"<div><div>{STORY}</div><div><h3>Comments</h3>{REMARKS}</div></div>",
+    "comments within": f"<main>{STORY}<section><h3>9 Comments</h3>{REMARKS}</section></main>",
+    "title apart": f"<div><div class=title>{TITLE}</div><div class=entry>{BODY}</div></div>",
+    "post header": f"<div class=post-header>{TITLE}</div><div class=post-body>{BODY}</div>",
+    "main header": f"<main><div class=site-header>Site</div><header>{TITLE}</header>{BODY}</main>",
+    "headed links": f"<div id=content><div>{STORY}</div><div><h4>More</h4>{LINKS}</div></div>",
+    "boxed parts": f"<div>{TITLE}{BOXES}</div>",
     "interrupted": f"""<article><h1 id="related">Title</h1><p>{A}</p><div class="ad-slot">{NOISE}
         </div><p>{B}<span class="share">Share</span></p>{LINKS}<p hidden>x</p><script>if (a<b)
         write("</p><p>x")</SCRIPT ><!-- <p>x</p> --><p title="a>b">{C}</p></article>""",
@@ -50,6 +65,9 @@ def test_the_article_is_told_from_its_surroundings(layout):
         ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
         ("</div></b>stray<p>tags</span></p><!-- never closed <p>x", "stray tags"),
         ("<nav>menu</nav><footer>notice</footer>", ""),
+        (f"<header><h1>Site</h1><p>{NOISE}</header>{FURNITURE}", ""),
+        (f"<header><h1>Site</h1></header><div><p>{A}</div>", A),
+        (f"<main><p>{A}<section><h2>Comments</h2><p>{B}</section></main>", f"{A} Comments {B}"),
     ],
 )
 def test_small_and_broken_pages(page, text):
