@@ -1,7 +1,7 @@
 """Values over time.
 
-Valuations are first reduced to one per property, type and day or quarter. The windows that
-follow hold no more rows than the calendar has days, however often a property is valued.
+The valuations of a property that has very many are reduced to one per type and day or quarter
+before any window, so no task sorts all of them.
 """
 
 from datetime import date
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from lotline.functions.numbers import money_total, ratio
 from lotline.model.feed import ARV, LIST_PRICE, PRICES, REDFIN_VALUE, ZESTIMATE
 from lotline.model.tables import KEY
-from lotline.operators.reshape import as_rows
+from lotline.operators.reshape import as_rows, last_per_key
+from lotline.operators.sizing import tasks_for, thin_hot_keys
 from lotline.operators.windows import exact_medians
-from lotline.plans.current import is_type, latest_value, usable_valuations
+from lotline.plans.current import is_type, usable_valuations
 from lotline.sources.scratch import materialize
 
 SERIES = [KEY, "valuation_type"]
@@ -60,30 +61,43 @@ def portfolio_by_quarter(
 ) -> DataFrame:
     """The portfolio's value per type at the end of each quarter from that of `first` on.
 
-    Each property counts with its latest value by then, which is stale after `stale_days`.
+    Each property counts with its latest value by then, which is stale after `stale_days`. The
+    history is shuffled and sorted once, in more tasks the longer it is.
     """
     start = F.trunc(F.lit(first), "quarter")
     elapsed = F.months_between(F.trunc("valuation_date", "quarter"), start) / 3
     quarter = F.greatest(elapsed.cast("int"), F.lit(0)).alias("quarter")
-    latest = (
+    recency = ["valuation_date", "id", "estimated_value"]
+    dated = (
         usable_valuations(valuations, *PRICES)
         .where(F.col("valuation_date") < F.add_months(start, 3 * quarters))
-        .groupBy(*SERIES, quarter)
-        .agg(latest_value().alias("value"), F.max("valuation_date").alias("valued_on"))
-        .join(properties, KEY, "left_semi")
+        .select(*SERIES, *recency)
     )
-    in_order = Window.partitionBy(*SERIES).orderBy("quarter")
+
+    def last_of_quarter(rows: DataFrame) -> DataFrame:
+        last = last_per_key(rows.select("*", quarter), [*SERIES, "quarter"], recency)
+        return last.drop("quarter")
+
+    row_count = valuations.count()
+    tasks = tasks_for(valuations.sparkSession, row_count)
+    history = thin_hot_keys(dated, [KEY], last_of_quarter, row_count).repartition(tasks, KEY)
+    stored = properties.select(KEY).repartition(tasks, KEY).distinct()
+
+    # A value that is replaced within its own quarter is in force at no quarter's end.
+    in_order = Window.partitionBy(*SERIES).orderBy(*recency)
     replaced_in = F.lead("quarter", default=quarters).over(in_order)
     quarter_ends = F.array(*(F.add_months(start, 3 * n) - 1 for n in range(1, quarters + 1)))
     in_force = F.slice(quarter_ends, F.col("quarter") + 1, F.col("replaced_in") - F.col("quarter"))
     return (
-        latest.withColumn("replaced_in", replaced_in)
+        history.select("*", quarter)
+        .withColumn("replaced_in", replaced_in)
+        .join(stored.hint("merge"), KEY)
         .withColumn("as_of", F.explode(in_force))
         .groupBy("as_of", "valuation_type")
         .agg(
             F.count("*").alias("property_count"),
-            money_total("value").alias("total_value"),
-            F.count_if(F.datediff("as_of", "valued_on") > stale_days).alias("stale_count"),
+            money_total("estimated_value").alias("total_value"),
+            F.count_if(F.datediff("as_of", "valuation_date") > stale_days).alias("stale_count"),
         )
     )
 

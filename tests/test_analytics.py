@@ -3,6 +3,7 @@
 import bisect
 import math
 import random
+import re
 import unicodedata
 from collections import Counter, defaultdict
 from datetime import date
@@ -24,6 +25,7 @@ from lotline.specs import spec_sql
 from tests.support.brute_force import lowest_reachable
 from tests.support.comparison import assert_same_rows, query
 from tests.support.datasets import frame, read_rows, sorted_values, values, write_dataset
+from tests.support.plans import plan_of
 
 MAPPED_TYPES = {price.valuation_type for price in PRICES}
 
@@ -219,3 +221,22 @@ def test_titles_alone_give_the_street_addresses_that_the_feed_states(spark, samp
         for truth, number, street, unit in values(split, "street_address", *PARTS[:3])
     ]
     assert len(hits) > 1500 and sum(hits) / len(hits) > 0.97
+
+
+def test_a_longer_history_is_valued_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lotline.operators.sizing.ROWS_PER_TASK", 20)
+    pick, types = random.Random(3), sorted(MAPPED_TYPES)
+    history = [
+        {
+            "property_id": pick.choice(["0", str(pick.randrange(150))]),
+            "valuation_type": pick.choice(types),
+            "valuation_date": date(pick.randint(2020, 2025), pick.choice([1, 3, 12]), 31),
+            "estimated_value": pick.randrange(1_000),
+        }
+        for _ in range(2_600)
+    ]
+    stored = [{"property_id": str(key)} for key in range(100)]
+    data_dir = write_dataset(tmp_path, properties=stored, valuations=history)
+    rows = jobs.portfolio_value_as_of(spark, data_dir)
+    assert re.search(r"hashpartitioning\(property_id#\d+, 130\)", plan_of(rows))
+    assert_same_rows(rows.toArrow(), query(data_dir, spec_sql(jobs.portfolio_value_as_of)))
