@@ -52,6 +52,16 @@ def top_per_key(
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring equal keys together in tasks of Spark's advisory size, ahead of an aggregate.
+
+    A task then holds the groups of that much data, and not those of a whole file split. Rows are
+    dealt by a hash that the aggregate does not group by, so Spark is free to split a hot key.
+    """
+    lot = free_name(rows, "_lot")
+    return rows.withColumn(lot, F.hash(*keys)).hint("rebalance", lot).drop(lot)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

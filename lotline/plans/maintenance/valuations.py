@@ -9,6 +9,7 @@ from lotline.functions.literals import timestamp
 from lotline.functions.numbers import money_total
 from lotline.model.feed import SUMMARY_PRICES
 from lotline.model.tables import KEY, VALUATION_IDENTITY, VALUATIONS
+from lotline.operators.reshape import gather
 from lotline.plans.loading.normalize import Normalizer
 from lotline.plans.maintenance.merge import next_id
 from lotline.plans.reports.summary import largest_prices
@@ -33,7 +34,8 @@ def append_feed_prices(feed: DataFrame, warehouse: Warehouse, run_time: datetime
 def history_totals(history: DataFrame, run_time: datetime) -> DataFrame:
     """Per type: its rows from before and from the run date, its properties and its total."""
     added = F.count_if(_is_from(run_time))
-    return history.groupBy("valuation_type").agg(
+    narrow = history.select(KEY, "valuation_type", "valuation_date", "estimated_value")
+    return gather(narrow, [KEY]).groupBy("valuation_type").agg(
         (F.count("*") - added).alias("kept_rows"),
         added.alias("added_rows"),
         F.count_distinct(KEY).alias("distinct_properties"),

@@ -102,3 +102,14 @@ def test_one_type_is_read_from_its_own_folder(spark, awkward_dir, tmp_path):
         rows = valuations.read_compacted(spark, str(tmp_path / "c"), label)
         assert set(values(rows, "valuation_type")) == {(label,)}
         assert re.search(r"PartitionFilters: \[.*type_folder#\d+ = ", plan_of(rows))
+
+
+def test_history_totals_gather_properties_before_counting_them(spark, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    keys = ["A", "A", "A", None, "B"] * 400
+    old = [{"property_id": key, "estimated_value": n} for n, key in enumerate(keys)]
+    new = {"property_id": "A", "valuation_type": "ARV", "valuation_date": RUN_TIME.date()}
+    totals = valuations.history_totals(frame(spark, "valuations", [*old, new]), RUN_TIME)
+    plan = plan_of(totals)
+    assert 0 < plan.find("REBALANCE_PARTITIONS_BY_COL") < plan.find("partial_")
+    assert sorted_values(totals) == [(None, 2_000, 0, 2, sum(range(2_000))), ("ARV", 0, 1, 1, None)]
