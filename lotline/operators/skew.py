@@ -17,6 +17,7 @@ from lotline.session import work_shares
 
 MIN_ROWS_PER_SLICE = 500
 SAMPLED_PER_SLICE = 30
+MAX_BROADCAST_KEYS = 500_000
 
 
 def even_share(spark: SparkSession, row_count: int) -> int:
@@ -114,6 +115,11 @@ def lookup_join(
     return split.join(copied, [*keys, salt], how).drop(salt)
 
 
+def hashed(keys: DataFrame) -> DataFrame:
+    """Mark a stored list of keys as the side of a join that the other passes without a sort."""
+    return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
+
+
 def join_pinned(
     rows: DataFrame, pinned: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

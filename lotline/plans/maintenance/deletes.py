@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.model.tables import KEY, Tables
 from lotline.operators.reshape import stack_labelled
-from lotline.operators.skew import lookup_join
+from lotline.operators.skew import hashed, lookup_join
 from lotline.session import in_parallel
 from lotline.sources.scratch import materialize
 from lotline.sources.warehouse import Draft
@@ -18,7 +18,7 @@ def cascade_delete(tables: Tables, doomed: DataFrame, draft: Draft) -> DataFrame
     The deleted rows stay readable in `<table>_deleted` until the next delete.
     """
     keys = tables.properties.join(doomed.select(KEY).distinct(), KEY, "left_semi")
-    marks = materialize(keys.select(KEY, F.lit(True).alias("deleted")))
+    marks = hashed(materialize(keys.select(KEY, F.lit(True).alias("deleted"))))
     current = tables.by_name()
 
     def delete_from(name: str) -> DataFrame:

@@ -27,6 +27,7 @@ from lotline.session import in_parallel
 from lotline.sources import files
 from lotline.sources.catalog import VIEWS_SOURCE, CatalogDatabase, publish_views
 from lotline.sources.scratch import scratch_folder
+from lotline.sources.subfolders import write_subfolders
 
 # This many folders that hold equally many writes are merged into one. A table that grows by n
 # writes then has about log n folders, and each row is rewritten about log n times.
@@ -232,7 +233,8 @@ class Draft(Release):
         to `marked_name`.
         """
         spark, root = self.warehouse.spark, self.warehouse.root
-        parent = self._write(name, rows.withColumn("marked", F.isnotnull(mark)), "marked")
+        parent = self._new_folder(name)
+        write_subfolders(rows.withColumn("marked", F.isnotnull(mark)), f"{root}/{parent}", "marked")
         for table, side, shown in ((name, "false", rows.drop(mark)), (marked_name, "true", rows)):
             folder = f"{parent}/marked={side}"
             folders = {folder: 1} if files.exists(spark, f"{root}/{folder}") else {}
@@ -293,7 +295,7 @@ class Draft(Release):
                 self.layouts[name] = layout.stored_in({self._write(name, self.table(name)): 1})
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{self._folder_prefix(name)}-{uuid4().hex}"
+        folder = self._new_folder(name)
         rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{folder}")
         return folder
 
@@ -304,6 +306,9 @@ class Draft(Release):
         parted = rows.withColumn(PART, F.expr(layout.partition)).hint("rebalance", PART)
         return self._write(name, parted.sortWithinPartitions(PART, *layout.key), PART)
 
+    def _new_folder(self, name: str) -> str:
+        return f"{self._folder_prefix(name)}-{uuid4().hex}"
+
     def _folder_prefix(self, name: str) -> str:
         prefix = f"{name}/{self.number}"
         return f"{prefix}-{self._resume_as}" if self._resume_as else prefix

@@ -5,14 +5,16 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from lotline.session import build_session
 from lotline.sources.scratch import CHECKPOINT_SETTING
+from lotline.sources.subfolders import WRITERS_SETTING
 from lotline.sources.warehouse import Warehouse
 from tests.support import worked_example
 from tests.support.awkward import awkward_tables
 from tests.support.datasets import write_dataset
+from tests.support.plans import Write, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -76,6 +78,20 @@ def settings(spark) -> Iterator:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[Write]:
+    """Every Parquet write that Spark is asked for during one test."""
+    recorded, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        open_files = int(writer._spark.conf.get(WRITERS_SETTING))
+        recorded.append(Write(path, plan_of(writer._df), open_files))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return recorded
+
+
 @pytest.fixture(scope="session")
 def example_csv(tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("example") / "feed.csv"

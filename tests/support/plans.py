@@ -2,10 +2,19 @@
 
 import contextlib
 import io
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 
+class Write(NamedTuple):
+    """Where rows went, by what plan, and how many files a task could fill without a sort."""
+
+    path: str
+    plan: str
+    open_files: int
+
+
 def plan_of(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
