@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators.reshape import union_all
-from lotline.operators.skew import lookup_join
+from lotline.operators.reshape import pin, union_all
+from lotline.operators.skew import hashed, lookup_join
+from lotline.session import cached
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -48,10 +49,18 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 
 def with_key_problem(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Add `problem` to every child row: 'null_key', 'no_parent', or null if its key is sound."""
-    parents = parent.select(key, F.lit(True).alias("_has_parent"))
-    problem = F.when(F.isnull(key), "null_key").when(F.isnull("_has_parent"), "no_parent")
-    checked = lookup_join(child, parents, [key], "left")
+    """Add `problem` to every child row: 'null_key', 'no_parent', or null if its key is sound.
+
+    Keys are compared on their own, and whole rows are joined only to those without exactly one
+    parent, which are usually few. As in a join, a row comes once for each parent that it has.
+    """
+    parents = F.col("_parents")
+    counts = rows_per_key({"_children": child, "_parents": parent}, key)
+    with cached(counts.where((F.col("_children") > 0) & (parents != 1))) as irregular:
+        listed = pin(irregular)
+    copies = F.explode(F.sequence(F.lit(1), F.greatest(parents, F.lit(1)))).alias("_copy")
+    problem = F.when(F.isnull(key), "null_key").when(parents == 0, "no_parent")
+    checked = lookup_join(child, hashed(listed.select(key, parents, copies)), [key], "left")
     return checked.select(*child.columns, problem.alias("problem"))
 
 

@@ -240,18 +240,20 @@ class Draft(Release):
             folders = {folder: 1} if files.exists(spark, f"{root}/{folder}") else {}
             self.layouts[table] = Layout(_schema_of(shown), folders=folders)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Add rows without rewriting the table; if it has a key, upsert one row per key.
 
         Returns the rows as read back, including any columns that the table does not show.
+        Rows that are `arranged` so that each task holds few parts are not shuffled again.
         """
         layout = self._layout(name)
-        folder = self._write_as(name, rows, layout)
+        folder = self._write_as(name, rows, layout, arranged)
         self.layouts[name] = self._merged(name, layout.stored_in({**layout.folders, folder: 1}))
         return self._read(Layout(_schema_of(rows)), [folder])
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
-        in_parallel(self.warehouse.spark, lambda name: self.append(name, tables[name]), tables)
+    def append_all(self, tables: Mapping[str, DataFrame], arranged: bool = False) -> None:
+        spark = self.warehouse.spark
+        in_parallel(spark, lambda name: self.append(name, tables[name], arranged), tables)
 
     def drop_rows(self, name: str, unwanted: Column) -> None:
         """Leave out the rows that meet a condition, rewriting only folders that hold some."""
@@ -299,11 +301,13 @@ class Draft(Release):
         rows.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{folder}")
         return folder
 
-    def _write_as(self, name: str, rows: DataFrame, layout: Layout) -> str:
+    def _write_as(self, name: str, rows: DataFrame, layout: Layout, arranged: bool = False) -> str:
         if not layout.partition:
             return self._write(name, rows)
-        # Rebalancing gives each part few files, yet spreads a large one over many tasks.
-        parted = rows.withColumn(PART, F.expr(layout.partition)).hint("rebalance", PART)
+        parted = rows.withColumn(PART, F.expr(layout.partition))
+        if not arranged:
+            # Rebalancing gives each part few files, yet spreads a large one over many tasks.
+            parted = parted.hint("rebalance", PART)
         return self._write(name, parted.sortWithinPartitions(PART, *layout.key), PART)
 
     def _new_folder(self, name: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotline.errors import LotlineError
 from lotline.sources import files
 from lotline.sources.scratch import scratch_folder
+from lotline.sources.subfolders import write_subfolders
 from lotline.sources.warehouse import Release, Warehouse
 from lotline.streaming.runner import StreamJob
 
@@ -20,7 +21,7 @@ def replay(rows: DataFrame, job: StreamJob, warehouse: Warehouse, batches: int =
     spark = warehouse.spark
     waiting, inbox = f"{scratch_folder(spark, 'replay')}/waiting", scratch_folder(spark, "inbox")
     dealt = rows.withColumn("batch", F.pmod(F.hash(rows.columns[0]), F.lit(batches)))
-    dealt.write.partitionBy("batch").parquet(waiting)
+    write_subfolders(dealt, waiting, "batch")
 
     names = files.list_names(spark, waiting)
     sizes = [len(files.list_names(spark, f"{waiting}/{name}")) for name in names]

@@ -8,6 +8,7 @@ from lotline.model.feed import PRICES
 from lotline.model.tables import KEY, VALUATION_IDENTITY, VALUATIONS
 from lotline.operators.constraints import with_key_problem
 from lotline.operators.reshape import union_all
+from lotline.operators.sizing import tasks_for, thin_hot_keys
 from lotline.plans.current import usable_valuations
 from lotline.plans.maintenance.valuations import without_copies
 from lotline.session import cached
@@ -22,13 +23,18 @@ MONTHLY = "monthly_valuations"
 MONEY = VALUATIONS["estimated_value"].type
 MONTH = "year(valuation_date) * 100 + month(valuation_date)"
 
+# A batch of up to this many rows sends its properties and days to every task that reads history.
+SMALL_BATCH = 100_000
+
 
 def intake(properties: DataFrame) -> StreamJob:
     """Accept each sound valuation once, and quarantine the others with their `outcome`.
 
     Copies may come years apart, so remembering them in Spark's state would duplicate the whole
     table. Accepted rows are stored by month instead. A batch opens its own months, and is
-    compared with the rows of its own properties and days there.
+    compared with the rows of its own days there; a small one only with those of its properties.
+
+    One shuffle, by ranges of days, both brings copies together and lays the rows out by month.
     """
     outputs = {
         ACCEPTED: Layout(VALUATIONS.schema, partition=MONTH),
@@ -41,13 +47,9 @@ def intake(properties: DataFrame) -> StreamJob:
         checked = with_key_problem(batch, properties, KEY)
         outcomes = checked.select(*batch.columns, F.coalesce("problem", flaw).alias("outcome"))
         with cached(outcomes):
-            sound = outcomes.where("outcome IS NULL")
-            known = draft.table(ACCEPTED, only=sound.select(KEY, day).distinct())
-            # Accepted rows enter without an id, and so show up as copies that have none.
-            grouped = union_all([sound, known.select(*VALUATION_IDENTITY)])
-            unseen = (F.count("id") == F.count("*")).alias("unseen")
-            new = without_copies(grouped, unseen).where("unseen").drop("unseen")
-            draft.append_all({ACCEPTED: new, REJECTED: outcomes.where("outcome IS NOT NULL")})
+            new = _unseen(outcomes.where("outcome IS NULL").drop("outcome"), draft)
+            rejected = outcomes.where("outcome IS NOT NULL")
+            draft.append_all({ACCEPTED: new, REJECTED: rejected}, arranged=True)
 
     return StreamJob("valuation_intake", VALUATIONS.schema, outputs, admit)
 
@@ -115,3 +117,17 @@ def monthly_totals(properties: DataFrame) -> StreamJob:
         draft.replace(MONTHLY, combine(union_all([placed, draft.table(MONTHLY)]), "state"))
 
     return StreamJob("monthly_valuations", VALUATIONS.schema, {MONTHLY: layout}, add)
+
+
+def _unseen(sound: DataFrame, draft: Draft) -> DataFrame:
+    """One of each set of copies that has not been accepted yet, dealt to tasks by date."""
+    day, arrived = "valuation_date", sound.count()
+    wanted = sound.select(KEY, day) if arrived <= SMALL_BATCH else sound.select(day)
+    known = draft.table(ACCEPTED, only=F.broadcast(wanted.distinct()))
+    thinned = thin_hot_keys(sound, VALUATION_IDENTITY, without_copies, arrived)
+    tasks = tasks_for(sound.sparkSession, arrived + known.count())
+    order = [day, *(name for name in VALUATION_IDENTITY if name != day)]
+    # Accepted rows enter without an id, and so show up as copies that have none.
+    both = union_all([thinned, known.select(*VALUATION_IDENTITY)]).repartitionByRange(tasks, *order)
+    unseen = (F.count("id") == F.count("*")).alias("unseen")
+    return without_copies(both, unseen).where("unseen").drop("unseen")

@@ -2,10 +2,14 @@
 
 import contextlib
 import io
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+# All threads share one standard output.
+PRINTING = Lock()
+
 
 class Write(NamedTuple):
     """Where rows went, by what plan, and how many files a task could fill without a sort."""
@@ -16,6 +20,6 @@ class Write(NamedTuple):
 
 
 def plan_of(rows: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with PRINTING, contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()

@@ -158,3 +158,29 @@ def test_a_small_batch_opens_only_its_own_part_of_the_history(spark, deliver, mo
     assert deliver(job, "valuations", late).table(table).count() == 601
     assert len({Path(path).parent for path in written}) >= 12
     assert len({Path(path).parent for path in opened}) == 1
+
+
+@pytest.mark.parametrize("small_batch", [0, 10_000])
+def test_the_intake_shuffles_whole_rows_once(
+    spark, deliver, settings, writes, monkeypatch, small_batch
+):
+    def listing(key, price, month=1):
+        day = date(2023, month, 1)
+        return {"property_id": key, "estimated_value": price, "valuation_date": day}
+
+    monkeypatch.setattr(valuations, "SMALL_BATCH", small_batch)
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    job = valuations.intake(frame(spark, "properties", [{"property_id": key} for key in "AB"]))
+    deliver(job, "valuations", [listing("A", 1), listing("B", 1), listing("C", 1)])
+    deliver(job, "valuations", [listing("A", 1), listing("A", 2)] * 1_500)
+    others = [listing("B", 1, month=2), listing("B", 0), listing("C", 1), listing(None, 1)]
+    release = deliver(job, "valuations", [listing("A", 2), listing("B", 1), *others])
+
+    accepted = sorted_values(release.table(valuations.ACCEPTED), "property_id", "id")
+    assert accepted == [("A", 1), ("A", 2), ("B", 2), ("B", 3)]
+    rejected = sorted_values(release.table(valuations.REJECTED), "outcome")
+    assert rejected == [("bad_value",), ("no_parent",), ("no_parent",), ("null_key",)]
+    plans = [write.plan.split("\n\n") for write in writes if valuations.ACCEPTED in write.path]
+    shuffles = [sum(") Exchange" in s and "estimated_value" in s for s in plan) for plan in plans]
+    # Only the flood of copies in the second batch is scattered and thinned beforehand.
+    assert shuffles == [1, 3, 1]
